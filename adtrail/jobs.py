@@ -139,7 +139,7 @@ def validate_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "ingest")
-    pages = ingest.read_page_stream(spark, f"{root.rstrip('/')}/page_archive.parquet")
+    pages = ingest.read_page_stream(spark, root, "page_archive.parquet")
     ingest.stream_ingest(pages, tables.read_runs(spark, root), out)
     return spark.read.schema(tables.schemas.LISTINGS).parquet(f"{out}/listings")
 
@@ -347,7 +347,7 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------------
 
 def _listing_stream(spark: SparkSession, root: str) -> DataFrame:
-    return listing_streams.read_listing_stream(spark, f"{root.rstrip('/')}/articles.parquet")
+    return listing_streams.read_listing_stream(spark, root, "articles.parquet")
 
 
 def stream_dedup_listings(spark: SparkSession, root: str) -> DataFrame:

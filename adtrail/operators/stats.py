@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.text import lane_label
+from adtrail.schemas import ARRIVAL_ORDER
 
 RUN_OPTIONS = ["max_pages", "max_articles", "max_age", "categories", "separate_business_ads", "max_runtime"]
 
@@ -23,10 +24,11 @@ def run_durations(runs: DataFrame) -> DataFrame:
 
 def stored_lanes(listings: DataFrame) -> DataFrame:
     """Per (run, lane) of stored listings: largest page number, row count (repeats
-    included) and the lane's category and seller type from its smallest ``lane_ord``."""
+    included) and the lane's order, category and seller type from its row with the smallest
+    ``lane_ord`` (the earliest in arrival order when rows disagree)."""
     first = F.min_by(
         F.struct("lane_ord", "sub_category", "is_business_ad"),
-        F.struct(F.col("lane_ord"), F.col("sub_category"), F.col("is_business_ad")),
+        F.struct(*[F.col(c) for c in ("lane_ord", *ARRIVAL_ORDER)]),
     )
     return (
         listings.groupBy("crawl_timestamp", "lane_url")

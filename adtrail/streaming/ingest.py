@@ -15,11 +15,16 @@ from adtrail import LOCAL_TZ, SITE_ORIGIN, schemas
 from adtrail.plans.archive import ArchiveRun, with_storage_ids
 
 
-def read_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archived pages as Parquet files land in ``folder`` (only files matching ``file_glob``
+    when given)."""
     reader = spark.readStream.schema(schemas.PAGES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def stream_ingest(page_stream: DataFrame, runs: DataFrame, out_dir: str,

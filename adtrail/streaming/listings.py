@@ -16,13 +16,16 @@ DEFAULT_LATENESS = "7 days"
 covers that lateness."""
 
 
-def read_listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored listing rows as they land in ``path`` (a folder or a glob of Parquet files),
-    with ``event_time`` = crawl time."""
+def read_listing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored listing rows as Parquet files land in ``folder`` (only files matching
+    ``file_glob`` when given), with ``event_time`` = crawl time."""
     reader = spark.readStream.schema(schemas.LISTINGS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).withColumn("event_time", F.timestamp_seconds("crawl_timestamp"))
+    return reader.parquet(folder).withColumn("event_time", F.timestamp_seconds("crawl_timestamp"))
 
 
 def stream_dedup(listing_stream: DataFrame, keys=("link", "sub_category"), lateness: str = DEFAULT_LATENESS) -> DataFrame:
