@@ -22,16 +22,30 @@ from adtrail.functions.text import digits, local_date, ustrip
 PAGE_COLUMNS = ["fetch_id", "url", "kind", "crawl_timestamp", "fetched_at", "lane_url", "page_no", "html"]
 
 
+PAGES_PER_BATCH = 256
+"""Pages handed to Python per Arrow batch. Pages are tens of kilobytes, so the session
+default (10,000 rows) would hold hundreds of megabytes of HTML per task at once."""
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per archived page with its raw cards, next-page href and raw categories.
 
-    Large archives are read in many small batches (``spark.sql.execution.arrow.maxRecordsPerBatch``
-    bounds the pages held per task at once); the output is a page's metadata and values only.
+    The parse is embarrassingly parallel and runs in the scan's tasks. Only when the scan
+    yields fewer splits than the cluster has cores (a small archive in one file) are the
+    pages spread round-robin first, so large archives are never shuffled with their HTML.
     """
+    spark = pages.sparkSession
     # The helper module depends on the standard library and pyarrow only; pickling it by
     # value lets executors run it without the package being installed there.
     cloudpickle.register_pickle_by_value(html)
-    return pages.select(*PAGE_COLUMNS).mapInArrow(html.parse_batches, schemas.PARSED_PAGE)
+    limit = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
+    if limit <= 0 or limit > PAGES_PER_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
+    selected = pages.select(*PAGE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if selected.rdd.getNumPartitions() < cores:
+        selected = selected.repartition(cores)
+    return selected.mapInArrow(html.parse_batches, schemas.PARSED_PAGE)
 
 
 def extract_cards(parsed: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def lane_rows(lane_pages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     rows = lane_pages.select("*", F.explode_outer("cards").alias("card")).drop("cards")
     posted = posted_cols(F.col("card.posted_text"), F.col("fetched_at"), tz)
     return rows.select("*", F.col("card.card_pos").alias("card_pos"),
-                       posted["timestamp"].alias("_posted"))
+                       posted["timestamp"].alias("posted_ts"))
 
 
 def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -42,18 +42,25 @@ def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -
     included (NULL ``card_pos``), with the page's columns, the raw ``card`` and the lane's
     ``abortion_reason``.
     """
+    return cut_lane_rows(lane_rows(first_fetch_per_page(lane_pages), tz), runs)
+
+
+def cut_lane_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stop rules over lane rows: ``crawl_timestamp``, ``lane_url``, ``page_no``,
+    ``fetched_at``, ``n_cards``, ``card_pos`` (NULL for an empty page's placeholder) and
+    ``posted_ts`` (the card's posted time), plus any columns to carry along."""
     limits = runs.select(
         F.col("start_timestamp").alias("crawl_timestamp"), "max_pages", "max_articles", "max_age",
         "max_runtime",
     )
-    rows = lane_rows(first_fetch_per_page(lane_pages), tz).join(limits, "crawl_timestamp", "left")
+    rows = rows.join(limits, "crawl_timestamp", "left")
     order = Window.partitionBy(*LANE).orderBy("page_no", F.col("card_pos").asc_nulls_first())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_card = F.col("card_pos").isNotNull()
     cards_so_far = F.count(F.when(is_card, 1)).over(running)
     pages_so_far = F.dense_rank().over(order.orderBy("page_no"))
     rows = rows.select("*", cards_so_far.alias("_cards_so_far"), pages_so_far.alias("_pages_so_far"))
-    ts = F.col("_posted")
+    ts = F.col("posted_ts")
     card_reason = (
         F.when(is_card & F.col("max_age").isNotNull() & ts.isNotNull() & (ts != 0)
                & ((F.col("crawl_timestamp") - ts) > F.col("max_age")), F.lit("timestamp"))
@@ -72,6 +79,6 @@ def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     kept = rows.withColumn("_stops_before", F.count("_reason").over(before)).where("_stops_before = 0")
     lane_all = Window.partitionBy(*LANE)
-    helpers = ["_posted", "_cards_so_far", "_pages_so_far", "_reason", "_stops_before",
+    helpers = ["posted_ts", "_cards_so_far", "_pages_so_far", "_reason", "_stops_before",
                "max_pages", "max_articles", "max_age", "max_runtime"]
     return kept.withColumn("abortion_reason", F.max("_reason").over(lane_all)).drop(*helpers)

@@ -20,7 +20,7 @@ from adtrail import LOCAL_TZ, SITE_ORIGIN
 from adtrail.operators import extract
 from adtrail.operators.catalog import first_subcategories
 from adtrail.operators.clean import normalize_listings
-from adtrail.operators.lanes import attach_lane_context, build_lanes, chain_pages
+from adtrail.operators.lanes import attach_lane_context, build_lanes, chain_pages, recover_page_lanes
 from adtrail.operators.stats import run_summary_from_lanes
 from adtrail.operators.truncate import truncate_lanes
 from adtrail.session import materialize
@@ -63,6 +63,11 @@ class ArchiveRun:
     def chained(self) -> DataFrame:
         return chain_pages(self.page_index, self.lanes, self.runs)
 
+    @cached_property
+    def recovered(self) -> DataFrame:
+        """Lane and page number of pages archived without them."""
+        return recover_page_lanes(self.page_index, self.lanes, self.runs)
+
     @cached_property
     def lane_pages(self) -> DataFrame:
         """Result pages with their lane: recorded, or recovered through next links, then the
@@ -71,7 +76,7 @@ class ArchiveRun:
         recorded = results.where(F.col("lane_url").isNotNull())
         recovered = (
             results.where(F.col("lane_url").isNull()).drop("lane_url", "page_no")
-            .join(self.chained, "fetch_id")
+            .join(self.recovered, "fetch_id")
         )
         located = recorded.unionByName(recovered)
         return attach_lane_context(located, self.lanes)
