@@ -42,7 +42,7 @@ def _text(name: str = "name", description: str = "description") -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col(name), F.lit("")), F.coalesce(F.col(description), F.lit("")))
 
 
-def price_prediction(listings: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def price_prediction(listings: DataFrame, num_features: int = 1 << 16, reg_param: float = 2.0) -> DataFrame:
     """Predicted price of each held-out link's first priced row, from its text, tags,
     sub-category and seller type. The model fits log price, so predictions are positive."""
     ex = first_rows(listings, F.col("price") > 0,
@@ -62,8 +62,11 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 18) -> DataFr
         StringIndexer(inputCol="sub_category", outputCol="cat_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="cat_idx", outputCol="cat_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tf", "tag_tf", "cat_vec", "seller"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                         maxIter=100),
+        # Strong shrinkage: listing prices vary far more within a category or a word than
+        # between them, so the fit stays close to the overall level unless a feature is
+        # consistently informative.
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
+                         maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(ex.where(~F.col("held_out")))
     scored = model.transform(ex.where(F.col("held_out")))
