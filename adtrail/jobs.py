@@ -79,7 +79,9 @@ def chain_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_lane_context(spark: SparkSession, root: str) -> DataFrame:
-    return _archive(spark, root).card_lanes
+    return _archive(spark, root).card_lanes.select(
+        "fetch_id", "card_pos", "crawl_timestamp", "lane_url", "page_no", "lane_ord", "main_category",
+        "sub_category", "is_business_ad", "category_label")
 
 
 def truncate_lanes(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +149,8 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
 # Listing-table jobs ------------------------------------------------------------------------
 
 def dedup_listings(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.dedup_listings(_articles(spark, root))
+    return dedup.dedup_listings(_articles(spark, root)).select(
+        "id", "crawl_date", "link", "sub_category", "crawl_timestamp", "name", "price")
 
 
 def daily_listing_count(spark: SparkSession, root: str) -> DataFrame:
@@ -169,27 +172,29 @@ def find_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
 def write_daily(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "daily")
     daily.write_daily(_articles(spark, root), out, "articles")
-    return daily.read_daily(spark, out, "articles")
+    return daily.read_daily(spark, out, "articles").select("id", "crawl_date", "tags", "errors", "link")
 
 
 def read_day(spark: SparkSession, root: str, day=None) -> DataFrame:
     listings = _articles(spark, root)
     out = work_dir(spark, "daily")
     daily.write_daily(listings, out, "articles")
-    return daily.read_day(spark, out, "articles", day or _latest_day(listings))
+    return daily.read_day(spark, out, "articles", day or _latest_day(listings)).select(
+        "id", "crawl_date", "link", "sub_category")
 
 
 def nightly_dedup_compaction(spark: SparkSession, root: str, day=None) -> DataFrame:
     listings = _articles(spark, root)
     raw, compact = work_dir(spark, "raw"), work_dir(spark, "compact")
     daily.write_daily(listings, raw, "articles")
-    return daily.compact_day(spark, raw, "articles", compact, "articles", day or _latest_day(listings))
+    return daily.compact_day(spark, raw, "articles", compact, "articles", day or _latest_day(listings)).select(
+        "id", "crawl_date", "link", "sub_category", "name", "price", "crawl_timestamp")
 
 
 def export_last_run(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "snapshot")
     snapshot.export_last_run(_articles(spark, root), path)
-    return snapshot.read_snapshot(spark, path)
+    return snapshot.read_snapshot(spark, path).select("id", "crawl_timestamp", "link", "name")
 
 
 def lane_stats(spark: SparkSession, root: str) -> DataFrame:

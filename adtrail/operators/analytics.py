@@ -74,10 +74,15 @@ def category_price_percentiles(listings: DataFrame, accuracy: int = 10000) -> Da
              F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
-def distinct_links_approx(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct links per day and sub-category."""
+def distinct_links_approx(listings: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct non-NULL links per day and sub-category from mergeable HLL
+    sketches (Apache DataSketches), partially aggregated before the shuffle.
+
+    With ``lg_config_k`` 16 the relative standard error is about 0.4%, so a 5% miss is far
+    out in the tail, and a sketch stays in its exact list or set mode until a group holds
+    thousands of links, so small groups are counted exactly. A sketch is at most 32 KB."""
     return listings.groupBy("crawl_date", "sub_category").agg(
-        F.approx_count_distinct("link", rsd).alias("approx_links")
+        F.hll_sketch_estimate(F.hll_sketch_agg("link", lg_config_k)).alias("approx_links")
     )
 
 
