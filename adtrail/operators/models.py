@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.schemas import ARRIVAL_ORDER
+from adtrail.session import materialize
 
 
 def digit_sum(col: F.Column) -> F.Column:
@@ -42,9 +43,14 @@ def _text(name: str = "name", description: str = "description") -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col(name), F.lit("")), F.coalesce(F.col(description), F.lit("")))
 
 
-def price_prediction(listings: DataFrame, num_features: int = 1 << 16, reg_param: float = 2.0) -> DataFrame:
+def price_prediction(listings: DataFrame, num_features: int = 1 << 11, num_tag_features: int = 1 << 6,
+                     reg_param: float = 2.0) -> DataFrame:
     """Predicted price of each held-out link's first priced row, from its text, tags,
-    sub-category and seller type. The model fits log price, so predictions are positive."""
+    sub-category and seller type. The model fits log price, so predictions are positive.
+
+    The hashed feature space stays under 4,096 columns in total, so Spark solves the
+    regularized normal equations in one pass over the examples (a Gram matrix of a few
+    tens of megabytes per task) instead of running one pass per L-BFGS iteration."""
     ex = first_rows(listings, F.col("price") > 0,
                     ["name", "description", "sub_category", "tags", "is_business_ad", "price"])
     ex = ex.select(
@@ -54,11 +60,14 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 16, reg_param
         F.when(F.col("is_business_ad"), 1.0).when(~F.col("is_business_ad"), -1.0).otherwise(0.0).alias("seller"),
         F.log(F.col("price").cast("double")).alias("label"),
     )
+    # Fitting makes several passes (indexing, solving) and scoring one more; the examples
+    # come from a shuffle over all sightings, so they are computed once and checkpointed.
+    ex = materialize(ex)
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         RegexTokenizer(inputCol="tag_text", outputCol="tag_words", pattern=r"(?U)\s+", toLowercase=True),
-        HashingTF(inputCol="tag_words", outputCol="tag_tf", numFeatures=1 << 10),
+        HashingTF(inputCol="tag_words", outputCol="tag_tf", numFeatures=num_tag_features),
         StringIndexer(inputCol="sub_category", outputCol="cat_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="cat_idx", outputCol="cat_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tf", "tag_tf", "cat_vec", "seller"], outputCol="features"),
@@ -73,12 +82,13 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 16, reg_param
     return scored.select("link", F.exp("prediction").alias("predicted_price"))
 
 
-def category_classifier(listings: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def category_classifier(listings: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Predicted sub-category of each held-out link's first row, from name and description
-    only (multinomial naive Bayes over TF-IDF weighted words)."""
+    only (multinomial naive Bayes over TF-IDF weighted words). The model holds one weight
+    per label and hashed word, so ``num_features`` bounds what is broadcast for scoring."""
     ex = first_rows(listings, F.lit(True), ["name", "description", "sub_category"]).where(
         F.col("sub_category").isNotNull())
-    ex = ex.select("link", "held_out", "sub_category", _text().alias("text"))
+    ex = materialize(ex.select("link", "held_out", "sub_category", _text().alias("text")))
     indexer = StringIndexer(inputCol="sub_category", outputCol="label", handleInvalid="skip")
     stages = [
         indexer,
