@@ -74,17 +74,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "l
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def flag_content_duplicates(listings: DataFrame, key=CONTENT_KEY) -> DataFrame:
+def flag_content_duplicates(listings: DataFrame, key=CONTENT_KEY, order=ARRIVAL_ORDER,
+                            lane=("crawl_timestamp", "lane_url")) -> DataFrame:
     """Flag rows whose content key matches an earlier non-top-ad row of the same day, and
-    count flags so far within each lane of a run in arrival order."""
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    count flags so far within each lane of a run in ``order``.
+
+    The first non-top-ad row per key comes from a partially aggregated group-by joined back
+    (NULL-safe), so a hot key never gathers its rows in one task; only the running count
+    is a window, and it is per lane."""
+    order_struct = F.struct(*[F.col(c) for c in order])
     firsts = listings.groupBy(*key).agg(
-        F.min(F.when(~F.col("top_ad"), order)).alias("_first_regular")
+        F.min(F.when(~F.col("top_ad"), order_struct)).alias("_first_regular")
     )
     flagged = _null_safe_join(listings, firsts, key).withColumn(
-        "is_duplicate", F.coalesce(order > F.col("_first_regular"), F.lit(False))
+        "is_duplicate", F.coalesce(order_struct > F.col("_first_regular"), F.lit(False))
     ).drop("_first_regular")
-    w_lane = Window.partitionBy("crawl_timestamp", "lane_url").orderBy(*arrival_order()).rowsBetween(
+    w_lane = Window.partitionBy(*lane).orderBy(*arrival_order(*order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return flagged.withColumn("dup_running", F.count(F.when(F.col("is_duplicate"), 1)).over(w_lane))
 

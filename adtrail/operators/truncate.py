@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
-from adtrail.operators.clean import posted_cols
+from adtrail.functions.text import local_date
+from adtrail.operators.clean import posted_cols, price_cols, text_cols
+from adtrail.operators.dedup import flag_content_duplicates
 
 LANE = ["crawl_timestamp", "lane_url"]
+CARD_ORDER = ["crawl_timestamp", "fetched_at", "lane_ord", "page_no", "card_pos"]
 
 
 def first_fetch_per_page(lane_pages: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def lane_rows(lane_pages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
                        posted["timestamp"].alias("posted_ts"))
 
 
-def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ,
+                   max_duplicates: int | None = None) -> DataFrame:
     """Rows of each lane up to and including the first row that meets a stop rule.
 
     ``lane_pages``: one row per result page with its lane (``crawl_timestamp``, ``lane_url``),
@@ -41,14 +45,46 @@ def truncate_lanes(lane_pages: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -
     come from ``runs``; a NULL limit switches its rule off. Returns the kept rows, placeholders
     included (NULL ``card_pos``), with the page's columns, the raw ``card`` and the lane's
     ``abortion_reason``.
+
+    ``max_duplicates`` switches on the repost rule, off by default: a lane also stops after
+    the card at which more than that many of its cards so far repeat an earlier regular
+    card's content the same day (``duplicate_counts``). The repost flags are computed over
+    all cards before any lane is cut, so a card can match one that its own lane later drops.
     """
-    return cut_lane_rows(lane_rows(first_fetch_per_page(lane_pages), tz), runs)
+    rows = lane_rows(first_fetch_per_page(lane_pages), tz)
+    if max_duplicates is not None:
+        rows = duplicate_counts(rows, tz)
+    return cut_lane_rows(rows, runs, max_duplicates)
+
+
+def duplicate_counts(rows: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Lane rows with ``dup_running``: cards so far in the lane whose content (name, posted
+    time, price, sub-category, postal code) matches an earlier non-top-ad card of the same
+    local crawl day, in crawl order. Placeholders of empty pages never count."""
+    card = F.col("card")
+    key_cols = {
+        "_k_day": local_date(F.col("crawl_timestamp"), tz),
+        "_k_name": card["name"],
+        "_k_ts": F.col("posted_ts"),
+        "_k_price": price_cols(card["price_text"])["price"],
+        "_k_sub": F.col("sub_category"),
+        "_k_postal": text_cols(card["location_text"], card["description"])["postal_code"],
+        "top_ad": F.coalesce(card["top_ad"], F.lit(False)),
+    }
+    keyed = rows.select("*", *[c.alias(n) for n, c in key_cols.items()])
+    cards = keyed.where(F.col("card_pos").isNotNull())
+    flagged = flag_content_duplicates(cards, key=[k for k in key_cols if k.startswith("_k_")],
+                                      order=CARD_ORDER, lane=LANE)
+    empty = keyed.where(F.col("card_pos").isNull()).withColumn("is_duplicate", F.lit(False)).withColumn(
+        "dup_running", F.lit(0).cast("long"))
+    return flagged.unionByName(empty).drop("top_ad", *[k for k in key_cols if k.startswith("_k_")])
 
 
-def cut_lane_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def cut_lane_rows(rows: DataFrame, runs: DataFrame, max_duplicates: int | None = None) -> DataFrame:
     """The stop rules over lane rows: ``crawl_timestamp``, ``lane_url``, ``page_no``,
     ``fetched_at``, ``n_cards``, ``card_pos`` (NULL for an empty page's placeholder) and
-    ``posted_ts`` (the card's posted time), plus any columns to carry along."""
+    ``posted_ts`` (the card's posted time), plus any columns to carry along; with
+    ``max_duplicates``, also ``dup_running`` from ``duplicate_counts``."""
     limits = runs.select(
         F.col("start_timestamp").alias("crawl_timestamp"), "max_pages", "max_articles", "max_age",
         "max_runtime",
@@ -67,6 +103,9 @@ def cut_lane_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
         .when(is_card & F.col("max_articles").isNotNull()
               & (F.col("_cards_so_far") >= F.col("max_articles")), F.lit("articles"))
     )
+    if max_duplicates is not None:
+        card_reason = card_reason.when(is_card & (F.col("dup_running") > F.lit(max_duplicates)),
+                                       F.lit("duplicates"))
     last_of_page = ~is_card | (F.col("card_pos") == F.col("n_cards"))
     page_reason = (
         F.when(~is_card, F.lit("blocked"))
@@ -80,5 +119,5 @@ def cut_lane_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     kept = rows.withColumn("_stops_before", F.count("_reason").over(before)).where("_stops_before = 0")
     lane_all = Window.partitionBy(*LANE)
     helpers = ["posted_ts", "_cards_so_far", "_pages_so_far", "_reason", "_stops_before",
-               "max_pages", "max_articles", "max_age", "max_runtime"]
+               "max_pages", "max_articles", "max_age", "max_runtime", "is_duplicate", "dup_running"]
     return kept.withColumn("abortion_reason", F.max("_reason").over(lane_all)).drop(*helpers)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adtrail.operators.truncate import cut_lane_rows
+from adtrail.operators.truncate import cut_lane_rows, truncate_lanes
 
 T = 1_700_000_000
 AGES = [[None, 60, 900], [901, 120, 1000], [1100, 1200, 1300]]
@@ -53,3 +53,53 @@ def test_kept_rows_are_a_prefix(spark):
     kept = cut_lane_rows(_rows(spark), _runs(spark, max_articles=5)).collect()
     order = sorted((r.page_no, r.card_pos) for r in kept)
     assert order == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+
+
+def _lane_pages(spark, cards_by_lane):
+    """Result pages of one run: per lane, pages of raw cards given as (name, price text,
+    location, top ad)."""
+    rows = []
+    for lane_ord, (lane, pages) in enumerate(cards_by_lane.items(), start=1):
+        for p, cards in enumerate(pages, start=1):
+            raw = [(c, name, "Heute, 10:00", price, loc, top) for c, (name, price, loc, top) in enumerate(cards, start=1)]
+            rows.append((T, lane, lane_ord, "Sub", p, T + 10 * p + lane_ord, len(cards), p, raw))
+    return spark.createDataFrame(
+        rows, "crawl_timestamp long, lane_url string, lane_ord int, sub_category string, page_no int, "
+              "fetched_at long, n_cards int, fetch_id long, "
+              "cards array<struct<card_pos:int, name:string, posted_text:string, price_text:string, "
+              "location_text:string, top_ad:boolean>>")
+
+
+def test_duplicates_rule_is_off_by_default(spark):
+    same = ("Rad", "10 €", "10115 Berlin", False)
+    pages = _lane_pages(spark, {"A": [[same, same, same]]})
+    kept = truncate_lanes(pages, _runs(spark)).collect()
+    assert len(kept) == 3 and {r.abortion_reason for r in kept} == {None}
+
+
+def test_duplicates_rule_stops_after_limit_is_exceeded(spark):
+    same = ("Rad", "10 €", "10115 Berlin", False)
+    other = ("Tisch", "5 €", "10115 Berlin", False)
+    pages = _lane_pages(spark, {"A": [[same, other, same, same, other, same]]})
+    kept = truncate_lanes(pages, _runs(spark), max_duplicates=2).collect()
+    # Repeats so far: card 3 is the first, card 4 the second, card 5 the third (> 2).
+    assert sorted(r.card_pos for r in kept) == [1, 2, 3, 4, 5]
+    assert {r.abortion_reason for r in kept} == {"duplicates"}
+
+
+def test_duplicates_rule_ignores_copies_of_top_ads_and_other_keys(spark):
+    top = ("Rad", "10 €", "10115 Berlin", True)
+    regular = ("Rad", "10 €", "10115 Berlin", False)
+    elsewhere = ("Rad", "10 €", "80331 München", False)
+    pages = _lane_pages(spark, {"A": [[top, regular, elsewhere]], "B": [[regular, regular]]})
+    kept = truncate_lanes(pages, _runs(spark), max_duplicates=0).collect()
+    by_lane = {}
+    for r in kept:
+        by_lane.setdefault(r.lane_url, []).append(r)
+    # Lane A comes first: its top ad is no original, its regular card is, and the card with
+    # another postal code is a different key; so no card of lane A repeats one.
+    assert sorted(r.card_pos for r in by_lane["A"]) == [1, 2, 3]
+    assert {r.abortion_reason for r in by_lane["A"]} == {None}
+    # Both cards of lane B repeat lane A's regular card; the first already exceeds 0.
+    assert [r.card_pos for r in by_lane["B"]] == [1]
+    assert {r.abortion_reason for r in by_lane["B"]} == {"duplicates"}
