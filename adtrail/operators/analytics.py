@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
-from adtrail.operators.dedup import dedup_listings, first_sightings
+from adtrail.operators.dedup import DEDUP_KEYS, dedup_listings, null_safe_join
 from adtrail.schemas import ARRIVAL_ORDER
 
 
@@ -38,14 +38,29 @@ def listing_lifetime(listings: DataFrame) -> DataFrame:
 
 
 def price_changes(listings: DataFrame) -> DataFrame:
-    """Each change of a link's price between consecutive priced sightings."""
-    w = Window.partitionBy("link").orderBy(*[F.col(c).asc_nulls_first() for c in ARRIVAL_ORDER])
-    return (
-        listings.where(F.col("link").isNotNull() & F.col("price").isNotNull())
-        .select("link", "crawl_timestamp", F.lag("price").over(w).alias("old_price"),
-                F.col("price").alias("new_price"))
-        .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
+    """Each change of a link's price between consecutive priced sightings.
+
+    Sightings are compared within a link's run first (a window bounded by one run's cards),
+    and across runs through one summary row per link and run (its first and last price), so
+    a link seen in a great many sightings is never sorted in one task."""
+    order = [F.col(c).asc_nulls_first() for c in ARRIVAL_ORDER]
+    seen = listings.where(F.col("link").isNotNull() & F.col("price").isNotNull())
+    in_run = Window.partitionBy("link", "crawl_timestamp").orderBy(*order)
+    within = (
+        seen.select("link", "crawl_timestamp", F.lag("price").over(in_run).alias("old_price"),
+                    F.col("price").alias("new_price"))
+        .where(F.col("old_price").isNotNull())
     )
+    rest = [c for c in ARRIVAL_ORDER if c != "crawl_timestamp"]
+    rank = F.struct(*[F.col(c) for c in rest])
+    per_run = seen.groupBy("link", "crawl_timestamp").agg(
+        F.min_by("price", rank).alias("first_price"), F.max_by("price", rank).alias("last_price"))
+    across_runs = Window.partitionBy("link").orderBy(F.col("crawl_timestamp").asc_nulls_first())
+    between = per_run.select(
+        "link", "crawl_timestamp", F.lag("last_price").over(across_runs).alias("old_price"),
+        F.col("first_price").alias("new_price"),
+    ).where(F.col("old_price").isNotNull())
+    return within.unionByName(between).where(F.col("old_price") != F.col("new_price"))
 
 
 def category_price_stats(listings: DataFrame) -> DataFrame:
@@ -333,12 +348,20 @@ def category_volume_anomalies(listings: DataFrame, z_limit: float = 3.0) -> Data
 
 def lane_yield(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per lane and run: pages reached, first sightings of the day, new listings per page,
-    and whether the lane reached the run's page limit."""
-    f = first_sightings(listings)
-    per_lane = f.groupBy("crawl_timestamp", "lane_url").agg(
-        F.max("page_no").cast("long").alias("n_pages"),
-        F.count(F.when(F.col("is_first"), 1)).alias("n_new"),
+    and whether the lane reached the run's page limit.
+
+    Each day's first sighting of a key is found by a partial aggregate that keeps the lane
+    of the earliest row, so no window or join back is needed."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    new_per_lane = (
+        listings.groupBy("crawl_date", *DEDUP_KEYS)
+        .agg(F.min_by(F.struct("crawl_timestamp", "lane_url"), order).alias("_f"))
+        .groupBy(F.col("_f.crawl_timestamp").alias("crawl_timestamp"), F.col("_f.lane_url").alias("lane_url"))
+        .agg(F.count(F.lit(1)).alias("n_new"))
     )
+    pages = listings.groupBy("crawl_timestamp", "lane_url").agg(F.max("page_no").cast("long").alias("n_pages"))
+    per_lane = null_safe_join(pages, new_per_lane, ["crawl_timestamp", "lane_url"]).select(
+        "crawl_timestamp", "lane_url", "n_pages", F.coalesce("n_new", F.lit(0)).alias("n_new"))
     limits = runs.select(F.col("start_timestamp").alias("crawl_timestamp"), "max_pages")
     return per_lane.join(limits, "crawl_timestamp", "left").select(
         "crawl_timestamp", "lane_url", "n_pages", "n_new",

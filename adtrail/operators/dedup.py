@@ -31,9 +31,18 @@ def dedup_listings(listings: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
 
 
 def first_sightings(listings: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
-    """All rows with ``is_first``: whether the row is its day's first of its key."""
-    w = Window.partitionBy("crawl_date", *keys).orderBy(*arrival_order())
-    return listings.withColumn("is_first", F.row_number().over(w) == 1)
+    """All rows with ``is_first``: whether the row is its day's first of its key.
+
+    The first row's arrival order per day and key comes from a partially aggregated
+    group-by joined back (NULL keys equal), so a hot key (every NULL link of a busy day) is
+    never sorted in one task; AQE splits the join's skewed side."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    firsts = listings.groupBy("crawl_date", *keys).agg(F.min(order).alias("_first"))
+    return (
+        null_safe_join(listings, firsts, ["crawl_date", *keys])
+        .withColumn("is_first", F.coalesce(order == F.col("_first"), F.lit(False)))
+        .drop("_first")
+    )
 
 
 def daily_listing_count(listings: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
@@ -64,7 +73,9 @@ def assign_ids(listings: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, keeping the left key columns. The right side's
+    keys are renamed first, so a right side derived from the left never resolves ambiguously."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
@@ -86,7 +97,7 @@ def flag_content_duplicates(listings: DataFrame, key=CONTENT_KEY, order=ARRIVAL_
     firsts = listings.groupBy(*key).agg(
         F.min(F.when(~F.col("top_ad"), order_struct)).alias("_first_regular")
     )
-    flagged = _null_safe_join(listings, firsts, key).withColumn(
+    flagged = null_safe_join(listings, firsts, key).withColumn(
         "is_duplicate", F.coalesce(order_struct > F.col("_first_regular"), F.lit(False))
     ).drop("_first_regular")
     w_lane = Window.partitionBy(*lane).orderBy(*arrival_order(*order)).rowsBetween(
@@ -99,20 +110,22 @@ REPLAY_KEY = ["crawl_timestamp", "lane_url", "page_no", "card_pos"]
 
 def find_replayed_rows(listings: DataFrame) -> DataFrame:
     """Rows that repeat an earlier stored row of the same run, lane, page and card position
-    (ordered by landing time, then id), with the first row's id and whether every column
-    but ``id`` and ``landed_at`` is equal."""
+    (ordered by landing time, then id; NULL keys equal), with the first row's id and whether
+    every column but ``id`` and ``landed_at`` is equal.
+
+    The first row per position comes from a partially aggregated group-by joined back, so a
+    batch replayed many times is never gathered in one task."""
     content = [c for c in listings.columns if c not in ("id", "landed_at")]
-    w = Window.partitionBy(*REPLAY_KEY).orderBy(F.col("landed_at").asc_nulls_first(), F.col("id").asc_nulls_first())
-    first = Window.partitionBy(*REPLAY_KEY).orderBy(F.col("landed_at").asc_nulls_first(), F.col("id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
     body = F.struct(*[F.col(c) for c in content])
+    landing = F.struct(F.col("landed_at"), F.col("id"))
+    firsts = listings.groupBy(*REPLAY_KEY).agg(
+        F.min_by(F.struct(F.col("id").alias("original_id"), body.alias("_first_body")), landing).alias("_f"),
+        F.min(landing).alias("_first_landing"),
+    )
     return (
-        listings.select(
-            "id", body.alias("_body"),
-            F.row_number().over(w).alias("_rn"),
-            F.first("id").over(first).alias("original_id"),
-            F.first(body).over(first).alias("_first_body"),
-        )
-        .where("_rn > 1")
-        .select("id", "original_id", F.col("_body").eqNullSafe(F.col("_first_body")).alias("identical"))
+        null_safe_join(listings.select(*REPLAY_KEY, "id", landing.alias("_landing"), body.alias("_body")),
+                       firsts, REPLAY_KEY, "inner")
+        .where(F.col("_landing") > F.col("_first_landing"))
+        .select("id", F.col("_f.original_id").alias("original_id"),
+                F.col("_body").eqNullSafe(F.col("_f._first_body")).alias("identical"))
     )
