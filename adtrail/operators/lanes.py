@@ -78,41 +78,67 @@ def attach_lane_context(df: DataFrame, lanes: DataFrame) -> DataFrame:
     return df.join(lanes, ["crawl_timestamp", "lane_url"], "inner")
 
 
-CHAIN_SQL = """
-WITH RECURSIVE chain(crawl_timestamp, lane_url, url, next_url, page_no, max_pages, visited) AS (
-  SELECT l.crawl_timestamp, l.lane_url, e.url, e.next_url, 1, l.max_pages, array(e.url)
-  FROM {lanes} l JOIN {edges} e
-    ON e.crawl_timestamp = l.crawl_timestamp AND e.url = l.lane_url
-  UNION ALL
-  SELECT c.crawl_timestamp, c.lane_url, e.url, e.next_url, c.page_no + 1, c.max_pages,
-         array_append(c.visited, e.url)
-  FROM chain c JOIN {edges} e
-    ON e.crawl_timestamp = c.crawl_timestamp AND e.url = c.next_url
-  WHERE (c.max_pages IS NULL OR c.page_no < c.max_pages)
-    AND NOT array_contains(c.visited, e.url)
-)
-SELECT crawl_timestamp, lane_url, url, min(page_no) AS page_no
-FROM chain GROUP BY crawl_timestamp, lane_url, url
-"""
-"""Follow next links from each lane's first page. The visited list ends cycles; a page
-reached twice in a lane keeps its smallest number."""
+def _jump(hops: DataFrame) -> DataFrame:
+    """Hops twice as long: ``(run, src, dst)`` pairs joined end to start."""
+    a = hops.select("crawl_timestamp", "src", F.col("dst").alias("_mid"))
+    b = hops.select("crawl_timestamp", F.col("src").alias("_mid"), "dst")
+    return a.join(b, ["crawl_timestamp", "_mid"]).select("crawl_timestamp", "src", "dst").distinct()
 
 
 def chain_pages(page_index: DataFrame, lanes: DataFrame, runs: DataFrame) -> DataFrame:
     """Recover lane and page number of result pages by following next links from lane start
     pages within a run, up to the run's page limit. One row per page and lane it is reached
-    in. Recorded values are not used.
-
-    The recursion runs over distinct ``(run, url, next_url)`` edges, so a page stored twice
-    does not double the paths; fetch ids are joined back at the end.
+    in, with the smallest number it is reached at (so cycles end). Recorded values are not
+    used.
+
+    Pages are placed by pointer doubling over the next-link graph instead of one step per
+    page: round ``i`` moves every reached page ``2**i`` links further, using a hop table of
+    that length built by joining the previous one with itself. Every number below
+    ``2**rounds`` is a sum of distinct such hops, so ``ceil(log2(longest lane))`` rounds of
+    plain equi-joins (six for a 50-page limit) replace up to one recursion level per page,
+    and no recursion row limit applies. The graph is over distinct ``(run, url, next_url)``
+    links to pages present in the archive; fetch ids are joined back at the end.
     """
-    spark = page_index.sparkSession
-    edges = page_index.select("crawl_timestamp", "url", "next_url").distinct()
-    starts = lanes.select("crawl_timestamp", "lane_url").join(
-        runs.select(F.col("start_timestamp").alias("crawl_timestamp"), "max_pages"),
-        "crawl_timestamp", "left",
+    from adtrail.session import materialize
+
+    urls = page_index.select("crawl_timestamp", "url").distinct()
+    hops = materialize(
+        page_index.where(F.col("next_url").isNotNull())
+        .select("crawl_timestamp", F.col("url").alias("src"), F.col("next_url").alias("dst"))
+        .distinct()
+        .join(urls.withColumnRenamed("url", "dst"), ["crawl_timestamp", "dst"])
     )
-    reached = spark.sql(CHAIN_SQL, lanes=starts, edges=edges)
+    limits = runs.select(F.col("start_timestamp").alias("crawl_timestamp"), "max_pages")
+    reached = materialize(
+        lanes.select("crawl_timestamp", "lane_url")
+        .join(urls.withColumnRenamed("url", "lane_url"), ["crawl_timestamp", "lane_url"])
+        .join(limits, "crawl_timestamp", "left")
+        .select("crawl_timestamp", "lane_url", F.col("lane_url").alias("url"), F.lit(1).alias("page_no"),
+                "max_pages")
+    )
+    # Longest possible numbering: the page limit, or for runs without one every page of the run.
+    sizes = urls.groupBy("crawl_timestamp").agg(F.count(F.lit(1)).alias("_n_urls"))
+    longest = (
+        limits.join(sizes, "crawl_timestamp")
+        .agg(F.max(F.coalesce(F.least("max_pages", "_n_urls"), "_n_urls")))
+        .first()[0]
+    ) or 1
+    step = 1
+    while step < longest:
+        moved = (
+            reached.join(hops.withColumnRenamed("src", "url"), ["crawl_timestamp", "url"])
+            .select("crawl_timestamp", "lane_url", F.col("dst").alias("url"),
+                    (F.col("page_no") + step).alias("page_no"), "max_pages")
+            .where(F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages")))
+        )
+        reached = materialize(
+            reached.unionByName(moved)
+            .groupBy("crawl_timestamp", "lane_url", "url")
+            .agg(F.min("page_no").alias("page_no"), F.first("max_pages").alias("max_pages"))
+        )
+        step *= 2
+        if step < longest:
+            hops = materialize(_jump(hops))
     fetches = page_index.select("fetch_id", "crawl_timestamp", "url")
     return fetches.join(reached, ["crawl_timestamp", "url"]).select(
         "fetch_id", "lane_url", F.col("page_no").cast("int").alias("page_no")

@@ -1,5 +1,7 @@
 """Catalogue to lanes: first sub-category per name, selection, seller split, chaining."""
 
+import pytest
+
 from adtrail.operators import catalog, extract, lanes
 from tests.test_html import CATALOG
 
@@ -93,3 +95,51 @@ def test_new_categories_and_count_trend(spark):
     assert trend[("Haus, Hof", "Misc")] == 6
     assert trend[("Haus, Hof", "Tische")] == 0
     assert ("Haus, Hof", "Neu") not in trend
+
+
+def _chain_by_search(pages, lane_starts, limits):
+    """Brute force: from each lane's start page, search along next links, keeping each page's
+    smallest number within the run's page limit."""
+    by_url = {}
+    for fetch_id, run, url, _ in pages:
+        by_url.setdefault((run, url), []).append(fetch_id)
+    nxt = {}
+    for _, run, url, next_url in pages:
+        if next_url is not None and (run, next_url) in by_url:
+            nxt.setdefault((run, url), set()).add(next_url)
+    out = set()
+    for run, lane in lane_starts:
+        if (run, lane) not in by_url:
+            continue
+        best, frontier, k = {lane: 1}, [lane], 1
+        while frontier and (limits[run] is None or k < limits[run]):
+            k += 1
+            frontier = [v for u in frontier for v in nxt.get((run, u), ()) if v not in best]
+            for v in frontier:
+                best[v] = k
+        out |= {(f, lane, n) for url, n in best.items() for f in by_url[(run, url)]}
+    return out
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_chaining_matches_search_on_random_link_graphs(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    pages, lane_starts, limits, fetch_id = [], [], {}, 0
+    for run in (1, 2):
+        limits[run] = rng.choice([None, 1, 3, 7])
+        urls = [f"u{i}" for i in range(rng.randint(5, 40))]
+        for url in urls:
+            copies = 2 if rng.random() < 0.1 else 1
+            for _ in range(copies):
+                fetch_id += 1
+                roll = rng.random()
+                target = None if roll < 0.1 else ("missing" if roll < 0.15 else rng.choice(urls))
+                pages.append((fetch_id, run, url, target))
+        lane_starts += [(run, url) for url in rng.sample(urls, 3)] + [(run, "absent")]
+    index = spark.createDataFrame(pages, "fetch_id long, crawl_timestamp long, url string, next_url string")
+    lane_df = spark.createDataFrame(lane_starts, "crawl_timestamp long, lane_url string")
+    runs = spark.createDataFrame([(r, m) for r, m in limits.items()], "start_timestamp long, max_pages int")
+    got = {(r.fetch_id, r.lane_url, r.page_no) for r in lanes.chain_pages(index, lane_df, runs).collect()}
+    assert got == _chain_by_search(pages, lane_starts, limits)
