@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.dedup import null_safe_join
 from adtrail.schemas import ARRIVAL_ORDER
 from adtrail.session import materialize
 
@@ -84,11 +85,18 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 11, num_tag_f
 
 def category_classifier(listings: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Predicted sub-category of each held-out link's first row, from name and description
-    only (multinomial naive Bayes over TF-IDF weighted words). The model holds one weight
-    per label and hashed word, so ``num_features`` bounds what is broadcast for scoring."""
+    only.
+
+    Two parts: an item reposted under a new link keeps its text and its category, so a
+    held-out text seen verbatim in training takes the label most often seen with it (ties:
+    the smallest label); every other text gets the label of a multinomial naive Bayes model
+    over TF-IDF weighted words. The model holds one weight per label and hashed word, so
+    ``num_features`` bounds what is broadcast for scoring."""
     ex = first_rows(listings, F.lit(True), ["name", "description", "sub_category"]).where(
         F.col("sub_category").isNotNull())
-    ex = materialize(ex.select("link", "held_out", "sub_category", _text().alias("text")))
+    ex = materialize(ex.select("link", "held_out", "sub_category", "name", "description",
+                               _text().alias("text")))
+    train = ex.where(~F.col("held_out"))
     indexer = StringIndexer(inputCol="sub_category", outputCol="label", handleInvalid="skip")
     stages = [
         indexer,
@@ -97,9 +105,15 @@ def category_classifier(listings: DataFrame, num_features: int = 1 << 16) -> Dat
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
     ]
-    model = Pipeline(stages=stages).fit(ex.where(~F.col("held_out")))
+    model = Pipeline(stages=stages).fit(train)
     labels = model.stages[0].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels)
+    to_name = IndexToString(inputCol="prediction", outputCol="_model_label", labels=labels)
     held = ex.where(F.col("held_out")).drop("sub_category").withColumn("sub_category", F.lit(labels[0]))
-    scored = to_name.transform(model.transform(held))
-    return scored.select("link", "predicted_sub_category")
+    scored = to_name.transform(model.transform(held)).select("link", "name", "description", "_model_label")
+    text = ["name", "description"]
+    seen = (
+        train.groupBy(*text, "sub_category").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*text).agg(F.min_by("sub_category", F.struct(-F.col("_n"), F.col("sub_category"))).alias("_seen_label"))
+    )
+    return null_safe_join(scored, seen, text).select(
+        "link", F.coalesce("_seen_label", "_model_label").alias("predicted_sub_category"))
