@@ -1,8 +1,8 @@
 """Content similarity between listings: near-duplicate texts and repost clusters.
 
 Near duplicates use MinHash locality-sensitive hashing in built-in expressions: each text's
-three-word shingles are hashed once, ``n_hashes`` minimum hashes are taken with array
-functions, and texts sharing a band of ``rows_per_band`` minimums become candidates. Exact
+three-word shingles are hashed once, ``n_hashes`` minimum hashes are taken by one aggregate
+over the shingles, and texts sharing a band of ``rows_per_band`` minimums become candidates. Exact
 Jaccard similarity is then computed for candidates only. Identical texts are collapsed
 first, so a text copied many times is hashed and compared once.
 
@@ -57,14 +57,20 @@ def near_duplicate_listings(listings: DataFrame, threshold: float = 0.8, n_hashe
     )
     docs = docs.withColumn("text_id", F.xxhash64(F.array_sort("sh")))
     texts = docs.groupBy("sub_category", "text_id").agg(F.first("sh").alias("sh"))
-    hashed = texts.withColumn("_h", F.transform("sh", lambda s: F.xxhash64(s)))
-    mins = [F.array_min(F.transform("_h", lambda h, i=i: F.xxhash64(h, F.lit(i)))) for i in range(n_hashes)]
+    # The minimum hashes are aggregates over one row per shingle, so all of them are computed
+    # in one code-generated pass; ``texts`` is already partitioned by its key, so the
+    # aggregation needs no further shuffle.
+    hashed = texts.select("sub_category", "text_id", F.explode("sh").alias("_s")).select(
+        "sub_category", "text_id", F.xxhash64("_s").alias("_h"))
+    mins = hashed.groupBy("sub_category", "text_id").agg(
+        *[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(n_hashes)])
     n_bands = n_hashes // rows_per_band
     bands = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows_per_band:(b + 1) * rows_per_band]).alias("sig"))
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*[F.col(f"_m{i}") for i in range(b * rows_per_band, (b + 1) * rows_per_band)]).alias("sig"))
         for b in range(n_bands)
     ])
-    buckets = hashed.select("sub_category", "text_id", F.explode(bands).alias("b")).select(
+    buckets = mins.select("sub_category", "text_id", F.explode(bands).alias("b")).select(
         "sub_category", "text_id", "b.band", "b.sig")
     left = buckets.alias("l")
     right = buckets.alias("r")

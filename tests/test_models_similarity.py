@@ -185,3 +185,28 @@ def test_distinct_links_estimate(listings):
     for k, v in got.items():
         n = len(exact[k])
         assert abs(v - n) <= 1 if n < 100 else abs(v - n) <= 0.05 * n
+
+
+def test_near_duplicates_find_every_pair_just_above_threshold(spark):
+    import random
+
+    # Invented word lists, made up for the test. Each pair differs in one middle word, which
+    # changes three of 28 shingles: Jaccard 25/31, just above 0.8. Banded MinHash with 20
+    # bands of 5 independent hashes misses such a pair with probability about 1e-5.
+    rng = random.Random(7)
+    rows = []
+    for p in range(40):
+        words = [f"w{rng.randrange(100000)}" for _ in range(30)]
+        other = list(words)
+        other[15] = f"x{p}"
+        for side, text in enumerate((words, other)):
+            n = len(rows)
+            rows.append((f"https://ads.example/s-anzeige/{p}-{side}", text[0], " ".join(text[1:]), "Sub",
+                         1, 1, 1, 1, n + 1, None, n + 1))
+    df = spark.createDataFrame(
+        rows, "link string, name string, description string, sub_category string, crawl_timestamp long, "
+              "fetched_at long, lane_ord int, page_no int, card_pos int, landed_at timestamp, id long")
+    got = {(r.link_a, r.link_b): r.similarity for r in similarity.near_duplicate_listings(df).collect()}
+    want = {(f"https://ads.example/s-anzeige/{p}-0", f"https://ads.example/s-anzeige/{p}-1") for p in range(40)}
+    assert set(got) == want
+    assert all(abs(v - 25 / 31) < 1e-12 for v in got.values())
