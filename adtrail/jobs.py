@@ -124,6 +124,28 @@ def archive_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return runlog.read_run_log(spark, path, summary.schema)
 
 
+def archive_category_table(spark: SparkSession, root: str) -> DataFrame:
+    """Append every archived catalogue's categories under their crawl day, as the crawl
+    stores them beside its listings, and read the table back."""
+    cats = _archive(spark, root).categories.select(*tables.schemas.CATEGORIES.fieldNames())
+    out = work_dir(spark, "categories")
+    daily.write_daily(cats, out, "categories")
+    return daily.read_daily(spark, out, "categories", tables.schemas.CATEGORIES)
+
+
+def archive_lane_stats_table(spark: SparkSession, root: str) -> DataFrame:
+    """Append each archived run's lane statistics under the run's crawl day and read the
+    table back."""
+    lane_rows = _archive(spark, root).lane_stats.withColumn("crawl_date", local_date(F.col("crawl_timestamp")))
+    out = work_dir(spark, "lane-stats")
+    daily.write_daily(lane_rows.select(*tables.schemas.LANE_STATS.fieldNames()), out, "stats")
+    return daily.read_daily(spark, out, "stats", tables.schemas.LANE_STATS)
+
+
+def stop_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    return stats.stop_reason_mix(_archive(spark, root).lane_stats)
+
+
 def new_categories(spark: SparkSession, root: str) -> DataFrame:
     return catalog.new_categories(_archive(spark, root).categories)
 

@@ -6,10 +6,11 @@ aggregates with partial (map-side) aggregation, so no group is ever collected wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.text import lane_label
+from adtrail import LOCAL_TZ
+from adtrail.functions.text import lane_label, local_date
 from adtrail.schemas import ARRIVAL_ORDER
 
 RUN_OPTIONS = ["max_pages", "max_articles", "max_age", "categories", "separate_business_ads", "max_runtime"]
@@ -139,3 +140,14 @@ def daily_run_report(runs: DataFrame, day, until=None, tz: str = "Europe/Berlin"
         "max_pages",
         "max_age",
     )
+
+
+def stop_reason_mix(lane_stats: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per local crawl day and stop reason (NULL: the lane ran out of result pages): lanes
+    that stopped for it, runs they belong to, and their share of the day's lanes. Shows which
+    limit ends most lanes, to tune page, age and runtime limits."""
+    per = lane_stats.groupBy(local_date(F.col("crawl_timestamp"), tz).alias("crawl_date"), "abortion_reason").agg(
+        F.count(F.lit(1)).alias("n_lanes"), F.count_distinct("crawl_timestamp").alias("n_runs"))
+    # The window runs over the aggregate: a handful of reasons per day.
+    day = Window.partitionBy("crawl_date")
+    return per.withColumn("share", (F.col("n_lanes") / F.sum("n_lanes").over(day)).cast("double"))

@@ -54,6 +54,34 @@ LISTINGS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+CATEGORIES = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("cat_pos", T.IntegerType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("n_articles", T.LongType()),
+    T.StructField("parent", T.StringType()),
+    T.StructField("href", T.StringType()),
+    T.StructField("crawl_date", T.DateType()),
+])
+"""Stored category table: one row per category element of a run's catalogue."""
+
+LANE_STATS = T.StructType([
+    T.StructField("crawl_timestamp", T.LongType()),
+    T.StructField("lane_ord", T.IntegerType()),
+    T.StructField("lane_url", T.StringType()),
+    T.StructField("sub_category", T.StringType()),
+    T.StructField("is_business_ad", T.BooleanType()),
+    T.StructField("category_label", T.StringType()),
+    T.StructField("n_pages", T.LongType()),
+    T.StructField("n_articles", T.LongType()),
+    T.StructField("abortion_reason", T.StringType()),
+    T.StructField("start_timestamp", T.LongType()),
+    T.StructField("duration", T.LongType()),
+    T.StructField("crawl_date", T.DateType()),
+])
+"""Stored lane statistics: one row per lane of a run, with its crawl day."""
+
 POSTAL_AREAS = T.StructType([
     T.StructField("prefix", T.StringType()),
     T.StructField("area", T.StringType()),

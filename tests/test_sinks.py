@@ -79,3 +79,14 @@ def test_state_merge_rerun_and_order(spark, sf001, scratch):
         state.merge_day(spark, listings, b, d)
     assert _sorted(state.current_state(spark, a).collect()) == _sorted(state.current_state(spark, b).collect())
     assert state.current_state(spark, a).count() == listings.where("link IS NOT NULL").select("link").distinct().count()
+
+
+def test_archive_category_and_lane_tables_round_trip(spark, sf001):
+    from adtrail import jobs
+
+    archive = jobs._archive(spark, sf001)
+    cats = archive.categories.select(*jobs.tables.schemas.CATEGORIES.fieldNames())
+    assert _sorted(jobs.archive_category_table(spark, sf001).collect()) == _sorted(cats.collect())
+    stored = jobs.archive_lane_stats_table(spark, sf001)
+    assert stored.count() == archive.lane_stats.count()
+    assert _sorted(stored.drop("crawl_date").collect()) == _sorted(archive.lane_stats.collect())

@@ -33,3 +33,21 @@ def test_zero_or_unknown_duration_gives_no_rates(spark):
                                  "max_runtime long")
     r = run_summary_from_lanes(lanes, runs).first()
     assert r.pages_per_second is None and r.articles_per_second is None
+
+
+def test_stop_reason_mix_per_day(spark):
+    from adtrail.operators.stats import stop_reason_mix
+
+    day2 = T + 86400
+    lanes = spark.createDataFrame(
+        [(T, "pages"), (T, "pages"), (T, None), (T + 60, "blocked"), (day2, None)],
+        "crawl_timestamp long, abortion_reason string")
+    got = {(str(r.crawl_date), r.abortion_reason): (r.n_lanes, r.n_runs, r.share)
+           for r in stop_reason_mix(lanes).collect()}
+    # T is 2023-11-14 23:13:20 in Berlin; a day later is 2023-11-15.
+    assert got == {
+        ("2023-11-14", "pages"): (2, 1, 0.5),
+        ("2023-11-14", None): (1, 1, 0.25),
+        ("2023-11-14", "blocked"): (1, 1, 0.25),
+        ("2023-11-15", None): (1, 1, 1.0),
+    }
