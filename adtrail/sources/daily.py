@@ -15,10 +15,16 @@ from adtrail.operators.dedup import dedup_listings
 PARTITION = "crawl_date"
 
 
-def write_daily(df: DataFrame, root: str, table: str) -> str:
-    """Append rows under ``root/table/crawl_date=<day>``; other days' folders are untouched."""
+def write_daily(df: DataFrame, root: str, table: str, rebalance: bool = True) -> str:
+    """Append rows under ``root/table/crawl_date=<day>``; other days' folders are untouched.
+
+    By default the rows are first rebalanced on the day, so each day's folder gets files
+    sized by AQE (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) instead of one small
+    file per upstream task and day; a large day is split over several tasks, never gathered
+    in one. Pass ``rebalance=False`` when the input is already laid out by day."""
     path = f"{root.rstrip('/')}/{table}"
-    df.write.mode("append").partitionBy(PARTITION).parquet(path)
+    out = df.hint("rebalance", PARTITION) if rebalance else df
+    out.write.mode("append").partitionBy(PARTITION).parquet(path)
     return path
 
 
