@@ -8,6 +8,8 @@ against them are left to the planner, which broadcasts them while they stay unde
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,9 +172,12 @@ def recover_page_lanes(page_index: DataFrame, lanes: DataFrame, runs: DataFrame)
     ).select("fetch_id", "crawl_timestamp", "next_url", "lane_url", F.lit(1).alias("page_no"))
     recorded = page_index.where(F.col("lane_url").isNotNull()).select(
         "fetch_id", "crawl_timestamp", "next_url", "lane_url", "page_no")
-    found = materialize(starts)
-    frontier = materialize(recorded.unionByName(starts))
+    # Every piece of ``found`` is checkpointed, so their union stays a shallow plan; the first
+    # frontier is read once and needs no checkpoint of its own.
+    found_parts = [materialize(starts)]
+    frontier = recorded.unionByName(found_parts[0])
     while True:
+        found = reduce(DataFrame.unionByName, found_parts)
         step = (
             frontier.where(F.col("next_url").isNotNull())
             .join(limits, "crawl_timestamp", "left")
@@ -186,6 +191,7 @@ def recover_page_lanes(page_index: DataFrame, lanes: DataFrame, runs: DataFrame)
         new = materialize(step)
         if new.isEmpty():
             break
-        found = materialize(found.unionByName(new))
+        found_parts.append(new)
         frontier = new
+    found = reduce(DataFrame.unionByName, found_parts)
     return found.groupBy("fetch_id", "lane_url").agg(F.min("page_no").cast("int").alias("page_no"))
