@@ -52,18 +52,22 @@ def _log(spark: SparkSession, state_path: str) -> DataFrame:
         raise
 
 
-def _latest_version(spark: SparkSession, state_path: str):
-    row = _log(spark, state_path).orderBy(F.col("merged_at").desc()).select("version").first()
-    return row[0] if row else None
+def _log_entries(spark: SparkSession, state_path: str) -> list:
+    """The merge log's rows: one per merged day, so always small enough to collect."""
+    return _log(spark, state_path).select("crawl_date", "version", "merged_at").collect()
+
+
+def _latest_version(entries: list):
+    return max(entries, key=lambda r: r.merged_at).version if entries else None
 
 
 def merged_days(spark: SparkSession, state_path: str) -> set:
-    return {r[0] for r in _log(spark, state_path).select("crawl_date").distinct().collect()}
+    return {r.crawl_date for r in _log_entries(spark, state_path)}
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current state (empty before the first merge), one row per link."""
-    version = _latest_version(spark, state_path)
+def read_state(spark: SparkSession, state_path: str, entries: list | None = None) -> DataFrame:
+    """The current state (None before the first merge), one row per link."""
+    version = _latest_version(_log_entries(spark, state_path) if entries is None else entries)
     if version is None:
         return None
     return spark.read.parquet(f"{state_path}/{version}")
@@ -75,10 +79,11 @@ def merge_day(spark: SparkSession, listings: DataFrame, state_path: str, day) ->
     import datetime as dt
 
     day = dt.date.fromisoformat(str(day)) if not isinstance(day, dt.date) else day
-    if day in merged_days(spark, state_path):
+    entries = _log_entries(spark, state_path)
+    if day in {r.crawl_date for r in entries}:
         return False
     update = summarize_day(listings.where(F.col("crawl_date") == F.lit(day)))
-    current = read_state(spark, state_path)
+    current = read_state(spark, state_path, entries)
     if current is None:
         merged = update
     else:
