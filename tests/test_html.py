@@ -2,6 +2,7 @@
 
 from adtrail.functions.html import parse_page
 
+# A result page with one card, made up for the test (invented listing, place and shop).
 CARD = """
 <article class="aditem">
   <div class="imagebox" data-imgsrc="https://img.example/1.jpg"></div>
@@ -110,6 +111,7 @@ def test_tags_keep_case_and_blanks():
     assert c["shop_href"] == ""
 
 
+# A catalogue page made up for the test: invented categories and counts.
 CATALOG = """
 <div class="contentbox">
   <div class="l-container-row">

@@ -57,7 +57,7 @@ def test_kept_rows_are_a_prefix(spark):
 
 def _lane_pages(spark, cards_by_lane):
     """Result pages of one run: per lane, pages of raw cards given as (name, price text,
-    location, top ad)."""
+    location, top ad). The cards are made up for the test."""
     rows = []
     for lane_ord, (lane, pages) in enumerate(cards_by_lane.items(), start=1):
         for p, cards in enumerate(pages, start=1):
