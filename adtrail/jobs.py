@@ -230,6 +230,18 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return runlog.read_run_log(spark, path, summary.schema)
 
 
+def nightly_status_report(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The nightly report of one crawl day (default: the latest), as the status mail shows
+    it: stored runs are summarized into the CSV run log, read back, and listed from that
+    day's midnight beside the day's distinct listing count."""
+    listings = _articles(spark, root)
+    summary = stats.run_summary(listings, tables.read_runs(spark, root))
+    path = work_dir(spark, "run-log")
+    runlog.append_run_log(summary, path)
+    log = runlog.read_run_log(spark, path, summary.schema)
+    return stats.nightly_status_report(listings, log, day or _latest_day(listings))
+
+
 def run_extremes(spark: SparkSession, root: str) -> DataFrame:
     return stats.run_extremes(stats.stored_lanes(_articles(spark, root)))
 

@@ -151,3 +151,28 @@ def stop_reason_mix(lane_stats: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     # The window runs over the aggregate: a handful of reasons per day.
     day = Window.partitionBy("crawl_date")
     return per.withColumn("share", (F.col("n_lanes") / F.sum("n_lanes").over(day)).cast("double"))
+
+
+def nightly_status_report(listings: DataFrame, run_log: DataFrame, day, tz: str = LOCAL_TZ) -> DataFrame:
+    """The nightly status report of crawl day ``day``: every run in ``run_log`` that started
+    after that day's local midnight (the new day's first hours included, as the report is
+    made after midnight), with its local start time and totals, beside the day's distinct
+    listing count (dedup by link and sub-category). No runs: no rows.
+
+    The day's count is one row, joined on the day, so the report never pairs rows blindly."""
+    from adtrail.functions.text import local_midnight_epoch
+    from adtrail.operators.dedup import daily_listing_count
+
+    day_col = F.lit(str(day)).cast("date")
+    count = daily_listing_count(listings.where(F.col("crawl_date") == day_col))
+    local = F.from_utc_timestamp(F.timestamp_seconds("start_timestamp"), tz)
+    runs = run_log.where(F.col("start_timestamp") > local_midnight_epoch(day_col, tz)).select(
+        day_col.alias("crawl_date"),
+        "start_timestamp",
+        F.date_format(local, "HH:mm:ss").alias("start_time"),
+        "duration", "n_categories", "total_pages", "total_articles", "articles_per_second",
+    )
+    return runs.join(count, "crawl_date", "left").select(
+        "crawl_date", F.coalesce("n_listings", F.lit(0)).alias("n_listings"), "start_timestamp", "start_time",
+        "duration", "n_categories", "total_pages", "total_articles", "articles_per_second",
+    )

@@ -51,3 +51,31 @@ def test_stop_reason_mix_per_day(spark):
         ("2023-11-14", "blocked"): (1, 1, 0.25),
         ("2023-11-15", None): (1, 1, 1.0),
     }
+
+
+def test_nightly_status_report_lists_runs_since_midnight_with_day_count(spark):
+    import datetime as dt
+
+    from adtrail import schemas
+    from adtrail.operators.stats import nightly_status_report
+
+    day = dt.date(2023, 11, 14)
+    midnight = 1699916400  # 2023-11-14 00:00 in Berlin
+    rows = []
+    for i, (d, link, sub) in enumerate([(day, "a", "X"), (day, "a", "X"), (day, "b", "X"), (day, None, "X"),
+                                        (day - dt.timedelta(days=1), "c", "X")], start=1):
+        r = {f: None for f in schemas.LISTINGS.fieldNames()}
+        r.update(id=i, crawl_date=d, link=link, sub_category=sub)
+        rows.append(r)
+    listings = spark.createDataFrame(rows, schemas.LISTINGS)
+    log = spark.createDataFrame(
+        [(midnight - 60, 10, 2, 3, 40, 4.0), (midnight, 10, 2, 3, 40, 4.0), (midnight + 3600, 20, 2, 4, 50, 2.5),
+         (midnight + 86400 + 60, 30, 1, 1, 5, None)],
+        "start_timestamp long, duration long, n_categories long, total_pages long, total_articles long, "
+        "articles_per_second double")
+    got = [tuple(r) for r in nightly_status_report(listings, log, day).orderBy("start_timestamp").collect()]
+    assert got == [
+        (day, 3, midnight + 3600, "01:00:00", 20, 2, 4, 50, 2.5),
+        (day, 3, midnight + 86400 + 60, "00:01:00", 30, 1, 1, 5, None),
+    ]
+    assert nightly_status_report(listings, log.where("start_timestamp < 0"), day).count() == 0
