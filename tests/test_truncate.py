@@ -103,3 +103,66 @@ def test_duplicates_rule_ignores_copies_of_top_ads_and_other_keys(spark):
     # Both cards of lane B repeat lane A's regular card; the first already exceeds 0.
     assert [r.card_pos for r in by_lane["B"]] == [1]
     assert {r.abortion_reason for r in by_lane["B"]} == {"duplicates"}
+
+
+def _cut_by_walking(lanes, limits):
+    """Brute force: walk each lane page by page and card by card as a crawler would, and
+    stop at the first rule met, keeping the row that met it."""
+    kept = {}
+    for lane, pages in lanes.items():
+        reason, cards_so_far, out = None, 0, []
+        for page_no, (fetched_at, ages) in enumerate(pages, start=1):
+            rows = [(c, age) for c, age in enumerate(ages, start=1)] or [(None, None)]
+            for i, (card_pos, age) in enumerate(rows):
+                out.append((page_no, card_pos))
+                if card_pos is not None:
+                    cards_so_far += 1
+                    posted = None if age is None else T - age
+                    if limits["max_age"] is not None and posted not in (None, 0) and T - posted > limits["max_age"]:
+                        reason = "timestamp"
+                    elif limits["max_articles"] is not None and cards_so_far >= limits["max_articles"]:
+                        reason = "articles"
+                if reason is None and i == len(rows) - 1:
+                    if card_pos is None:
+                        reason = "blocked"
+                    elif limits["max_pages"] is not None and page_no >= limits["max_pages"]:
+                        reason = "pages"
+                    elif limits["max_runtime"] is not None and fetched_at - T > limits["max_runtime"]:
+                        reason = "runtime"
+                if reason is not None:
+                    break
+            if reason is not None:
+                break
+        kept[lane] = (reason, out)
+    return kept
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_stop_rules_match_a_sequential_walk_on_random_lanes(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    limits = {"max_pages": rng.choice([None, 1, 2, 4]), "max_articles": rng.choice([None, 1, 5, 12]),
+              "max_age": rng.choice([None, 300, 3000]), "max_runtime": rng.choice([None, 20, 60])}
+    lanes, rows = {}, []
+    for lane in ("A", "B", "C", "D"):
+        pages = []
+        for p in range(1, rng.randint(1, 5) + 1):
+            n = 0 if rng.random() < 0.15 else rng.randint(1, 4)
+            ages = [rng.choice([None, 0, rng.randint(1, 4000)]) for _ in range(n)]
+            # An age of 0 stands for a posted time of 0 (epoch), which never triggers the age rule.
+            ages = [T if a == 0 else a for a in ages]
+            pages.append((T + 10 * p, ages))
+            if not ages:
+                rows.append((T, lane, p, T + 10 * p, 0, None, None))
+            for c, age in enumerate(ages, start=1):
+                rows.append((T, lane, p, T + 10 * p, len(ages), c, None if age is None else T - age))
+        lanes[lane] = pages
+    df = spark.createDataFrame(rows, "crawl_timestamp long, lane_url string, page_no int, fetched_at long, "
+                                     "n_cards int, card_pos int, posted_ts long")
+    got = {}
+    for r in cut_lane_rows(df, _runs(spark, **limits)).collect():
+        reason, out = got.setdefault(r.lane_url, (r.abortion_reason, []))
+        out.append((r.page_no, r.card_pos))
+    got = {k: (reason, sorted(out, key=lambda x: (x[0], -1 if x[1] is None else x[1]))) for k, (reason, out) in got.items()}
+    assert got == _cut_by_walking(lanes, limits)
