@@ -57,7 +57,10 @@ class ArchiveRun:
 
     @cached_property
     def lanes(self) -> DataFrame:
-        return build_lanes(self.subcategories, self.runs, self.base_url)
+        """Lanes of every run, checkpointed: one small row per lane, read by lane recovery,
+        lane context and lane statistics, each of which would otherwise repeat the three
+        shuffles that derive it from the catalogue."""
+        return materialize(build_lanes(self.subcategories, self.runs, self.base_url))
 
     @cached_property
     def chained(self) -> DataFrame:
