@@ -52,72 +52,93 @@ def archive_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived catalogue page as category rows: mains and sub-categories in page order,
+    cleaned names and counts."""
     return _archive(spark, root).categories.select(
         "fetch_id", "cat_pos", "timestamp", "name", "n_articles", "parent", "href", "crawl_date")
 
 
 def first_subcategories(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the first sub-category of each name in catalogue order, as the crawl follows a name
+    once."""
     return _archive(spark, root).subcategories
 
 
 def build_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived run, the selected sub-categories expanded into seller lanes with URL, label and
+    order."""
     return _archive(spark, root).lanes
 
 
 def extract_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One raw row per listing card of every archived result page, with its position on the page."""
     return _archive(spark, root).cards.select(
         "fetch_id", "card_pos", "name", "href", "description", "price_text", "location_text",
         "posted_text", "tags", "image_link", "shop_href", "top_ad", "highlight_ad")
 
 
 def index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived result page with its card count and absolute next-page link."""
     return _archive(spark, root).page_index
 
 
 def chain_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Lane and page number of every result page reached by following next links from lane start
+    pages."""
     return _archive(spark, root).chained
 
 
 def attach_lane_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each extracted card with its run's lane: category, seller type, lane order and label."""
     return _archive(spark, root).card_lanes.select(
         "fetch_id", "card_pos", "crawl_timestamp", "lane_url", "page_no", "lane_ord", "main_category",
         "sub_category", "is_business_ad", "category_label")
 
 
 def truncate_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Cards kept after cutting each archived lane at its first stop rule, with the lane's stop
+    reason."""
     return _archive(spark, root).kept.where(F.col("card_pos").isNotNull()).select(
         "fetch_id", "card_pos", "crawl_timestamp", "lane_url", "page_no", "abortion_reason")
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-euro price and negotiable flag of each extracted card."""
     return clean.clean_prices(_archive(spark, root).cards)
 
 
 def resolve_posted_times(spark: SparkSession, root: str) -> DataFrame:
+    """Posting time of each extracted card in epoch seconds, with a flag for unreadable dates."""
     return clean.resolve_posted_times(_archive(spark, root).cards)
 
 
 def clean_listing_text(spark: SparkSession, root: str) -> DataFrame:
+    """Postal digits and description without its trailing ellipsis for each extracted card."""
     return clean.clean_listing_text(_archive(spark, root).cards)
 
 
 def derive_listing_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased tags and the shipping, offer and promotion flags of each extracted card."""
     return clean.derive_listing_flags(_archive(spark, root).cards)
 
 
 def absolutize_links(spark: SparkSession, root: str) -> DataFrame:
+    """Absolute listing and shop links of each extracted card."""
     return clean.absolutize_links(_archive(spark, root).cards)
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed listing rows of every extracted card with lane context, before the stop rules."""
     return _archive(spark, root).all_listings
 
 
 def archive_lane_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane of each archived run: pages visited, listings taken, stop reason and run duration."""
     return _archive(spark, root).lane_stats
 
 
 def archive_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per archived run, appended to a CSV run log and read back."""
     summary = _archive(spark, root).run_summary
     path = work_dir(spark, "run-log")
     runlog.append_run_log(summary, path)
@@ -143,18 +164,22 @@ def archive_lane_stats_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of archived lanes per stop reason and crawl day."""
     return stats.stop_reason_mix(_archive(spark, root).lane_stats)
 
 
 def new_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories of each archived catalogue that the previous run's catalogue lacked."""
     return catalog.new_categories(_archive(spark, root).categories)
 
 
 def category_count_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each category's advertised count from the previous run's catalogue."""
     return catalog.category_count_trend(_archive(spark, root).categories)
 
 
 def validate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archived pages that cannot feed extraction, written to a quarantine table with reasons."""
     _, bad = quality.validate_pages(tables.read_pages(spark, root))
     path = work_dir(spark, "page-quarantine")
     bad.write.mode("overwrite").parquet(path)
@@ -162,6 +187,7 @@ def validate_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archived pages streamed into stored listings and lane statistics, restart-safe."""
     out = work_dir(spark, "ingest")
     pages = ingest.read_page_stream(spark, root, "page_archive.parquet")
     ingest.stream_ingest(pages, tables.read_runs(spark, root), out)
@@ -171,33 +197,40 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
 # Listing-table jobs ------------------------------------------------------------------------
 
 def dedup_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest stored row per crawl day, link and sub-category."""
     return dedup.dedup_listings(_articles(spark, root)).select(
         "id", "crawl_date", "link", "sub_category", "crawl_timestamp", "name", "price")
 
 
 def daily_listing_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings per crawl day after dedup by link and sub-category."""
     return dedup.daily_listing_count(_articles(spark, root))
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's stored rows numbered from 1 in arrival order across the day's runs."""
     return dedup.assign_ids(_articles(spark, root)).select("id", "crawl_date", "day_seq")
 
 
 def flag_content_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Repost flags of stored rows and their running count per lane."""
     return dedup.flag_content_duplicates(_articles(spark, root)).select("id", "is_duplicate", "dup_running")
 
 
 def find_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows that repeat an earlier row at the same run, lane, page and card position."""
     return dedup.find_replayed_rows(_articles(spark, root))
 
 
 def write_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stored listings appended to a day-partitioned folder and read back."""
     out = work_dir(spark, "daily")
     daily.write_daily(_articles(spark, root), out, "articles")
     return daily.read_daily(spark, out, "articles").select("id", "crawl_date", "tags", "errors", "link")
 
 
 def read_day(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One crawl day (default: the latest) read back from a day-partitioned folder."""
     listings = _articles(spark, root)
     out = work_dir(spark, "daily")
     daily.write_daily(listings, out, "articles")
@@ -206,6 +239,7 @@ def read_day(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def nightly_dedup_compaction(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One crawl day (default: the latest) rewritten without repeats into a separate compact table."""
     listings = _articles(spark, root)
     raw, compact = work_dir(spark, "raw"), work_dir(spark, "compact")
     daily.write_daily(listings, raw, "articles")
@@ -214,16 +248,19 @@ def nightly_dedup_compaction(spark: SparkSession, root: str, day=None) -> DataFr
 
 
 def export_last_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row of the latest run, written as a JSON-lines snapshot and read back."""
     path = work_dir(spark, "snapshot")
     snapshot.export_last_run(_articles(spark, root), path)
     return snapshot.read_snapshot(spark, path).select("id", "crawl_timestamp", "link", "name")
 
 
 def lane_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and lane of stored listings: pages reached, rows stored and run duration."""
     return stats.lane_stats(_articles(spark, root), tables.read_runs(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per stored run, appended to a CSV run log and read back."""
     summary = stats.run_summary(_articles(spark, root), tables.read_runs(spark, root))
     path = work_dir(spark, "run-log")
     runlog.append_run_log(summary, path)
@@ -243,6 +280,7 @@ def nightly_status_report(spark: SparkSession, root: str, day=None) -> DataFrame
 
 
 def run_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored run, the lane with fewest listings and the lane with most pages."""
     return stats.run_extremes(stats.stored_lanes(_articles(spark, root)))
 
 
@@ -255,22 +293,27 @@ def daily_run_report(spark: SparkSession, root: str, day=None, until=None, tz: s
 
 
 def upload_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Listing uploads per second in windows of posting time and the page delay that keeps up."""
     return analytics.upload_rates(_articles(spark, root))
 
 
 def regional_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings per postal region and category, with area names."""
     return analytics.regional_counts(_articles(spark, root), tables.read_postal_areas(spark, root))
 
 
 def lane_yield(spark: SparkSession, root: str) -> DataFrame:
+    """New listings per page visited per lane and run, and whether the lane hit the page limit."""
     return analytics.lane_yield(_articles(spark, root), tables.read_runs(spark, root))
 
 
 def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing link: first and last sighting, days and runs seen."""
     return analytics.listing_lifetime(_articles(spark, root))
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a listing's price between consecutive priced sightings."""
     return analytics.price_changes(_articles(spark, root))
 
 
@@ -285,34 +328,42 @@ def merge_listing_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Price statistics per sub-category over the daily distinct listings."""
     return analytics.category_price_stats(_articles(spark, root))
 
 
 def category_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of price per sub-category and day."""
     return analytics.category_price_percentiles(_articles(spark, root))
 
 
 def distinct_links_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listing links per sub-category and day from mergeable sketches."""
     return analytics.distinct_links_approx(_articles(spark, root))
 
 
 def seller_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Business, private and unsplit listings per category and day, with the business share."""
     return analytics.seller_mix(_articles(spark, root))
 
 
 def shop_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per professional shop link: distinct listings, categories and activity span."""
     return analytics.shop_activity(_articles(spark, root))
 
 
 def posting_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings by local weekday and hour of posting."""
     return analytics.posting_time_profile(_articles(spark, root))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often two tags appear on the same distinct listing."""
     return analytics.tag_cooccurrence(_articles(spark, root))
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows breaking a listing rule, written to a quarantine table with reasons."""
     good, bad = quality.validate_listings(_articles(spark, root))
     path = work_dir(spark, "listing-quarantine")
     bad.write.mode("overwrite").parquet(path)
@@ -320,42 +371,52 @@ def validate_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl day, stored rows that landed late and how late."""
     return analytics.late_arrival_report(_articles(spark, root))
 
 
 def crawl_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs grouped into sessions of runs starting within a gap of each other."""
     return analytics.crawl_sessions(tables.read_runs(spark, root))
 
 
 def run_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between consecutive runs longer than a threshold."""
     return analytics.run_gap_report(tables.read_runs(spark, root))
 
 
 def lane_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a lane's listings already seen in the same lane's previous run."""
     return analytics.lane_overlap(_articles(spark, root))
 
 
 def cross_day_reposts(spark: SparkSession, root: str) -> DataFrame:
+    """Content seen under two or more links, with its first link and sighting span."""
     return analytics.cross_day_reposts(_articles(spark, root))
 
 
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Listing links grouped into clusters connected by shared content."""
     return similarity.repost_clusters(_articles(spark, root))
 
 
 def near_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of links in one sub-category whose texts are nearly the same."""
     return similarity.near_duplicate_listings(_articles(spark, root))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings priced far from their sub-category's median, by a robust score."""
     return analytics.price_outliers(_articles(spark, root))
 
 
 def category_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a sub-category's distinct listings leave its trailing week's range."""
     return analytics.category_volume_anomalies(_articles(spark, root))
 
 
 def state_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings by state and main category with subtotals and a grand total."""
     return analytics.state_category_rollup(_articles(spark, root), tables.read_postal_areas(spark, root))
 
 
@@ -364,22 +425,27 @@ SEARCH_WORDS = ["neu", "versand"]
 
 
 def search_listings(spark: SparkSession, root: str, words=None) -> DataFrame:
+    """Distinct listings whose name or description contains every search word, ignoring case."""
     return analytics.search_listings(_articles(spark, root), words or SEARCH_WORDS)
 
 
 def top_priced_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most expensive distinct listings per sub-category."""
     return analytics.top_priced_listings(_articles(spark, root))
 
 
 def lane_revisit_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane, the revisit interval at which one result page fills with new listings."""
     return analytics.lane_revisit_interval(_articles(spark, root))
 
 
 def price_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted price of each held-out listing from its text, category, tags and seller type."""
     return models.price_prediction(_articles(spark, root))
 
 
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sub-category of each held-out listing from its name and description."""
     return models.category_classifier(_articles(spark, root))
 
 
@@ -390,18 +456,21 @@ def _listing_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows streamed through a daily dedup with a watermark, restart-safe."""
     out = work_dir(spark, "stream-dedup")
     rows = listing_streams.run_dedup_to_sink(spark, listing_streams.stream_dedup(_listing_stream(spark, root)), out)
     return rows.select("crawl_date", "link", "sub_category", "id")
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings per crawl day maintained over a stream of stored rows."""
     out = work_dir(spark, "stream-daily")
     return listing_streams.run_to_sink(
         spark, listing_streams.stream_daily_counts(_listing_stream(spark, root)), out, ["crawl_date"])
 
 
 def stream_lane_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and rows per run and lane maintained over a stream of stored rows."""
     out = work_dir(spark, "stream-lanes")
     return listing_streams.run_to_sink(
         spark, listing_streams.stream_lane_stats(_listing_stream(spark, root)), out,
@@ -409,4 +478,5 @@ def stream_lane_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def as_date(value) -> dt.date:
+    """A date from a date or an ISO date string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
