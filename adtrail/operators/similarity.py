@@ -31,14 +31,16 @@ def _earliest_per_link(listings: DataFrame, cols: list) -> DataFrame:
 
 def shingles(text: F.Column, size: int = 3) -> F.Column:
     """Distinct runs of ``size`` words of the lower-cased text split on Unicode white space;
-    a text with fewer words is one shingle."""
-    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    n = F.size(words)
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))),
-        lambda i: F.array_join(F.slice(words, i + 1, size), " "),
-    )
-    return F.array_distinct(F.when(n < size, F.array(F.array_join(words, " "))).otherwise(runs))
+    a text with fewer words is one shingle.
+
+    One regular-expression pass in the JVM: after white space is collapsed to single blanks,
+    each match consumes one word and captures it with the next ``size - 1`` words through a
+    lookahead. Consuming the word means no match starts inside a word (nor between the two
+    halves of a surrogate pair, such as an emoji)."""
+    norm = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?U)\s+", " "), r"^ | $", "")
+    window = " ".join([r"\S+"] * size)
+    runs = F.regexp_extract_all(norm, F.lit(rf"(?U)(?=({window}))\S+"), 1)
+    return F.array_distinct(F.when(F.size(runs) == 0, F.array(norm)).otherwise(runs))
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:

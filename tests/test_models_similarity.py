@@ -210,3 +210,10 @@ def test_near_duplicates_find_every_pair_just_above_threshold(spark):
     want = {(f"https://ads.example/s-anzeige/{p}-0", f"https://ads.example/s-anzeige/{p}-1") for p in range(40)}
     assert set(got) == want
     assert all(abs(v - 25 / 31) < 1e-12 for v in got.values())
+
+
+@pytest.mark.parametrize("text", ["", "   ", "a", "a b", "a b c", "  A b \n c d  ", "x\ty z z x\ty z",
+                                  "\U0001f525x y z", "Bett \U0001f525 Zustand  gut", "a a a a a", "Été ou été à"])
+def test_shingles_match_word_runs(spark, text):
+    got = spark.createDataFrame([(text,)], "t string").select(similarity.shingles(F.col("t")).alias("s")).first().s
+    assert sorted(got) == sorted(_shingles(text))
