@@ -168,6 +168,12 @@ def stop_reason_mix(spark: SparkSession, root: str) -> DataFrame:
     return stats.stop_reason_mix(_archive(spark, root).lane_stats)
 
 
+def lane_stats_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane across archived runs: how often the page limit cut it, pages and listings on
+    average, and its latest stop reason; input for revisit scheduling."""
+    return stats.lane_history(_archive(spark, root).lane_stats)
+
+
 def new_categories(spark: SparkSession, root: str) -> DataFrame:
     """Categories of each archived catalogue that the previous run's catalogue lacked."""
     return catalog.new_categories(_archive(spark, root).categories)

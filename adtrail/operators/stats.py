@@ -176,3 +176,21 @@ def nightly_status_report(listings: DataFrame, run_log: DataFrame, day, tz: str
         "crawl_date", F.coalesce("n_listings", F.lit(0)).alias("n_listings"), "start_timestamp", "start_time",
         "duration", "n_categories", "total_pages", "total_articles", "articles_per_second",
     )
+
+
+def lane_history(lane_stats: DataFrame) -> DataFrame:
+    """Per lane across runs (sub-category and seller type; unsplit lanes form their own
+    group): runs it appeared in, runs it was cut by the page limit and their share, mean and
+    largest pages reached, mean listings taken, first and last run, and the stop reason of
+    its latest run. A lane that keeps hitting the page limit is crawled too rarely or too
+    shallowly. One partially aggregated group-by: a lane has one row per run."""
+    return lane_stats.groupBy("sub_category", "is_business_ad").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count(F.when(F.col("abortion_reason") == "pages", 1)).alias("n_page_limit"),
+        F.avg("n_pages").alias("mean_pages"),
+        F.max("n_pages").alias("max_pages"),
+        F.avg("n_articles").alias("mean_articles"),
+        F.min("crawl_timestamp").alias("first_run"),
+        F.max("crawl_timestamp").alias("last_run"),
+        F.max_by("abortion_reason", "crawl_timestamp").alias("last_reason"),
+    ).withColumn("page_limit_share", (F.col("n_page_limit") / F.col("n_runs")).cast("double"))

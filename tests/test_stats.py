@@ -79,3 +79,21 @@ def test_nightly_status_report_lists_runs_since_midnight_with_day_count(spark):
         (day, 3, midnight + 86400 + 60, "00:01:00", 30, 1, 1, 5, None),
     ]
     assert nightly_status_report(listings, log.where("start_timestamp < 0"), day).count() == 0
+
+
+def test_lane_history_across_runs(spark):
+    from adtrail.operators.stats import lane_history
+
+    lanes = spark.createDataFrame(
+        [(T, "Tische", True, 2, 50, "pages"), (T + 3600, "Tische", True, 1, 20, None),
+         (T + 7200, "Tische", True, 2, 54, "pages"), (T, "Tische", False, 1, 3, None),
+         (T, "Misc", None, 0, 0, "blocked"), (T + 3600, "Misc", None, 1, 7, None)],
+        "crawl_timestamp long, sub_category string, is_business_ad boolean, n_pages long, n_articles long, "
+        "abortion_reason string")
+    got = {(r.sub_category, r.is_business_ad): r for r in lane_history(lanes).collect()}
+    assert set(got) == {("Tische", True), ("Tische", False), ("Misc", None)}
+    t = got[("Tische", True)]
+    assert (t.n_runs, t.n_page_limit, t.max_pages, t.first_run, t.last_run, t.last_reason) == (3, 2, 2, T, T + 7200, "pages")
+    assert t.page_limit_share == 2 / 3 and t.mean_pages == 5 / 3 and t.mean_articles == 124 / 3
+    m = got[("Misc", None)]
+    assert (m.n_runs, m.n_page_limit, m.page_limit_share, m.last_reason) == (2, 0, 0.0, None)
