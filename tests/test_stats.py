@@ -97,3 +97,17 @@ def test_lane_history_across_runs(spark):
     assert t.page_limit_share == 2 / 3 and t.mean_pages == 5 / 3 and t.mean_articles == 124 / 3
     m = got[("Misc", None)]
     assert (m.n_runs, m.n_page_limit, m.page_limit_share, m.last_reason) == (2, 0, 0.0, None)
+
+
+def test_upload_rates_give_the_page_delay_that_keeps_up(spark):
+    from adtrail.operators.analytics import upload_rates
+
+    # Uploads at 10, 40 and 100 per second in three one-minute windows: a 25-card page must
+    # be fetched every 2.5, 0.625 and 0.25 seconds to see every new listing.
+    rows, start = [], 1_700_000_040
+    for w, per_second in enumerate((10, 40, 100)):
+        for i in range(per_second * 60):
+            rows.append((f"https://ads.example/s-anzeige/{w}-{i}", start + w * 60 + i % 60, False))
+    listings = spark.createDataFrame(rows, "link string, timestamp long, top_ad boolean")
+    got = {r.window_start: (r.n_new, r.rate, r.max_delay) for r in upload_rates(listings, window=60).collect()}
+    assert got == {start: (600, 10.0, 2.5), start + 60: (2400, 40.0, 0.625), start + 120: (6000, 100.0, 0.25)}
