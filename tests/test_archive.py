@@ -27,3 +27,43 @@ def test_archive_result_does_not_depend_on_partitioning(spark, sf001):
     split = ArchiveRun(pages.repartition(13, "fetch_id"), runs.repartition(3))
     assert _sorted(split.listings.collect()) == _sorted(base.listings.collect())
     assert _sorted(split.lane_stats.collect()) == _sorted(base.lane_stats.collect())
+
+
+def test_lanes_are_unique_per_run(spark, data_dir):
+    import os
+
+    for tables in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, tables)
+        lanes = ArchiveRun(read_pages(spark, root), read_runs(spark, root)).lanes
+        n = lanes.count()
+        assert n > 0
+        assert lanes.select("crawl_timestamp", "lane_url").distinct().count() == n
+        assert lanes.select("crawl_timestamp", "lane_ord").distinct().count() == n
+
+
+def test_cards_repeated_on_the_next_page_count_once_per_day(spark):
+    from adtrail.operators.dedup import daily_listing_count
+    from tests.test_html import CATALOG
+
+    # One unsplit lane of a made-up run: page 2 repeats the last card of page 1, as happens
+    # when a listing is uploaded while the crawl pages through the list.
+    def page(ids, next_href):
+        cards = "".join(f'<article class="aditem"><div class="aditem-main--middle"><h2><a href="/ad/{i}">Ad {i}</a>'
+                        f"</h2></div></article>" for i in ids)
+        nxt = f'<a class="pagination-next" href="{next_href}"></a>' if next_href else ""
+        return f"<html><body>{cards}{nxt}</body></html>"
+
+    t, lane = 1640785800, "https://ads.example/tische/c1"
+    rows = [(1, "https://ads.example/kategorien", "catalog", t, t, None, None, CATALOG),
+            (2, lane, "results", t, t + 1, lane, 1, page([1, 2], "/tische/seite:2/c1")),
+            (3, "https://ads.example/tische/seite:2/c1", "results", t, t + 2, lane, 2, page([2, 3], None))]
+    pages = spark.createDataFrame(rows, "fetch_id long, url string, kind string, crawl_timestamp long, "
+                                        "fetched_at long, lane_url string, page_no int, html string")
+    runs = spark.createDataFrame([(t, t + 60, 50, None, None, ["Tische"], False, None)],
+                                 "start_timestamp long, end_timestamp long, max_pages int, max_articles int, "
+                                 "max_age long, categories array<string>, separate_business_ads boolean, "
+                                 "max_runtime long")
+    listings = ArchiveRun(pages, runs).listings
+    assert sorted(r.link for r in listings.collect()) == [
+        "https://ads.example/ad/1", "https://ads.example/ad/2", "https://ads.example/ad/2", "https://ads.example/ad/3"]
+    assert [r.n_listings for r in daily_listing_count(listings).collect()] == [3]
