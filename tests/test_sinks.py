@@ -90,3 +90,15 @@ def test_archive_category_and_lane_tables_round_trip(spark, sf001):
     stored = jobs.archive_lane_stats_table(spark, sf001)
     assert stored.count() == archive.lane_stats.count()
     assert _sorted(stored.drop("crawl_date").collect()) == _sorted(archive.lane_stats.collect())
+
+
+def test_arrays_are_encoded_as_json_text_for_relational_sinks(spark):
+    from adtrail.sources.jdbc import encode_arrays
+
+    df = spark.createDataFrame(
+        [(1, ["versand möglich", "Gesuch"], []), (2, [], None), (3, None, ["link"])],
+        "id long, tags array<string>, errors array<string>")
+    out = encode_arrays(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "string", "string"]
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, '["versand möglich","Gesuch"]', "[]"), (2, "[]", None), (3, None, '["link"]')]
