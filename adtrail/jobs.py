@@ -7,8 +7,6 @@ Jobs that write (sinks, streams, state merges) use a fresh folder from
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -481,8 +479,3 @@ def stream_lane_stats(spark: SparkSession, root: str) -> DataFrame:
     return listing_streams.run_to_sink(
         spark, listing_streams.stream_lane_stats(_listing_stream(spark, root)), out,
         ["crawl_timestamp", "lane_url"])
-
-
-def as_date(value) -> dt.date:
-    """A date from a date or an ISO date string."""
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

@@ -58,21 +58,6 @@ def build_lanes(subcategories: DataFrame, runs: DataFrame, base_url: str = SITE_
     )
 
 
-def page_lanes(page_index: DataFrame, chained: DataFrame) -> DataFrame:
-    """Each result page's lane and page number: as recorded, or as recovered by following
-    next links where the archive did not record them."""
-    recorded = page_index.where(F.col("lane_url").isNotNull()).select(
-        "fetch_id", "crawl_timestamp", "fetched_at", "lane_url", "page_no", "n_cards", "next_url"
-    )
-    missing = page_index.where(F.col("lane_url").isNull()).select(
-        "fetch_id", "crawl_timestamp", "fetched_at", "n_cards", "next_url"
-    )
-    recovered = missing.join(chained, "fetch_id").select(
-        "fetch_id", "crawl_timestamp", "fetched_at", "lane_url", "page_no", "n_cards", "next_url"
-    )
-    return recorded.unionByName(recovered)
-
-
 def attach_lane_context(df: DataFrame, lanes: DataFrame) -> DataFrame:
     """Give pages or cards their lane's category, seller type, order and label. The join
     is on ``(crawl_timestamp, lane_url)``, so unsplit lanes (NULL seller flag) still match;

@@ -75,3 +75,13 @@ def test_replayed_rows(spark):
     df = _listings(spark, rows).withColumn("fetched_at", F.lit(5).cast("long"))
     got = {r.id: (r.original_id, r.identical) for r in dedup.find_replayed_rows(df).collect()}
     assert got == {2: (1, True), 3: (1, False)}
+
+
+def test_first_sightings_flag_the_rows_daily_dedup_keeps(spark):
+    rows = [dict(crawl_date=d, link=l, sub_category=s) for d, l, s in
+            [(D1, "a", "X"), (D1, "a", "X"), (D1, None, "X"), (D1, None, "X"), (D2, "a", "X"), (D1, "a", "Y")]]
+    df = _listings(spark, rows)
+    flagged = {r.id: r.is_first for r in dedup.first_sightings(df).collect()}
+    kept = {r.id for r in dedup.dedup_listings(df).collect()}
+    assert flagged == {i: i in kept for i in range(1, 7)}
+    assert kept == {1, 3, 5, 6}
