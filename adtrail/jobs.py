@@ -172,6 +172,12 @@ def lane_stats_history(spark: SparkSession, root: str) -> DataFrame:
     return stats.lane_history(_archive(spark, root).lane_stats)
 
 
+def fetch_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived run and lane: pages fetched and the seconds between consecutive page
+    fetches, the crawl's real pace."""
+    return stats.fetch_pacing(_archive(spark, root).lane_pages)
+
+
 def new_categories(spark: SparkSession, root: str) -> DataFrame:
     """Categories of each archived catalogue that the previous run's catalogue lacked."""
     return catalog.new_categories(_archive(spark, root).categories)

@@ -194,3 +194,22 @@ def lane_history(lane_stats: DataFrame) -> DataFrame:
         F.max("crawl_timestamp").alias("last_run"),
         F.max_by("abortion_reason", "crawl_timestamp").alias("last_reason"),
     ).withColumn("page_limit_share", (F.col("n_page_limit") / F.col("n_runs")).cast("double"))
+
+
+def fetch_pacing(lane_pages: DataFrame) -> DataFrame:
+    """Per run and lane: result pages fetched, first and last fetch time, and the mean and
+    largest gap in seconds between consecutive pages of the lane. A page stored twice counts
+    at its first fetch (smallest fetch id). The gaps are the crawl's real pace per lane, to
+    compare with its request delay and with the page delay that keeps up with uploads.
+    The window holds one lane's pages, at most the run's page limit."""
+    pages = lane_pages.groupBy("crawl_timestamp", "lane_url", "page_no").agg(
+        F.min_by("fetched_at", "fetch_id").alias("fetched_at"))
+    lane = Window.partitionBy("crawl_timestamp", "lane_url").orderBy("page_no")
+    gaps = pages.withColumn("_gap", F.col("fetched_at") - F.lag("fetched_at").over(lane))
+    return gaps.groupBy("crawl_timestamp", "lane_url").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.avg("_gap").alias("mean_gap"),
+        F.max("_gap").alias("max_gap"),
+    )

@@ -111,3 +111,15 @@ def test_upload_rates_give_the_page_delay_that_keeps_up(spark):
     listings = spark.createDataFrame(rows, "link string, timestamp long, top_ad boolean")
     got = {r.window_start: (r.n_new, r.rate, r.max_delay) for r in upload_rates(listings, window=60).collect()}
     assert got == {start: (600, 10.0, 2.5), start + 60: (2400, 40.0, 0.625), start + 120: (6000, 100.0, 0.25)}
+
+
+def test_fetch_pacing_per_lane(spark):
+    from adtrail.operators.stats import fetch_pacing
+
+    pages = spark.createDataFrame(
+        [(1, T, "A", 1, T + 5), (2, T, "A", 2, T + 7), (3, T, "A", 2, T + 90), (4, T, "A", 3, T + 13),
+         (5, T, "B", 1, T + 6)],
+        "fetch_id long, crawl_timestamp long, lane_url string, page_no int, fetched_at long")
+    got = {r.lane_url: tuple(r)[2:] for r in fetch_pacing(pages).collect()}
+    # Page 2 of lane A was stored twice; its first fetch (id 2, at T + 7) counts.
+    assert got == {"A": (3, T + 5, T + 13, 4.0, 6), "B": (1, T + 6, T + 6, None, None)}
