@@ -405,6 +405,12 @@ def cross_day_reposts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cross_day_reposts(_articles(spark, root))
 
 
+def repost_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per sub-category, items reposted under a new link and how long after the old link's
+    last sighting the new one appeared."""
+    return analytics.repost_delay(_articles(spark, root))
+
+
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Listing links grouped into clusters connected by shared content."""
     return similarity.repost_clusters(_articles(spark, root))

@@ -385,3 +385,45 @@ def cross_day_reposts(listings: DataFrame) -> DataFrame:
         )
         .where(F.col("n_links") >= 2)
     )
+
+
+REPOST_KEY = ["sub_category", "name", "price", "postal_code", "timestamp"]
+"""Content that identifies an item across links: the same card text, price, place and posted
+time in the same sub-category."""
+
+
+def repost_delay(listings: DataFrame, bucket_seconds: int = 30 * 86400) -> DataFrame:
+    """Per sub-category, reposts and how long they took: for every link of a content key but
+    the first (by first sighting, then link), the delay from the latest last sighting of the
+    key's earlier links to its own first sighting. A delay of 0 or less means the old link
+    was still listed when the new one appeared. Rows without a link, name or posted time
+    (top ads) are left out.
+
+    Links are ordered within (key, period of first sighting); each period's latest sighting is
+    carried into later periods through a window over periods, so a task holds at most one key
+    and period of links, never all links of a common key."""
+    seen = (
+        listings.where(F.col("link").isNotNull() & F.col("name").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(*REPOST_KEY, "link")
+        .agg(F.min("crawl_timestamp").alias("first_seen"), F.max("crawl_timestamp").alias("last_seen"))
+        .withColumn("_period", F.floor(F.col("first_seen") / bucket_seconds))
+    )
+    in_period = Window.partitionBy(*REPOST_KEY, "_period").orderBy("first_seen", "link").rowsBetween(
+        Window.unboundedPreceding, -1)
+    within = seen.withColumn("_prev_last", F.max("last_seen").over(in_period))
+    periods = seen.groupBy(*REPOST_KEY, "_period").agg(F.max("last_seen").alias("_period_last"))
+    before = Window.partitionBy(*REPOST_KEY).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = periods.withColumn("_carry", F.max("_period_last").over(before)).drop("_period_last")
+    reposts = (
+        null_safe_join(within, carried, [*REPOST_KEY, "_period"])
+        .withColumn("_prev", F.greatest("_prev_last", "_carry"))
+        .where(F.col("_prev").isNotNull())
+        .withColumn("delay", F.col("first_seen") - F.col("_prev"))
+    )
+    return reposts.groupBy("sub_category").agg(
+        F.count(F.lit(1)).alias("n_reposts"),
+        F.avg("delay").alias("mean_delay"),
+        F.percentile_approx("delay", 0.5).alias("median_delay"),
+        F.max("delay").alias("max_delay"),
+        (F.count(F.when(F.col("delay") <= 0, 1)) / F.count(F.lit(1))).cast("double").alias("overlap_share"),
+    )

@@ -217,3 +217,41 @@ def test_near_duplicates_find_every_pair_just_above_threshold(spark):
 def test_shingles_match_word_runs(spark, text):
     got = spark.createDataFrame([(text,)], "t string").select(similarity.shingles(F.col("t")).alias("s")).first().s
     assert sorted(got) == sorted(_shingles(text))
+
+
+def test_repost_delay_against_a_walk_over_links(spark):
+    import random
+
+    from adtrail import schemas
+
+    # Made-up sightings: three items, each shown under several links at random run times.
+    rng, rows, n = random.Random(3), [], 0
+    for item in range(3):
+        for link in range(rng.randint(1, 5)):
+            start = rng.randrange(0, 120) * 86400
+            for k in range(rng.randint(1, 3)):
+                n += 1
+                r = {f: None for f in schemas.LISTINGS.fieldNames()}
+                r.update(id=n, link=f"https://ads.example/s-anzeige/{item}-{link}", name=f"Item {item}",
+                         price=10 * item, postal_code="10115", timestamp=1_700_000_000 + item, sub_category="S",
+                         crawl_timestamp=1_700_000_000 + start + k * 3600)
+                rows.append(r)
+    df = spark.createDataFrame(rows, schemas.LISTINGS)
+    spans = defaultdict(lambda: [None, None])
+    for r in rows:
+        s = spans[(r["name"], r["link"])]
+        s[0] = r["crawl_timestamp"] if s[0] is None else min(s[0], r["crawl_timestamp"])
+        s[1] = r["crawl_timestamp"] if s[1] is None else max(s[1], r["crawl_timestamp"])
+    delays = []
+    for item in {k[0] for k in spans}:
+        links = sorted(((v[0], link, v[1]) for (name, link), v in spans.items() if name == item))
+        for i in range(1, len(links)):
+            delays.append(links[i][0] - max(x[2] for x in links[:i]))
+    got = analytics.repost_delay(df, bucket_seconds=20 * 86400).collect()
+    if not delays:
+        assert got == []
+        return
+    (r,) = got
+    assert (r.n_reposts, r.max_delay) == (len(delays), max(delays))
+    assert abs(r.mean_delay - sum(delays) / len(delays)) < 1e-9
+    assert r.overlap_share == sum(d <= 0 for d in delays) / len(delays)
