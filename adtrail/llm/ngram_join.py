@@ -48,6 +48,10 @@ class Rule:
         """How many of the first n-grams a linked set must share one of."""
         return size - -(-self.percent * size // 100) + 1
 
+    def sets(self, block: textblocks.Block) -> list[np.ndarray]:
+        """Sorted distinct hashes that stand for each document of a block."""
+        return gram_sets(block, self.words)
+
 
 def gram_sets(block: textblocks.Block, words: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each document's word n-grams; a text of fewer words is one."""
@@ -84,7 +88,7 @@ def _summarise(rule: Rule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["doc_id", "size", "node", "part", "counts"], np.zeros(SLOTS, np.int64)
         for block in textblocks.blocks(batches):
-            sets = gram_sets(block, rule.words)
+            sets = rule.sets(block)
             counts += np.bincount((np.concatenate(sets) >> _SHIFT).astype(np.int64), minlength=SLOTS)
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
@@ -112,7 +116,7 @@ def _ordered(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _post(rule: Rule, counts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in textblocks.blocks(batches):
-            sets = gram_sets(block, rule.words)
+            sets = rule.sets(block)
             nodes, size = _node_keys(sets), np.array([len(s) for s in sets])
             # Copies within a block post once.
             kept = np.unique(nodes, return_index=True)[1]
@@ -209,7 +213,7 @@ def _verify(rule: Rule, counts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, rows, found = None, [], []
         for block in textblocks.blocks(batches):
-            sets = gram_sets(block, rule.words)
+            sets = rule.sets(block)
             for row in zip(*(block.rows.column(i).to_pylist() for i in range(3)), sets):
                 if row[0] != tile:
                     found += links(rows, tile[-1] == "x") if rows else []
