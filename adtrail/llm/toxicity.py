@@ -61,6 +61,19 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
+def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's weight on each of its n-grams: its share of a word, averaged over the words."""
+    raw, begin, end, codes, first = distinct_words(textblocks.Block(None, *textblocks.string_buffer(pa.array(texts, pa.string()))))
+    grams, words = word_grams(raw, begin, end)
+    share = 1 / np.bincount(words, minlength=len(begin))[words]
+    order = np.argsort(words, kind="stable")
+    grams, share = grams[order], share[order]
+    picked, ends = textblocks.gather(np.arange(len(grams)), np.searchsorted(words[order], np.arange(len(begin) + 1)), codes)
+    docs = np.repeat(np.arange(len(texts)), np.diff(ends[first]))
+    key, place = np.unique(docs * BUCKETS + grams[picked], return_inverse=True)
+    return key // BUCKETS, key % BUCKETS, np.bincount(place, share[picked] / np.maximum(np.diff(first), 1)[docs], len(key))
+
+
 def train(texts: list[str], toxic: list[int], dimensions: int = 8, steps: int = 200, rate: float = 0.3, least: float = 4.0) -> Model:
     """Fit embeddings and softmax together by Adam on all texts at once.
 
@@ -69,25 +82,24 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 8, steps: int =
     toxic = np.asarray(toxic, np.float64)
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 4.0 if toxic.any() else -4.0)
-    raw, starts = textblocks.string_buffer(pa.array(texts, pa.string()))
-    raw, begin, end, codes, first = distinct_words(textblocks.Block(None, raw, starts))
-    grams, words = word_grams(raw, begin, end)
-    share = 1 / np.bincount(words, minlength=len(begin))[words]
-    # Each document's weight on each n-gram: its word's share, averaged over the document.
-    order = np.argsort(words, kind="stable")
-    grams, share = grams[order], share[order]
-    offsets = np.searchsorted(words[order], np.arange(len(begin) + 1))
-    picked, ends = textblocks.gather(np.arange(len(grams)), offsets, codes)
-    docs = np.repeat(np.arange(len(texts)), np.diff(ends[first]))
-    key, place = np.unique(docs * BUCKETS + grams[picked], return_inverse=True)
-    weight = np.bincount(place, share[picked] / np.maximum(np.diff(first), 1)[docs])
-    docs, grams = key // BUCKETS, key % BUCKETS
-    n, seen = np.array([(toxic == 0).sum(), toxic.sum()]), np.stack([np.bincount(grams[toxic[docs] == c], minlength=BUCKETS) for c in (0, 1)])
+    # Some texts at a time, so that memory holds the kept n-grams of all but all n-grams of few.
+    groups = [(i, texts[i:i + 64]) for i in range(0, len(texts), 64)]
+    seen = np.zeros((2, BUCKETS))
+    for i, group in groups:
+        docs, grams, _ = _bags(group)
+        for c in (0, 1):
+            seen[c] += np.bincount(grams[toxic[docs + i] == c], minlength=BUCKETS)
+    n = np.array([(toxic == 0).sum(), toxic.sum()])
     pooled = seen.sum(axis=0) / n.sum()
     error = np.sqrt(pooled * (1 - pooled) * (1 / n).sum())
     telling = np.abs(np.diff(seen / n[:, None], axis=0)[0]) >= np.maximum(least * error, 1e-9)
-    kept = telling[grams]
-    docs, weight, (used, column) = docs[kept], weight[kept], np.unique(grams[kept], return_inverse=True)
+    kept = []
+    for i, group in groups:
+        docs, grams, weight = _bags(group)
+        chosen = telling[grams]
+        kept.append((docs[chosen] + i, grams[chosen], weight[chosen]))
+    docs, grams, weight = map(np.concatenate, zip(*kept))
+    used, column = np.unique(grams, return_inverse=True)
 
     random = np.random.default_rng(5)
     vectors = random.normal(0, 0.1, (len(used), dimensions))
