@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adtrail.llm import textblocks, varbytes, vocab
 
 #: Bytes of text whose positions are coded together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Distinct pieces that a task remembers; beyond it, it starts afresh and encodes some again.
 REMEMBERED = 1_000_000
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import textblocks, varbytes, vocab
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _BLOCKS = "part int, first long, total long, doc_ids array<long>, sizes array<long>, control binary, data binary"
 
 

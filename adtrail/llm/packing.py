@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import textblocks, vocab
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "loss_tokens long")
 

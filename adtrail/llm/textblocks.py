@@ -59,7 +59,7 @@ def string_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 8 << 20) -> Iterator[Block]:
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 2 << 20) -> Iterator[Block]:
     """Cut batches into blocks of at most ``limit`` bytes of text, or one document if it is
     longer, so that memory doesn't depend on how many rows a batch has."""
     for batch in batches:
@@ -201,14 +201,14 @@ def _hash_tables() -> tuple[np.ndarray, int]:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, for buffers of up to ``steps`` times 2**18 bytes."""
     base = _hash_tables()[1]
-    inverse = pow(base, -1, 1 << 64)
     out = []
-    for b in (base, inverse):
-        step = np.full(1 << bits, b, np.uint64)
+    for b in (base, pow(base, -1, 1 << 64)):
+        step = np.full(steps << 18, b, np.uint64)
         step[0] = 1
-        out.append(np.cumprod(step, dtype=np.uint64))
+        out.append(np.cumprod(step, dtype=np.uint64, out=step))
     return out[0], out[1]
 
 
@@ -223,7 +223,7 @@ class SliceHashes:
     """Polynomial hashes of byte slices, A-Z as a-z, from one running sum over the buffer."""
 
     def __init__(self, raw: np.ndarray):
-        self.power, self.inverse = _powers(max(12, len(raw).bit_length()))
+        self.power, self.inverse = _powers((len(raw) >> 18) + 1)
         self.total = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_hash_tables()[0][raw] * self.power[:len(raw)], out=self.total[1:])
 

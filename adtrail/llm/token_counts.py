@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adtrail.llm import textblocks
 
 SPACE_MARK = "▁"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @cache
