@@ -35,21 +35,19 @@ _ANSWER = "block binary, owner int, count long, control binary, data binary"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], owners: int):
-    """Blocks with their key, positions as codes (frequent first), pieces and pieces' owners."""
+    """Blocks with their key, boundaries, positions as codes (frequent first), the distinct pieces'
+    bytes and offsets in the order of codes, and the pieces' owners."""
     for block in textblocks.blocks(batches, limit=BLOCK_BYTES):
         bounds = textblocks.piece_starts(block.bytes, block.starts)
-        codes, _ = textblocks.distinct(block.bytes, bounds)
-        n = int(codes.max()) + 1 if len(codes) else 0
-        first = np.empty(n, np.int64)
-        first[codes[::-1]] = np.arange(len(codes))[::-1]
-        order = np.argsort(-np.bincount(codes, minlength=n), kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.arange(n)
-        begin, end = bounds[first[order]], bounds[first[order] + 1]
-        owner = (textblocks.SliceHashes(block.bytes)(begin, end) % np.uint64(owners)).astype(np.int32)
+        codes, pieces = textblocks.distinct(block.bytes, bounds)
+        order = np.argsort(-np.bincount(codes, minlength=len(pieces)), kind="stable")
+        rank = np.empty(len(pieces), np.int32)
+        rank[order] = np.arange(len(pieces))
+        raw, stops = textblocks.string_buffer(pieces.take(pa.array(order)))
+        owner = (textblocks.SliceHashes(raw)(stops[:-1], stops[1:]) % np.uint64(owners)).astype(np.int32)
         key = blake2b(block.bytes, digest_size=16)
         key.update(block.starts)
-        yield block, key.digest(), bounds, rank[codes], begin, end, owner
+        yield block, key.digest(), bounds, rank[codes], raw, stops, owner
 
 
 def _frames(owners: int):
@@ -67,11 +65,10 @@ def _frames(owners: int):
 
 def _requests(owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, key, _, _, begin, end, owner in _blocks(batches, owners):
+        for _, key, _, _, raw, offsets, owner in _blocks(batches, owners):
             order = np.argsort(owner, kind="stable")
-            size = (end - begin)[order]
-            stops = np.concatenate([[0], np.cumsum(size)])
-            data = block.bytes[np.repeat(begin[order] - stops[:-1], size) + np.arange(stops[-1])].tobytes()
+            data, stops = textblocks.gather(raw, offsets, order)
+            data, size = data.tobytes(), np.diff(stops)
             cut = np.flatnonzero(np.diff(owner[order], prepend=-1, append=owners))
             spans = list(zip(cut[:-1], cut[1:]))
             yield pa.RecordBatch.from_arrays(
