@@ -6,8 +6,8 @@ ordered from rare to frequent, few documents meet by chance. The join works in t
 
 1. Every document's set is reduced to its size and a key; equal sets are one node from here on.
    The same pass counts n-grams in a table of fixed size, which gives the order.
-2. Each node posts the prefix of its ordered set. All nodes that share an n-gram gather under the
-   smallest of them, so a pair that shares fifty n-grams still meets once or twice, and a group
+2. Each node posts the prefix of its ordered set, by class of length. All nodes that share an
+   n-gram there gather under the smallest of them, so a pair that shares fifty n-grams still meets once or twice, and a group
    of a thousand copies costs a thousand rows, not half a million pairs.
 3. Gathered nodes are compared: length, positional and suffix filters first, then the sets. Large
    gatherings are cut into tiles, each pair of tiles a task of its own.
@@ -123,10 +123,15 @@ def _post(rule: Rule, counts: np.ndarray):
             kept = kept[size[kept] > 0]
             if len(kept):
                 length = rule.prefix(size[kept])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([_ordered(sets[i], counts)[:n] for i, n in zip(kept, length)]).view(np.int64)),
-                     pa.array(np.repeat(nodes[kept], length)), pa.array(np.repeat(size[kept], length).astype(np.int32))],
-                    ["gram", "node", "size"])
+                grams = np.concatenate([_ordered(sets[i], counts)[:n] for i, n in zip(kept, length)])
+                # Linked sets lie in the same class of length or in neighbouring ones, so each
+                # posts under its own and the next.
+                classes = np.repeat(np.log(size[kept]) // -np.log(rule.percent / 100.1), length).astype(np.uint64)
+                for step in (0, 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((grams ^ textblocks.mix(classes + np.uint64(step + 1))).view(np.int64)),
+                         pa.array(np.repeat(nodes[kept], length)), pa.array(np.repeat(size[kept], length).astype(np.int32))],
+                        ["gram", "node", "size"])
     return run
 
 
