@@ -55,19 +55,24 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title", "iframe", "xmp", "noembed", "noframes")
+    """Elements whose content is text, whatever markup it looks like."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.after_comment = False
 
     def _append_text(self, text: str) -> None:
         if not text:
             return
         kids = self.stack[-1].children
-        if kids and isinstance(kids[-1], str):
+        if kids and isinstance(kids[-1], str) and not self.after_comment:
             kids[-1] += text
         else:
             kids.append(text)
+        self.after_comment = False
 
     def _close_p(self) -> None:
         stack = self.stack
@@ -127,6 +132,14 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self._append_text(data)
 
+    def handle_comment(self, data):
+        """A comment is a node of its own, so the text after it is a new one."""
+        self.after_comment = True
+
+    def parse_marked_section(self, i, report=1):
+        """Outside foreign content, ``<![`` starts a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
 
 def parse(html: str | None) -> Node:
     """Build the element tree of one page."""
@@ -137,19 +150,25 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
-def iter_elements(node: Node):
-    """Descendant elements of ``node`` in document order."""
+def descendants(node: Node):
+    """Elements and texts below ``node`` in document order. What a ``template`` holds isn't part
+    of the page. Pages can nest deeper than Python may recurse, so this walks with a stack."""
     stack = [iter(node.children)]
     while stack:
         for child in stack[-1]:
-            if isinstance(child, Node):
-                yield child
+            yield child
+            if isinstance(child, Node) and child.tag != "template":
                 stack.append(iter(child.children))
                 break
         else:
             stack.pop()
 
 
+def iter_elements(node: Node):
+    """Descendant elements of ``node`` in document order."""
+    return (child for child in descendants(node) if isinstance(child, Node))
+
+
 def find_all(node: Node, cls: str) -> list:
     return [e for e in iter_elements(node) if cls in e.classes]
 
@@ -164,16 +183,13 @@ def find_first(node: Node, cls: str) -> Node | None:
 def find_nested(node: Node, outer, inner) -> list:
     """Elements matching ``inner`` that have an ancestor matching ``outer`` below ``node``
     (the CSS descendant combinator), in document order."""
+    within = {id(node): False}
     out = []
-
-    def walk(n: Node, inside: bool):
-        for c in n.children:
-            if isinstance(c, Node):
-                if inside and inner(c):
-                    out.append(c)
-                walk(c, inside or outer(c))
-
-    walk(node, False)
+    for element in iter_elements(node):
+        inside = within[id(element.parent)]
+        if inside and inner(element):
+            out.append(element)
+        within[id(element)] = inside or outer(element)
     return out
 
 
@@ -189,17 +205,7 @@ def first_text(node: Node | None) -> str | None:
 
 def text_nodes(node: Node) -> list:
     """All descendant text nodes in document order."""
-    out = []
-
-    def walk(n: Node):
-        for c in n.children:
-            if isinstance(c, str):
-                out.append(c)
-            else:
-                walk(c)
-
-    walk(node)
-    return out
+    return [child for child in descendants(node) if isinstance(child, str)]
 
 
 def last_text(node: Node | None) -> str | None:

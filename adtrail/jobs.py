@@ -180,12 +180,12 @@ def fetch_pacing(spark: SparkSession, root: str) -> DataFrame:
 
 def new_categories(spark: SparkSession, root: str) -> DataFrame:
     """Categories of each archived catalogue that the previous run's catalogue lacked."""
-    return catalog.new_categories(_archive(spark, root).categories)
+    return catalog.new_categories(_archive(spark, root).run_categories)
 
 
 def category_count_trend(spark: SparkSession, root: str) -> DataFrame:
     """Change of each category's advertised count from the previous run's catalogue."""
-    return catalog.category_count_trend(_archive(spark, root).categories)
+    return catalog.category_count_trend(_archive(spark, root).run_categories)
 
 
 def validate_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def validate_pages(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archived pages streamed into stored listings and lane statistics, restart-safe."""
     out = work_dir(spark, "ingest")
-    pages = ingest.read_page_stream(spark, root, "page_archive.parquet")
+    pages = ingest.read_page_stream(spark, *tables.stream_place(spark, root, "page_archive"))
     ingest.stream_ingest(pages, tables.read_runs(spark, root), out)
     return spark.read.schema(tables.schemas.LISTINGS).parquet(f"{out}/listings")
 
@@ -468,7 +468,7 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------------
 
 def _listing_stream(spark: SparkSession, root: str) -> DataFrame:
-    return listing_streams.read_listing_stream(spark, root, "articles.parquet")
+    return listing_streams.read_listing_stream(spark, *tables.stream_place(spark, root, "articles"))
 
 
 def stream_dedup_listings(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from adtrail.operators.lanes import attach_lane_context, build_lanes, chain_page
 from adtrail.operators.stats import run_summary_from_lanes
 from adtrail.operators.truncate import truncate_lanes
 from adtrail.session import materialize
+from adtrail.sources.tables import catalog_pages, results_pages
 
 
 @dataclass
@@ -37,7 +38,8 @@ class ArchiveRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(extract.parse_pages(self.pages))
+        """Result pages, parsed once; catalogue pages are parsed apart, as few jobs need both."""
+        return materialize(extract.parse_pages(results_pages(self.pages)))
 
     @cached_property
     def page_index(self) -> DataFrame:
@@ -49,11 +51,18 @@ class ArchiveRun:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return extract.extract_categories(self.parsed)
+        return extract.extract_categories(materialize(extract.parse_pages(catalog_pages(self.pages))))
+
+    @cached_property
+    def run_categories(self) -> DataFrame:
+        """Categories of each run's first catalogue page; none if that page is blank, whatever
+        later copies hold."""
+        first = catalog_pages(self.pages).groupBy("crawl_timestamp").agg(F.min("fetch_id").alias("fetch_id"))
+        return self.categories.join(first.select("fetch_id"), "fetch_id", "left_semi")
 
     @cached_property
     def subcategories(self) -> DataFrame:
-        return first_subcategories(self.categories)
+        return first_subcategories(self.run_categories)
 
     @cached_property
     def lanes(self) -> DataFrame:
@@ -160,5 +169,5 @@ def _card_columns(rows: DataFrame) -> DataFrame:
 
 def with_storage_ids(listings: DataFrame) -> DataFrame:
     """A storage id that is unique and stable across replays: the page's fetch id times
-    1000 plus the card's position (a page holds at most 27 cards)."""
-    return listings.withColumn("id", F.col("fetch_id") * 1000 + F.col("card_pos"))
+    a million plus the card's position."""
+    return listings.withColumn("id", F.col("fetch_id") * 1_000_000 + F.col("card_pos"))

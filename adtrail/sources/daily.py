@@ -52,12 +52,16 @@ def compact_day(spark: SparkSession, src_root: str, src_table: str, dst_root: st
     partition of ``dst`` (dynamic partition overwrite). ``src`` is never modified, so a
     failed run leaves both tables readable and a rerun gives the same result.
 
-    A day without rows writes an empty partition. ``files_per_day`` bounds the output files
+    A day without rows replaces its partition by an empty one. ``files_per_day`` bounds the output files
     through a rebalance; by default AQE sizes them."""
     day_rows = read_day(spark, src_root, src_table, day)
     kept = dedup_listings(day_rows, keys)
     kept = kept.repartition(files_per_day) if files_per_day else kept.hint("rebalance")
     path = f"{dst_root.rstrip('/')}/{dst_table}"
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    if kept.isEmpty():
+        # A dynamic overwrite replaces only partitions that it has rows for.
+        kept.drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day}")
+    else:
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
     return read_day(spark, dst_root, dst_table, day)

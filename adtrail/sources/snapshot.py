@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from adtrail import schemas
 
 
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+"""Microseconds, as the tables store them."""
+
+
 def latest_run(listings: DataFrame) -> DataFrame:
     """Rows of the run with the largest ``crawl_timestamp`` (a one-row aggregate, joined
     back as a broadcast)."""
@@ -25,8 +29,8 @@ def export_last_run(listings: DataFrame, path: str, categories: DataFrame | None
         cats = categories.join(F.broadcast(last), "timestamp", "left_semi")
         rows = (rows.withColumn("record", F.lit("listing"))
                 .unionByName(cats.withColumn("record", F.lit("category")), allowMissingColumns=True))
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    rows.write.mode("overwrite").option("ignoreNullFields", False).option("timestampFormat", TIMESTAMPS).json(path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema=schemas.LISTINGS) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMPS).json(path)

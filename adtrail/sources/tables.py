@@ -35,6 +35,14 @@ def read_postal_areas(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "postal_areas", schemas.POSTAL_AREAS)
 
 
+def stream_place(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its own folder, or, when it is a single file, which can't be
+    streamed by itself, the folder around it with the file's name as filter."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    alone = all(file.endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles())
+    return (root, f"{name}.parquet") if alone else (path, None)
+
+
 def results_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("kind") == "results")
 

@@ -51,26 +51,21 @@ def latest_updates(spark: SparkSession, sink: str, key: list) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch", "batch")
 
 
-def stream_daily_counts(listing_stream: DataFrame, keys=("link", "sub_category"),
-                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct (crawl day, key) pairs per day, updated per micro-batch. The day start is
-    the event-time column of the dedup, so a day's keys leave state once it is closed."""
-    day_start = F.to_timestamp(F.col("crawl_date").cast("string"))
+def stream_daily_counts(listing_stream: DataFrame, keys=("link", "sub_category")) -> DataFrame:
+    """Distinct (crawl day, key) pairs per day, updated per micro-batch. No watermark: a run that
+    lands late, however late, still counts, so the keys of all days stay in state."""
     return (
-        listing_stream.withColumn("day_time", day_start)
-        .withWatermark("day_time", lateness)
-        .dropDuplicates(["crawl_date", "day_time", *keys])
+        listing_stream.dropDuplicates(["crawl_date", *keys])
         .groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n_listings"))
     )
 
 
-def stream_lane_stats(listing_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Pages reached and rows stored per run and lane, updated per micro-batch."""
+def stream_lane_stats(listing_stream: DataFrame) -> DataFrame:
+    """Pages reached and rows stored per run and lane, updated per micro-batch; rows that land
+    late count as well."""
     return (
-        listing_stream.withWatermark("event_time", lateness)
-        .groupBy("crawl_timestamp", "event_time", "lane_url")
+        listing_stream.groupBy("crawl_timestamp", "lane_url")
         .agg(F.max("page_no").cast("long").alias("n_pages"), F.count(F.lit(1)).alias("n_articles"))
-        .drop("event_time")
     )
 
 

@@ -1,5 +1,6 @@
 """Extraction of cards, next links and categories from hand-written pages."""
 
+from adtrail.functions import html
 from adtrail.functions.html import parse_page
 
 # A result page with one card, made up for the test (invented listing, place and shop).
@@ -146,3 +147,20 @@ def test_catalog_count_reads_text_not_attributes():
     rows = parse_page("catalog", html)["categories"]
     assert rows[0]["count_text"] is None
     assert rows[1]["count_text"] == "(7)"
+
+
+def test_text_after_a_comment_is_a_node_of_its_own():
+    """Made-up markup, as in the tests below."""
+    root = html.parse('<p class="x">Text<!-- ad --> mehr</p>')
+    assert html.first_text(html.find_first(root, "x")) == "Text"
+
+
+def test_card_markup_in_text_elements_and_templates_is_no_card():
+    card = '<article class="aditem"></article>'
+    page = "".join(f"<{t}>{card}</{t}>" for t in ("textarea", "title", "iframe", "xmp", "template")) + card
+    assert html.parse_page("results", page)["n_cards"] == 1
+
+
+def test_deep_and_malformed_pages_are_read():
+    page = "<div>" * 5000 + '<![1 x]><div class="aditem"><div class="aditem-main--top--left">12345 Ort</div></div>'
+    assert html.parse_page("results", page)["cards"][0]["location_text"] == "12345 Ort"

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from adtrail import jobs
 from adtrail.operators.stats import run_summary
 from adtrail.sources import daily, runlog, snapshot, state
 from adtrail.sources.tables import read_listings, read_runs
@@ -102,3 +103,23 @@ def test_arrays_are_encoded_as_json_text_for_relational_sinks(spark):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "string", "string"]
     assert sorted(tuple(r) for r in out.collect()) == [
         (1, '["versand möglich","Gesuch"]', "[]"), (2, "[]", None), (3, None, '["link"]')]
+
+
+def test_compaction_of_an_emptied_day_leaves_no_old_rows(spark, sf001, scratch):
+    listings = jobs.tables.read_listings(spark, sf001)
+    days = [r.crawl_date for r in listings.select("crawl_date").distinct().orderBy("crawl_date").limit(2).collect()]
+    daily.write_daily(listings.where(F.col("crawl_date").isin(days)), scratch, "raw")
+    kept = [daily.compact_day(spark, scratch, "raw", scratch, "clean", day).count() for day in days]
+    assert min(kept) > 0
+    daily.write_daily(listings.where(F.col("crawl_date") == days[1]), scratch, "later")
+    assert daily.compact_day(spark, scratch, "later", scratch, "clean", days[0]).count() == 0
+    assert daily.read_day(spark, scratch, "clean", days[1]).count() == kept[1]
+
+
+def test_streams_read_folder_tables_whole(spark, sf001, scratch):
+    """The same rows from a folder of files, the newest first, as from a single file."""
+    listings = jobs.tables.read_listings(spark, sf001)
+    listings.repartitionByRange(3, F.desc("crawl_timestamp")).write.parquet(f"{scratch}/articles.parquet")
+    for job in (jobs.stream_daily_counts, jobs.stream_lane_stats):
+        expected = sorted(map(str, job(spark, sf001).collect()))
+        assert expected and sorted(map(str, job(spark, scratch).collect())) == expected
