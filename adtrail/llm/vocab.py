@@ -144,8 +144,13 @@ class WordEndEncoder:
         """Ids of every word, white space around it ignored, and the offsets of each word's ids."""
         words = [w.decode("utf-8", "replace").strip(WHITE_SPACE) for w in pieces.to_pylist()]
         filled = np.array([bool(w) for w in words], bool)
-        text = " ".join(w for w in words if w)
-        text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+        # The library's normalizer is slow, and for ASCII words it only lowers the case.
+        odd = [i for i, w in enumerate(words) if not w.isascii()]
+        if odd:
+            changed = self.normalizer.normalize_str(" ".join(words[i] for i in odd)).split(" ")
+            for i, word in zip(odd, changed, strict=True):
+                words[i] = word
+        text = " ".join(w.lower() if w.isascii() else w for w in words if w)
         raw = np.frombuffer(text.encode(), np.uint8)
         gaps = np.flatnonzero(raw == 0x20)
         classes = byte_classes(raw)
