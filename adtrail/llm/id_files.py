@@ -15,49 +15,69 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adtrail.llm import textblocks, varbytes, vocab
+from adtrail.session import materialize
 
 BLOCK_BYTES = 8 << 20
 _BLOCKS = "part int, first long, total long, doc_ids array<long>, sizes array<long>, control binary, data binary"
 
 
-def _with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
+def _id_type(tokenizer: str, end_id: int) -> np.dtype:
+    """The smallest integers that hold every id."""
+    most = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    return np.dtype("<u2" if most <= 1 << 16 else "<u4")
 
 
-def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """How often each id occurs in the corpus: ``id``, ``n``; as many rows as the vocabulary."""
+def _encode(docs: DataFrame, tokenizer: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """``doc_id`` and ``ids`` of every document, the end id included, as integers of ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocab.vocabulary(tokenizer)
-        total = np.zeros(words.size, np.int64)
         for block in textblocks.blocks(batches, limit=BLOCK_BYTES):
-            ids, _ = words.encode(block)
-            total += np.bincount(ids, minlength=words.size)
-            total[end_id] += len(block)
+            ids, ends = words.encode(block)
+            ids = np.insert(ids.astype(kind), ends[1:], end_id)
+            ends = (ends + np.arange(len(ends))) * kind.itemsize
+            own = pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([block.rows.column(0), own], ["doc_id", "ids"])
+
+    return docs.mapInArrow(run, "doc_id long, ids binary")
+
+
+def _id_counts(encoded: DataFrame, kind: np.dtype) -> DataFrame:
+    """How often each id occurs in the corpus: ``id``, ``n``; at most as many rows as the vocabulary."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for block in textblocks.blocks(batches, "ids"):
+            own = np.bincount(block.bytes.view(kind), minlength=len(total))
+            own[:len(total)] += total
+            total = own
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> None:
     """Write the ids of all documents, each ended by ``end_id``, in ascending ``doc_id`` order to
-    the new folder ``folder``. Null ids come first; null and empty texts are the end id alone."""
-    spark = docs.sparkSession
+    the new folder ``folder``. Null ids come first; null and empty texts are the end id alone.
+
+    Texts are encoded once; counting, sorting and writing work on their ids."""
+    spark, kind = docs.sparkSession, _id_type(tokenizer, end_id)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranks = sorted(id_counts(docs, tokenizer, end_id).collect(), key=lambda r: (-r.n, r.id))
+    encoded = materialize(_encode(docs, tokenizer, end_id, kind))
+    ranks = sorted(_id_counts(encoded, kind).collect(), key=lambda r: (-r.n, r.id))
     ids = [r.id for r in ranks]
     spark.createDataFrame(list(enumerate(ids)), "rank int, id int").coalesce(1).write.parquet(f"{folder}/ranks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, first = vocab.vocabulary(tokenizer), 0
-        rank = np.zeros(words.size, np.uint32)
+        first, rank = 0, np.zeros(max(ids, default=0) + 1, np.uint32)
         rank[ids] = np.arange(len(ids))
-        for block in textblocks.blocks(batches, limit=BLOCK_BYTES):
-            own, sizes = _with_end(*words.encode(block), end_id)
-            control, data = varbytes.pack(rank[own])
+        for block in textblocks.blocks(batches, "ids"):
+            own, sizes = rank[block.bytes.view(kind)], np.diff(block.starts) // kind.itemsize
+            control, data = varbytes.pack(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([first], pa.int64()), pa.array([len(own)], pa.int64()),
                  pa.array([block.rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
@@ -66,7 +86,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> None
             first += len(own)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, _BLOCKS).write.parquet(f"{folder}/blocks")
 
 
