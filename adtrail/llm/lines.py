@@ -2,7 +2,8 @@
 
 All steps are DataFrame expressions:
 
-1. A line's shingles are the characters from the start of each word on. Their hashes give ten
+1. A line's shingles are the characters from the start of each word on, in scripts without spaces
+   those from each character on. Their hashes give ten
    minima per distinct line, two for each of five bands, so lines as similar as the threshold
    share a band in 99 of 100 cases.
 2. Lines that share a band are compared with the band's first line by the exact Jaccard similarity
@@ -22,6 +23,9 @@ from adtrail.llm.components import components
 from adtrail.session import materialize
 
 SHINGLE = 12
+#: Captures a shingle and goes on to the next word, at most a shingle's length, so that shingles
+#: cover long words whole. East Asian scripts write no spaces; there it goes on by one character.
+PATTERN = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:[^\s\u2E80-\uFFEF]{{1,{SHINGLE}}}+|\S)"
 BANDS, ROWS = 5, 2
 #: Lines of a band that are gathered into one array.
 CHUNK = 64
@@ -30,14 +34,14 @@ BROADCAST_LINES = 1_000_000
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of the up to twelve characters from each word's start on, as an array."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S+"), F.lit(1))
+    """Hashes of the shingles of a line, as an array."""
+    found = F.regexp_extract_all(line, F.lit(PATTERN), F.lit(1))
     return F.transform(found, lambda s: F.xxhash64(s))
 
 
 def _minima(lines: DataFrame) -> DataFrame:
     """MinHash signature of each distinct line: ``line`` (its hash), ``m0`` and so on."""
-    words = F.regexp_extract_all("content", F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S+"), F.lit(1))
+    words = F.regexp_extract_all("content", F.lit(PATTERN), F.lit(1))
     hashed = lines.select("line", F.explode(words).alias("shingle")).select("line", F.xxhash64("shingle").alias("h"))
     # Exclusive or with a constant reorders the hashes; each constant gives another minimum.
     masks = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
@@ -45,9 +49,11 @@ def _minima(lines: DataFrame) -> DataFrame:
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the Jaccard similarity of two sets reaches ``similarity``."""
+    """Whether the Jaccard similarity of two sets reaches ``similarity``. Sets of too different
+    sizes are told apart without comparing them."""
     shared = F.size(F.array_intersect(a, b))
-    return shared >= similarity * (F.size(a) + F.size(b) - shared)
+    sizes = (F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
+    return sizes & (shared >= similarity * (F.size(a) + F.size(b) - shared))
 
 
 def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -98,10 +104,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     grouped = components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
     small = F.broadcast(grouped) if grouped.count() <= BROADCAST_LINES else grouped
     placed = lines.drop("content").join(small, "line", "left").select("doc_id", "place", F.coalesce("component", "line").alias("group"))
-    # The first line of a group, by partial aggregates: its document, then its place there.
-    per_doc = placed.groupBy("group", "doc_id").agg(F.min("place").alias("place"), F.collect_list("place").alias("places"))
-    first = per_doc.groupBy("group").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n"))
-    repeated = per_doc.join(first, "group").where((F.col("n") > 1) | (F.size("places") > 1))
+    # The first line of a group, by partial aggregates: its document, then its place there. Most
+    # lines are alone in their group and go no further.
+    first = placed.groupBy("group").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = placed.join(first, "group").groupBy("group", "doc_id", "keeper").agg(F.min("place").alias("place"), F.collect_list("place").alias("places"))
     kept = F.when(F.col("doc_id") == F.col("keeper"), F.array("place")).otherwise(F.array().cast("array<int>"))
     dropped = repeated.select("doc_id", F.explode(F.array_except("places", kept)).alias("gone")).groupBy("doc_id").agg(F.collect_list("gone").alias("gone"))
 

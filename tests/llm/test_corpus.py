@@ -194,6 +194,16 @@ def test_repeated_lines(spark):
     assert found == {1: (rows[0][1], "a", 0), 2: (f"\n{second}", "b", 2), 3: ("", "c", 1), 4: (None, "d", 0), 5: ("", "e", 0)}
 
 
+def test_lines_without_spaces(spark):
+    draw = random.Random(6)
+    start, rest = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(20)), lambda: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
+    base = start + rest()
+    address = "https://example.org/" + "a" * 20
+    made = [base, start + rest(), base[1:], address + "/first/of/many/pages", address + "/another/story/entirely"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs).collect()} == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
