@@ -25,11 +25,11 @@ from adtrail.session import materialize
 SHINGLE = 12
 #: Captures a shingle and goes on to the next word, at most a shingle's length, so that shingles
 #: cover long words whole. East Asian scripts write no spaces; there it goes on by one character.
-PATTERN = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:[^\s\u2E80-\uFFEF]{{1,{SHINGLE}}}+|\S)"
+PATTERN = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:[!-\u2E7F]{{1,{SHINGLE}}}+|\S)"
 BANDS, ROWS = 5, 2
 #: Lines of a band that are gathered into one array.
 CHUNK = 64
-#: Most lines whose ids are broadcast to find their texts (8 bytes each); more are shuffled.
+#: Most lines whose ids or places are broadcast (8 bytes each); more are shuffled.
 BROADCAST_LINES = 1_000_000
 
 
@@ -109,12 +109,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = placed.groupBy("group").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = placed.join(first, "group").groupBy("group", "doc_id", "keeper").agg(F.min("place").alias("place"), F.collect_list("place").alias("places"))
     kept = F.when(F.col("doc_id") == F.col("keeper"), F.array("place")).otherwise(F.array().cast("array<int>"))
-    dropped = repeated.select("doc_id", F.explode(F.array_except("places", kept)).alias("gone")).groupBy("doc_id").agg(F.collect_list("gone").alias("gone"))
+    gone = repeated.select("doc_id", F.explode(F.array_except("places", kept)).alias("gone"))
+    dropped = materialize(gone.groupBy("doc_id").agg(F.collect_list("gone").alias("gone")))
+    if (dropped.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_LINES:
+        dropped = F.broadcast(dropped)
 
     parts = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
     # Other columns travel as one, so that no name of theirs clashes.
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(dropped, "doc_id", "left")
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row")).join(dropped, "doc_id", "left")
     cleaned = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     return rows.select(*cleaned, F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))
