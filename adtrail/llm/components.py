@@ -9,8 +9,16 @@ from adtrail.session import materialize
 
 
 def _least(pairs: DataFrame) -> DataFrame:
-    """Per node, the smallest node that it is paired with, joined to all its pairs."""
-    return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("least")), "a")
+    """Per node ``a``, the smallest of itself and the nodes that it is paired with (``least``),
+    joined to all its pairs."""
+    return pairs.join(pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "a")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs below one root, and no root below another node."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return ends.where("below + above > 1 AND below > 0").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,17 +31,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select("a", "b").where("a <> b")
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while not links.isEmpty():
+    while not _settled(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _least(both.union(both.select("a", F.col("a").alias("b")).distinct())).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a <> b").distinct()
+        larger = _least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smaller = _least(larger)
-        smaller = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(smaller.select("a", F.col("least").alias("b")))
-        following = materialize(smaller.where("a > b").distinct())
-        # Done when every node hangs below a root: no node is both above and below others.
-        done = following.join(following.select(F.col("a").alias("b")), "b", "left_semi").isEmpty() and following.groupBy("a").count().where("count > 1").isEmpty()
-        links = following
-        if done:
-            break
+        hung = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(smaller.select("a", F.col("least").alias("b")))
+        links = materialize(hung.where("a > b").distinct())
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -49,11 +49,11 @@ def _minima(lines: DataFrame) -> DataFrame:
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the Jaccard similarity of two sets reaches ``similarity``. Sets of too different
-    sizes are told apart without comparing them."""
-    shared = F.size(F.array_intersect(a, b))
-    sizes = (F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
-    return sizes & (shared >= similarity * (F.size(a) + F.size(b) - shared))
+    """Whether the Jaccard similarity of two sets reaches ``similarity`` (to four decimals). Sets of
+    too different sizes are told apart without comparing them."""
+    part, whole = round(similarity * 10_000), 10_000
+    sizes = (F.size(a) * whole >= F.size(b) * part) & (F.size(b) * whole >= F.size(a) * part)
+    return sizes & (F.size(F.array_intersect(a, b)) * (whole + part) >= (F.size(a) + F.size(b)) * part)
 
 
 def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -104,6 +104,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     grouped = components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
     small = F.broadcast(grouped) if grouped.count() <= BROADCAST_LINES else grouped
     placed = lines.drop("content").join(small, "line", "left").select("doc_id", "place", F.coalesce("component", "line").alias("group"))
+    placed = materialize(placed)
     # The first line of a group, by partial aggregates: its document, then its place there. Most
     # lines are alone in their group and go no further.
     first = placed.groupBy("group").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -114,10 +115,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     if (dropped.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_LINES:
         dropped = F.broadcast(dropped)
 
-    parts = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
+    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    stay = F.array_except(F.sequence(F.lit(0), n_lines - 1), "gone")
+    # An array of one value splits a text once for all its lines.
+    split_once = F.array(F.split("text", "\n"))
+    joined = F.transform(split_once, lambda parts: F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(joined, F.lit(0)))
     # Other columns travel as one, so that no name of theirs clashes.
     rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row")).join(dropped, "doc_id", "left")
     cleaned = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
-    return rows.select(*cleaned, F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))
+    return rows.select(*cleaned, F.coalesce(n_lines, F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))
