@@ -20,14 +20,38 @@ def ustrip(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")
 
 
+# Local times are seconds since 1970 on the local clock, not timestamps: casts and functions of
+# timestamps follow the session's zone, which need not be UTC.
+
+DAY = 86_400
+
+
+def local_seconds(epoch_seconds: Column, tz: str = LOCAL_TZ) -> Column:
+    """What the local clock shows at an instant, as seconds since 1970-01-01 00:00 on that clock."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), tz))
+
+
+def local_epoch(day: Column, seconds: Column | int = 0, tz: str = LOCAL_TZ) -> Column:
+    """Epoch seconds of the instant when the local clock shows ``seconds`` after midnight of ``day``."""
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * DAY + seconds), tz))
+
+
 def local_date(epoch_seconds: Column, tz: str = LOCAL_TZ) -> Column:
     """Local calendar date of an epoch-seconds column."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), tz))
+    return F.date_from_unix_date(F.floor(local_seconds(epoch_seconds, tz) / DAY).cast("int"))
+
+
+def local_hour(epoch_seconds: Column, tz: str = LOCAL_TZ) -> Column:
+    """Local hour of the day, 0 to 23."""
+    return F.floor(F.pmod(local_seconds(epoch_seconds, tz), F.lit(DAY)) / 3600).cast("int")
 
 
-def local_midnight_epoch(day: Column, tz: str = LOCAL_TZ) -> Column:
-    """Epoch seconds of local midnight at the start of ``day``."""
-    return F.unix_seconds(F.to_utc_timestamp(day.cast("timestamp"), tz))
+def local_clock(epoch_seconds: Column, tz: str = LOCAL_TZ) -> Column:
+    """Local time of day as ``HH:mm:ss``."""
+    past = F.pmod(local_seconds(epoch_seconds, tz), F.lit(DAY))
+    parts = (F.floor(past / 3600), F.floor(past / 60) % 60, past % 60)
+    two = [F.lpad(p.cast("string"), 2, "0") for p in parts]
+    return F.concat(two[0], F.lit(":"), two[1], F.lit(":"), two[2])
 
 
 def lane_label(sub_category: Column, is_business_ad: Column) -> Column:

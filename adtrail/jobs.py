@@ -201,7 +201,7 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "ingest")
     pages = ingest.read_page_stream(spark, *tables.stream_place(spark, root, "page_archive"))
     ingest.stream_ingest(pages, tables.read_runs(spark, root), out)
-    return spark.read.schema(tables.schemas.LISTINGS).parquet(f"{out}/listings")
+    return ingest.read_ingested(spark, out, "listings").select(*tables.schemas.LISTINGS.fieldNames())
 
 
 # Listing-table jobs ------------------------------------------------------------------------
@@ -328,12 +328,9 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_listing_state(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every crawl day, in day order, into a fresh state table."""
-    listings = _articles(spark, root)
+    """Merge every crawl day into a fresh state table, as a first run over a stored table does."""
     path = work_dir(spark, "state")
-    days = [r[0] for r in listings.select("crawl_date").distinct().orderBy("crawl_date").collect()]
-    for day in days:
-        state.merge_day(spark, listings, path, day)
+    state.merge_days(spark, _articles(spark, root), path)
     return state.current_state(spark, path)
 
 

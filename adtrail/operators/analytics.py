@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
+from adtrail.functions.text import local_date, local_hour
 from adtrail.operators.dedup import DEDUP_KEYS, dedup_listings, null_safe_join
 from adtrail.schemas import ARRIVAL_ORDER
 
@@ -137,9 +138,9 @@ def posting_time_profile(listings: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         listings.where(F.col("link").isNotNull() & (F.col("timestamp") > 0))
         .groupBy("link").agg(F.min_by("timestamp", _arrival()).alias("ts"))
     )
-    local = F.from_utc_timestamp(F.timestamp_seconds("ts"), tz)
+    ts = F.col("ts")
     return (
-        firsts.select(((F.dayofweek(local) + 5) % 7 + 1).alias("weekday"), F.hour(local).alias("hour"))
+        firsts.select(((F.dayofweek(local_date(ts, tz)) + 5) % 7 + 1).alias("weekday"), local_hour(ts, tz).alias("hour"))
         .groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("n_links"))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ, SITE_ORIGIN
-from adtrail.functions.text import digits, local_date, ustrip
+from adtrail.functions.text import digits, local_date, local_epoch, ustrip
 
 KEY = ["fetch_id", "card_pos"]
 
@@ -47,10 +47,8 @@ def posted_cols(text: Column, fetched_at: Column, tz: str = LOCAL_TZ) -> dict:
     minute = n % 100
     valid_clock = n.isNotNull() & (hour <= 23) & (minute <= 59)
     day = F.date_sub(local_date(fetched_at, tz), F.when(t.startswith("gestern"), 1).otherwise(0))
-    wall = F.timestamp_seconds(F.unix_seconds(day.cast("timestamp")) + hour * 3600 + minute * 60)
-    relative_ts = F.when(valid_clock, F.unix_seconds(F.to_utc_timestamp(wall, tz)))
-    absolute = F.try_to_timestamp(t, F.lit("d.M.yyyy"))
-    absolute_ts = F.unix_seconds(F.to_utc_timestamp(absolute, tz))
+    relative_ts = F.when(valid_clock, local_epoch(day, hour * 3600 + minute * 60, tz))
+    absolute_ts = local_epoch(F.try_to_timestamp(t, F.lit("d.M.yyyy")).cast("date"), tz=tz)
     ts = F.when(blank, F.lit(None).cast("long")).when(relative, relative_ts).otherwise(absolute_ts)
     error = ~blank & ts.isNull()
     return {"timestamp": ts, "posted_error": error}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
-from adtrail.functions.text import lane_label, local_date
+from adtrail.functions.text import lane_label, local_clock, local_date, local_epoch
 from adtrail.schemas import ARRIVAL_ORDER
 
 RUN_OPTIONS = ["max_pages", "max_articles", "max_age", "categories", "separate_business_ads", "max_runtime"]
@@ -127,15 +127,12 @@ def daily_run_report(runs: DataFrame, day, until=None, tz: str = "Europe/Berlin"
     ``until``, before local midnight at the start of ``until``), start shown as local
     ``HH:mm:ss``. Without ``until`` later days are included, as the nightly report shows
     the new day's first hours too."""
-    from adtrail.functions.text import local_midnight_epoch
-
-    cond = F.col("start_timestamp") > local_midnight_epoch(F.lit(str(day)).cast("date"), tz)
+    cond = F.col("start_timestamp") > local_epoch(F.lit(str(day)).cast("date"), tz=tz)
     if until is not None:
-        cond = cond & (F.col("start_timestamp") < local_midnight_epoch(F.lit(str(until)).cast("date"), tz))
-    local = F.from_utc_timestamp(F.timestamp_seconds("start_timestamp"), tz)
+        cond = cond & (F.col("start_timestamp") < local_epoch(F.lit(str(until)).cast("date"), tz=tz))
     return runs.where(cond).select(
         "start_timestamp",
-        F.date_format(local, "HH:mm:ss").alias("start_time"),
+        local_clock(F.col("start_timestamp"), tz).alias("start_time"),
         (F.col("end_timestamp") - F.col("start_timestamp")).alias("duration"),
         "max_pages",
         "max_age",
@@ -160,16 +157,14 @@ def nightly_status_report(listings: DataFrame, run_log: DataFrame, day, tz: str
     listing count (dedup by link and sub-category). No runs: no rows.
 
     The day's count is one row, joined on the day, so the report never pairs rows blindly."""
-    from adtrail.functions.text import local_midnight_epoch
     from adtrail.operators.dedup import daily_listing_count
 
     day_col = F.lit(str(day)).cast("date")
     count = daily_listing_count(listings.where(F.col("crawl_date") == day_col))
-    local = F.from_utc_timestamp(F.timestamp_seconds("start_timestamp"), tz)
-    runs = run_log.where(F.col("start_timestamp") > local_midnight_epoch(day_col, tz)).select(
+    runs = run_log.where(F.col("start_timestamp") > local_epoch(day_col, tz=tz)).select(
         day_col.alias("crawl_date"),
         "start_timestamp",
-        F.date_format(local, "HH:mm:ss").alias("start_time"),
+        local_clock(F.col("start_timestamp"), tz).alias("start_time"),
         "duration", "n_categories", "total_pages", "total_articles", "articles_per_second",
     )
     return runs.join(count, "crawl_date", "left").select(

@@ -29,17 +29,22 @@ from adtrail.sources.tables import catalog_pages, results_pages
 
 @dataclass
 class ArchiveRun:
-    """Lazily built stages of the crawl job over ``pages`` (the page archive) and ``runs``."""
+    """Lazily built stages of the crawl job over ``pages`` (the page archive) and ``runs``. Pages
+    may come parsed already (``are_parsed``), as ``parse_pages`` returns them."""
 
     pages: DataFrame
     runs: DataFrame
     base_url: str = SITE_ORIGIN
     tz: str = LOCAL_TZ
+    are_parsed: bool = False
+
+    def _parse(self, pages: DataFrame) -> DataFrame:
+        return pages if self.are_parsed else materialize(extract.parse_pages(pages))
 
     @cached_property
     def parsed(self) -> DataFrame:
         """Result pages, parsed once; catalogue pages are parsed apart, as few jobs need both."""
-        return materialize(extract.parse_pages(results_pages(self.pages)))
+        return self._parse(results_pages(self.pages))
 
     @cached_property
     def page_index(self) -> DataFrame:
@@ -51,7 +56,7 @@ class ArchiveRun:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return extract.extract_categories(materialize(extract.parse_pages(catalog_pages(self.pages))))
+        return extract.extract_categories(self._parse(catalog_pages(self.pages)))
 
     @cached_property
     def run_categories(self) -> DataFrame:

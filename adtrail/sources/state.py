@@ -1,19 +1,20 @@
-"""Current-state table of listings keyed by link, merged one crawl day at a time.
+"""Current-state table of listings keyed by link, merged by crawl day.
 
-Without a transactional table format, the state is a series of immutable Parquet versions
-plus a small log of merged days. A merge writes a new version folder, then appends one log
-row naming it; readers use the latest logged version. A crash between the two leaves an
-unreferenced folder and the old state intact, and a rerun of a logged day is a no-op.
+Three parts lie under the state's folder:
 
-Merging is a commutative, associative combine (min, max, sum, latest by arrival order), so
-days merged out of order give the same final state.
+- ``days``: per crawl day and link, the day's sightings summarized, partitioned by day;
+- ``state-0`` and ``state-1``: the state, one row per link. A merge writes the one that is not
+  current, so a crash leaves the current one as it is, and no older states pile up;
+- ``_merged_days``: a small log of merged days, their row counts and the state they went into.
+
+A day whose row count is as logged is left alone. One that has got late rows is summarized anew.
+Summaries combine by minimum, maximum, sum and latest row by arrival order, so the order of merges
+doesn't matter.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,17 +24,18 @@ LATEST = ["name", "price", "description", "sub_category", "is_business_ad"]
 
 LOG_SCHEMA = T.StructType([
     T.StructField("crawl_date", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("merged_at", T.TimestampType()),
 ])
 
 
-def summarize_day(listings: DataFrame) -> DataFrame:
-    """Per non-NULL link of the given rows: sighting span, count and latest values."""
+def summarize_days(listings: DataFrame) -> DataFrame:
+    """Per crawl day and non-NULL link: sighting span, count and latest values."""
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     return (
         listings.where(F.col("link").isNotNull())
-        .groupBy("link")
+        .groupBy("crawl_date", "link")
         .agg(
             F.min("crawl_timestamp").alias("first_seen"),
             F.max("crawl_timestamp").alias("last_seen"),
@@ -43,6 +45,22 @@ def summarize_day(listings: DataFrame) -> DataFrame:
     )
 
 
+def _combine(summaries: DataFrame) -> DataFrame:
+    """One row per link from rows that each summarize some of its sightings."""
+    return summaries.groupBy("link").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_sightings").alias("n_sightings"),
+        F.max_by("_last", F.col("_last._order")).alias("_last"),
+    )
+
+
+def _on(days: list) -> Column:
+    """Whether a row's crawl day, which may be NULL, is among ``days``."""
+    dated = F.coalesce(F.col("crawl_date").isin([d for d in days if d is not None]), F.lit(False))
+    return dated | F.col("crawl_date").isNull() if None in days else dated
+
+
 def _log(spark: SparkSession, state_path: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).json(f"{state_path}/_merged_days")
@@ -54,7 +72,7 @@ def _log(spark: SparkSession, state_path: str) -> DataFrame:
 
 def _log_entries(spark: SparkSession, state_path: str) -> list:
     """The merge log's rows: one per merged day, so always small enough to collect."""
-    return _log(spark, state_path).select("crawl_date", "version", "merged_at").collect()
+    return _log(spark, state_path).select("crawl_date", "n_rows", "version", "merged_at").collect()
 
 
 def _latest_version(entries: list):
@@ -73,37 +91,38 @@ def read_state(spark: SparkSession, state_path: str, entries: list | None = None
     return spark.read.parquet(f"{state_path}/{version}")
 
 
-def merge_day(spark: SparkSession, listings: DataFrame, state_path: str, day) -> bool:
-    """Merge one crawl day of ``listings`` into the state at ``state_path``. Returns False
-    (and changes nothing) when the day was merged before."""
-    import datetime as dt
-
-    day = dt.date.fromisoformat(str(day)) if not isinstance(day, dt.date) else day
+def merge_days(spark: SparkSession, listings: DataFrame, state_path: str) -> list:
+    """Merge all crawl days of ``listings`` that are new or have got rows since they were merged.
+    Each day in ``listings`` must be whole. Returns the merged days; with none, nothing changes."""
     entries = _log_entries(spark, state_path)
-    if day in {r.crawl_date for r in entries}:
-        return False
-    update = summarize_day(listings.where(F.col("crawl_date") == F.lit(day)))
-    current = read_state(spark, state_path, entries)
-    if current is None:
-        merged = update
+    logged = {r.crawl_date: r.n_rows for r in sorted(entries, key=lambda r: r.merged_at)}
+    # One row per crawl day.
+    found = {r.crawl_date: r["count"] for r in listings.groupBy("crawl_date").count().collect()}
+    days = [day for day, n in found.items() if logged.get(day) != n]
+    if not days:
+        return []
+    place = f"{state_path}/days"
+    update = summarize_days(listings.where(_on(days)))
+    (update.repartition("crawl_date", F.pmod(F.xxhash64("link"), F.lit(16))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_date").parquet(place))
+    summaries = spark.read.schema(update.schema).parquet(place)
+    if logged.keys().isdisjoint(days):
+        merged = summaries.where(_on(days)).drop("crawl_date")
+        if entries:
+            merged = merged.unionByName(read_state(spark, state_path, entries))
     else:
-        a, b = current.alias("a"), update.alias("b")
-        merged = a.join(b, "link", "full_outer").select(
-            "link",
-            F.least("a.first_seen", "b.first_seen").alias("first_seen"),
-            F.greatest("a.last_seen", "b.last_seen").alias("last_seen"),
-            (F.coalesce("a.n_sightings", F.lit(0)) + F.coalesce("b.n_sightings", F.lit(0))).alias("n_sightings"),
-            F.when(F.col("b._last").isNull(), F.col("a._last"))
-            .when(F.col("a._last").isNull(), F.col("b._last"))
-            .when(F.col("b._last._order") > F.col("a._last._order"), F.col("b._last"))
-            .otherwise(F.col("a._last")).alias("_last"),
-        )
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(f"{state_path}/{version}")
-    entry = spark.createDataFrame([(day, version)], "crawl_date date, version string").withColumn(
-        "merged_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").json(f"{state_path}/_merged_days")
-    return True
+        merged = summaries.where(_on([*logged.keys() | set(days)])).drop("crawl_date")
+    version = "state-1" if _latest_version(entries) == "state-0" else "state-0"
+    _combine(merged).write.mode("overwrite").parquet(f"{state_path}/{version}")
+    log = spark.createDataFrame([(day, found[day], version) for day in days], "crawl_date date, n_rows long, version string")
+    log.withColumn("merged_at", F.current_timestamp()).coalesce(1).write.mode("append").json(f"{state_path}/_merged_days")
+    return days
+
+
+def merge_day(spark: SparkSession, listings: DataFrame, state_path: str, day) -> bool:
+    """Merge one crawl day of ``listings``. Returns False (and changes nothing) when the day was
+    merged before with the same number of rows."""
+    return bool(merge_days(spark, listings.where(F.col("crawl_date") == F.lit(str(day)).cast("date")), state_path))
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:

@@ -82,6 +82,16 @@ def test_state_merge_rerun_and_order(spark, sf001, scratch):
     assert state.current_state(spark, a).count() == listings.where("link IS NOT NULL").select("link").distinct().count()
 
 
+def test_state_takes_late_rows_of_merged_days(spark, sf001, scratch):
+    listings = read_listings(spark, sf001)
+    early = listings.where("id % 7 <> 0")
+    assert state.merge_days(spark, early, f"{scratch}/late")
+    assert state.merge_days(spark, early, f"{scratch}/late") == []
+    assert state.merge_days(spark, listings, f"{scratch}/late")
+    state.merge_days(spark, listings, f"{scratch}/once")
+    assert _sorted(state.current_state(spark, f"{scratch}/late").collect()) == _sorted(state.current_state(spark, f"{scratch}/once").collect())
+
+
 def test_archive_category_and_lane_tables_round_trip(spark, sf001):
     from adtrail import jobs
 

@@ -6,9 +6,12 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from adtrail import schemas
 from adtrail.operators.dedup import daily_listing_count
 from adtrail.operators.stats import stored_lanes
+from adtrail.plans.archive import ArchiveRun, with_storage_ids
 from adtrail.sources.tables import read_listings, read_runs
 from adtrail.streaming import ingest
 from adtrail.streaming import listings as streams
@@ -89,27 +92,26 @@ def test_dedup_stream_emits_each_key_once_across_restart(spark, sf001, scratch,
     assert set(keys) == {tuple(r) for r in expected}
 
 
-def test_page_ingest_survives_restart(spark, data_dir, scratch):
+def test_page_ingest_of_runs_in_several_files_survives_restart(spark, data_dir, scratch):
     sf = os.path.join(data_dir, "sf0.1")
-    folder = os.path.join(scratch, "pages")
-    # One file per run, as the ingest requires whole runs per micro-batch.
-    data = pq.read_table(os.path.join(sf, "page_archive.parquet"))
+    folder, later, out = (os.path.join(scratch, d) for d in ("pages", "later", "out"))
+    data = pq.read_table(os.path.join(sf, "page_archive.parquet")).sort_by("fetch_id")
     runs = sorted(set(data.column("crawl_timestamp").to_pylist()))[:3]
     os.makedirs(folder)
-    for i, ts in enumerate(runs):
-        pq.write_table(data.filter(pc.equal(data.column("crawl_timestamp"), ts)), os.path.join(folder, f"run-{i}.parquet"))
-    later = os.path.join(scratch, "later")
     os.makedirs(later)
-    os.rename(os.path.join(folder, "run-2.parquet"), os.path.join(later, "run-2.parquet"))
-    out = os.path.join(scratch, "out")
-    run_table = read_runs(spark, sf)
+    for i, ts in enumerate(runs):
+        pages = data.filter(pc.equal(data.column("crawl_timestamp"), ts))
+        half = pages.num_rows // 2
+        pq.write_table(pages.slice(0, half), os.path.join(folder, f"run-{i}-a.parquet"))
+        pq.write_table(pages.slice(half), os.path.join(later if i else folder, f"run-{i}-b.parquet"))
+    run_table = read_runs(spark, sf).where(F.col("start_timestamp").isin(runs))
     ingest.stream_ingest(ingest.read_page_stream(spark, folder, max_files_per_trigger=1), run_table, out)
-    os.rename(os.path.join(later, "run-2.parquet"), os.path.join(folder, "run-2.parquet"))
+    for name in os.listdir(later):
+        os.rename(os.path.join(later, name), os.path.join(folder, name))
     ingest.stream_ingest(ingest.read_page_stream(spark, folder, max_files_per_trigger=1), run_table, out)
-    streamed = spark.read.parquet(os.path.join(out, "listings")).select("id", "link", "crawl_timestamp")
 
-    from adtrail.plans.archive import ArchiveRun, with_storage_ids
-    from adtrail import schemas
-    pages = spark.read.schema(schemas.PAGES).parquet(folder)
-    batch = with_storage_ids(ArchiveRun(pages, run_table).listings).select("id", "link", "crawl_timestamp")
-    assert _sorted(streamed.collect()) == _sorted(batch.collect())
+    batch = ArchiveRun(spark.read.schema(schemas.PAGES).parquet(folder), run_table)
+    streamed = ingest.read_ingested(spark, out, "listings").select("id", "link", "crawl_timestamp")
+    assert _sorted(streamed.collect()) == _sorted(with_storage_ids(batch.listings).select("id", "link", "crawl_timestamp").collect())
+    lanes = ingest.read_ingested(spark, out, "lane_stats").select(*batch.lane_stats.columns)
+    assert _sorted(lanes.collect()) == _sorted(batch.lane_stats.collect())
