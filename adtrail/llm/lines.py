@@ -67,7 +67,8 @@ def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     pairs = asking.join(chunks, "band")
     alike = lambda y: F.filter("own", lambda x: (x["line"] != y["line"]) & _alike(x["set"], y["set"], similarity))
     first = F.transform("asking", lambda y: F.struct(y["line"].alias("a"), F.array_min(F.transform(alike(y), lambda x: x["line"])).alias("b")))
-    return pairs.select(F.explode(first).alias("link")).select("link.a", "link.b").where("b IS NOT NULL")
+    linked = F.filter(first, lambda link: link["b"].isNotNull())
+    return pairs.select(F.explode(linked).alias("link")).select("link.a", "link.b")
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
