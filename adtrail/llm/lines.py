@@ -56,19 +56,32 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return sizes & (F.size(F.array_intersect(a, b)) * (whole + part) >= (F.size(a) + F.size(b)) * part)
 
 
+def _merged(sets: Column) -> Column:
+    """Arrays of ids, with those that share an id made one, also by way of others."""
+
+    def add(groups: Column, ids: Column) -> Column:
+        met = F.flatten(F.filter(groups, lambda g: F.arrays_overlap(g, ids)))
+        return F.concat(F.filter(groups, lambda g: ~F.arrays_overlap(g, ids)), F.array(F.array_distinct(F.concat(ids, met))))
+
+    return F.aggregate(sets, F.array().cast("array<array<bigint>>"), add)
+
+
 def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links of every ``open`` line with all lines that share a band. Lines are gathered into small
-    arrays, and two arrays of a band give at most one link for each open line of the first."""
+    """Links that connect every ``open`` line with all alike lines that share a band. Lines are
+    gathered into small arrays, and two arrays of a band give fewer links than they have lines."""
     counted = rows.groupBy("band").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.max("open").alias("some")).where("some")
     counted = counted.join(rows, "band").join(sets, "line")
     chunk = F.pmod(F.xxhash64("line"), "chunks").alias("chunk")
     chunks = materialize(counted.groupBy("band", chunk).agg(F.collect_list(F.struct("line", "set", "open")).alias("own")))
     asking = chunks.select("band", F.filter("own", lambda x: x["open"]).alias("asking")).where(F.size("asking") > 0)
     pairs = asking.join(chunks, "band")
-    alike = lambda y: F.filter("own", lambda x: (x["line"] != y["line"]) & _alike(x["set"], y["set"], similarity))
-    first = F.transform("asking", lambda y: F.struct(y["line"].alias("a"), F.array_min(F.transform(alike(y), lambda x: x["line"])).alias("b")))
-    linked = F.filter(first, lambda link: link["b"].isNotNull())
-    return pairs.select(F.explode(linked).alias("link")).select("link.a", "link.b")
+    # Two open lines ask for each other in turn; the larger one's question is enough.
+    asked = lambda x, y: (x["line"] < y["line"]) | ((x["line"] != y["line"]) & ~x["open"])
+    met = lambda y: F.transform(F.filter("own", lambda x: asked(x, y) & _alike(x["set"], y["set"], similarity)), lambda x: x["line"])
+    stars = pairs.select(F.filter(F.transform("asking", lambda y: F.concat(F.array(y["line"]), met(y))), lambda star: F.size(star) > 1).alias("stars"))
+    groups = stars.where(F.size("stars") > 0).select(F.explode(_merged(F.col("stars"))).alias("group"))
+    # All links lead to the smallest line, so that those of many arrays are often the same.
+    return groups.select(F.array_min("group").alias("a"), F.explode("group").alias("b")).where("a <> b").distinct()
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:

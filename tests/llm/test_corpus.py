@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import (
     bpe, fingerprints, id_files, lines, neighbours, ngram_join, packing, quality, token_counts, toxicity, varbytes)
+from adtrail.llm.components import components
 from adtrail.llm.vocab import tokenizer_file
 
 ODD = ["a", "the", " the", "s", "re", "'", " ", "  ", "\n", "\t", "é", "ß", "漢", "😀", "\xa0", "1", "-", "!", "<s>", "▁", "ation",
@@ -194,6 +195,23 @@ def test_repeated_lines(spark):
     assert found == {1: (rows[0][1], "a", 0), 2: (f"\n{second}", "b", 2), 3: ("", "c", 1), 4: (None, "d", 0), 5: ("", "e", 0)}
 
 
+@pytest.mark.parametrize("chunk", [64, 4])
+def test_chains_of_lines_in_a_band_stay_whole(spark, monkeypatch, chunk):
+    monkeypatch.setattr(lines, "CHUNK", chunk)
+    # In each band, neighbours in a shuffled order are alike and no others are.
+    draw, rows, chains = random.Random(8), [], []
+    for band in range(12):
+        chain = draw.sample(range(100 * band, 100 * band + 100), 4 + band)
+        chains.append(set(chain))
+        rows += [(band, line, list(range(10_000 * band + i, 10_000 * band + i + 10)), i % 5 > 0) for i, line in enumerate(chain)]
+    table = spark.createDataFrame(rows, "band long, line long, set array<long>, open boolean")
+    links = lines._within_bands(table.select("band", "line", "open"), table.select("line", "set"), 0.8)
+    found = collections.defaultdict(set)
+    for r in components(links).collect():
+        found[r.component].add(r.node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, chains))
+
+
 def test_lines_without_spaces(spark):
     draw = random.Random(6)
     start, rest = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(20)), lambda: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
