@@ -2,8 +2,9 @@
 
 All steps are DataFrame expressions:
 
-1. A line's shingles are the characters from the start of each word on, in scripts without spaces
-   those from each character on. Their hashes give ten
+1. A line's shingles are the characters from the start of each word on, in long words and scripts
+   without spaces those from each character on. A short line has few words, so it is also read from
+   each character on, and two short lines are alike if either reading says so. The hashes give ten
    minima per distinct line, two for each of five bands, so lines as similar as the threshold
    share a band in 99 of 100 cases.
 2. Lines that share a band are compared with the band's first line by the exact Jaccard similarity
@@ -11,7 +12,7 @@ All steps are DataFrame expressions:
    fail are compared with all lines of the band, gathered into small arrays.
 3. Links become components, of which the first line of the first document stays.
 
-Lines are told apart by 64-bit hashes; equal lines are one row from the first aggregation on.
+Lines are told apart by 63-bit hashes; equal lines are one row from the first aggregation on.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ from adtrail.llm.components import components
 from adtrail.session import materialize
 
 SHINGLE = 12
-#: Captures a shingle and goes on to the next word, at most a shingle's length, so that shingles
-#: cover long words whole. East Asian scripts write no spaces; there it goes on by one character.
-PATTERN = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:[!-\u2E7F]{{1,{SHINGLE}}}+|\S)"
+#: Characters of scripts that put spaces between words. Thai, Lao, Tibetan, Burmese, Khmer, East Asian
+#: and some other scripts don't.
+SPACED = r"[!-\u0DFF\u10A0-\u16FF\u1800-\u194F\u1C00-\u2E7F]"
+#: Captures a shingle and goes on to the next word. Where more than a shingle of a word is left, or
+#: the script has no spaces, it goes on by one character, so that an insertion changes few shingles.
+BY_WORD = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:{SPACED}{{1,{SHINGLE}}}+(?!{SPACED})|\S)"
+BY_CHARACTER = rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S"
+#: Most characters of a short line.
+SHORT = 150
 BANDS, ROWS = 5, 2
 #: Lines of a band that are gathered into one array.
 CHUNK = 64
@@ -33,16 +40,22 @@ CHUNK = 64
 BROADCAST_LINES = 1_000_000
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of the shingles of a line, as an array."""
-    found = F.regexp_extract_all(line, F.lit(PATTERN), F.lit(1))
-    return F.transform(found, lambda s: F.xxhash64(s))
+def _readings(lines: DataFrame) -> DataFrame:
+    """Rows of ``line`` and ``content``: each line under its even id, to be read by words, and short
+    ones also under the odd id after it, to be read by characters."""
+    ids = F.when(F.length("content") <= SHORT, F.array("line", F.col("line") + 1)).otherwise(F.array("line"))
+    return lines.select(F.explode(ids).alias("line"), "content")
+
+
+def _shingles() -> Column:
+    """The shingles of a reading, as an array."""
+    found = lambda pattern: F.regexp_extract_all("content", F.lit(pattern), F.lit(1))
+    return F.when(F.col("line") % 2 == 0, found(BY_WORD)).otherwise(found(BY_CHARACTER))
 
 
 def _minima(lines: DataFrame) -> DataFrame:
-    """MinHash signature of each distinct line: ``line`` (its hash), ``m0`` and so on."""
-    words = F.regexp_extract_all("content", F.lit(PATTERN), F.lit(1))
-    hashed = lines.select("line", F.explode(words).alias("shingle")).select("line", F.xxhash64("shingle").alias("h"))
+    """MinHash signature of each distinct reading: ``line`` (its hash), ``m0`` and so on."""
+    hashed = lines.select("line", F.explode(_shingles()).alias("shingle")).select("line", F.xxhash64("shingle").alias("h"))
     # Exclusive or with a constant reorders the hashes; each constant gives another minimum.
     masks = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
     return hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(m)).alias(f"m{i}") for i, m in enumerate(masks)))
@@ -85,9 +98,10 @@ def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links between distinct similar lines, as ``a`` and ``b``, of rows with ``line`` (hash) and
-    ``content``."""
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    """Links between distinct similar lines, as ``a`` and ``b``, of rows with ``line`` (an even
+    hash) and ``content``."""
+    lines = _readings(lines)
+    bands = F.array(*(F.xxhash64(F.lit(b), F.col("line") % 2 == 0, *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     band = Window.partitionBy("band")
     shared = _minima(lines).select("line", F.explode(bands).alias("band"))
     shared = shared.select("band", "line", F.min("line").over(band).alias("centre"), F.max("line").over(band).alias("last"))
@@ -95,13 +109,14 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     nodes = materialize(shared.select("line").distinct())
     wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_LINES else nodes
     texts = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
-    sets = materialize(texts.select("line", F.array_distinct(shingles(F.col("content"))).alias("set")))
+    sets = materialize(texts.select("line", F.array_distinct(F.transform(_shingles(), lambda s: F.xxhash64(s))).alias("set")))
     pairs = shared.where("line <> centre").select("centre", "line").distinct().join(sets, "line")
     pairs = pairs.join(sets.select(F.col("line").alias("centre"), F.col("set").alias("other")), "centre")
     judged = materialize(pairs.select("centre", "line", _alike(F.col("set"), F.col("other"), similarity).alias("alike")))
     failed = judged.where("NOT alike").select("centre", "line", F.lit(True).alias("failed"))
     rest = shared.join(failed, ["centre", "line"], "left").select("band", "line", F.col("failed").isNotNull().alias("open"))
-    return judged.where("alike").select(F.col("centre").alias("a"), F.col("line").alias("b")).union(_within_bands(rest, sets, similarity))
+    links = judged.where("alike").select(F.col("centre").alias("a"), F.col("line").alias("b")).union(_within_bands(rest, sets, similarity))
+    return links.select(F.col("a").bitwiseAND(-2).alias("a"), F.col("b").bitwiseAND(-2).alias("b"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -114,7 +129,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_dropped").withColumn("doc_id", F.col("doc_id").cast("long"))
     split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "content"))
-    lines = split.where(F.trim("content") != "").select("doc_id", "place", "content", F.xxhash64("content").alias("line"))
+    lines = split.where(F.trim("content") != "").select("doc_id", "place", "content", F.shiftleft(F.xxhash64("content"), 1).alias("line"))
     grouped = components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
     small = F.broadcast(grouped) if grouped.count() <= BROADCAST_LINES else grouped
     placed = lines.drop("content").join(small, "line", "left").select("doc_id", "place", F.coalesce("component", "line").alias("group"))

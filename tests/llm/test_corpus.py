@@ -222,6 +222,17 @@ def test_lines_without_spaces(spark):
     assert {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs).collect()} == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0}
 
 
+def test_lines_alike_but_for_a_few_characters(spark):
+    draw = random.Random(9)
+    code = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(200))
+    thai = "".join(chr(draw.randrange(0x0E01, 0x0E2F)) for _ in range(200))
+    words = ["".join(draw.choice("abcdefgh") for _ in range(8)) for _ in range(14)]
+    short = " ".join(words)
+    made = [code, code[:5] + "x" + code[5:], thai, thai[:5] + thai[2] + thai[5:], short, short[:-8] + "x" + short[-7:], short[:50]]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert [r.n_dropped for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0, 1, 0, 1, 0]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
