@@ -2,7 +2,8 @@
 
 Where a common word such as "the" occurs, the next few content words after it form a signature.
 Such spots lie in running text rather than in menus or lists, so a document keeps most of its
-signatures when its surroundings change. The fingerprint is the sorted set of them in hexadecimal
+signatures when its surroundings change. Where a stretch of text has no common word, as in other
+languages, words picked by their hash take that part. The fingerprint is the sorted set of them in hexadecimal
 digits; two fingerprints are as alike as the Jaccard similarity of their sets.
 """
 
@@ -27,6 +28,9 @@ ANCHORS = "the a is was of and le un est une de et der ein ist war von und el es
 COMMON = ("an are as at be by for from he in it on or that this to with la les des du en au aux dans pour par "
           "sur que qui die das den dem des und in zu von mit auf für im los las del por con para se su que al").split()
 CHAIN = 2
+#: One in so many content words starts a chain if no anchor is among the ``LONELY`` words before it.
+#: This depends on near words only, so an edit elsewhere in the text changes no pick.
+PICKED, LONELY = 4, 16
 
 
 @cache
@@ -36,13 +40,28 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
     return np.unique(textblocks.SliceHashes(raw)(begin, end))
 
 
+def _bare(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words without the punctuation around them; those of nothing else stay as they are."""
+    solid = np.flatnonzero(np.isin(textblocks.byte_classes(raw), (textblocks.LETTER, textblocks.NUMBER)))
+    if not len(solid):
+        return begin, end
+    first, last = np.searchsorted(solid, begin), np.searchsorted(solid, end)
+    return (np.where(last > first, solid[np.minimum(first, len(solid) - 1)], begin),
+            np.where(last > first, solid[last - 1] + 1, end))
+
+
 def signatures(block: textblocks.Block) -> list[np.ndarray]:
     """Sorted distinct 32-bit signatures of each document. The start of a text counts as a common
     word, so every text with a word has one; chains end with their document."""
     raw, begin, end, first = textblocks.words_of(block)
-    hashes = textblocks.SliceHashes(raw)(begin, end)
-    anchor = np.isin(hashes, _word_hashes(tuple(ANCHORS)))
-    content = np.flatnonzero(~anchor & ~np.isin(hashes, _word_hashes(tuple(COMMON))))
+    slices = textblocks.SliceHashes(raw)
+    hashes, bare = slices(begin, end), slices(*_bare(raw, begin, end))
+    anchor = np.isin(bare, _word_hashes(tuple(ANCHORS)))
+    common = anchor | np.isin(bare, _word_hashes(tuple(COMMON)))
+    content, place = np.flatnonzero(~common), np.arange(len(hashes))
+    before = np.maximum.accumulate(np.where(anchor, place, -1))
+    lonely = (before < np.repeat(first[:-1], np.diff(first))) | (place - before > LONELY)
+    anchor |= lonely & ~common & (bare % np.uint64(PICKED) == 0)
     starts = first[:-1][np.diff(first) > 0]
     spots = np.concatenate([np.flatnonzero(anchor), starts])
     following = np.searchsorted(content, np.concatenate([np.flatnonzero(anchor) + 1, starts]))

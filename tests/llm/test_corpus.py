@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adtrail.llm import (
-    bpe, fingerprints, id_files, lines, neighbours, ngram_join, packing, quality, token_counts, toxicity, varbytes)
+    bpe, fingerprints, id_files, lines, neighbours, ngram_join, packing, quality, textblocks, token_counts, toxicity, varbytes)
 from adtrail.llm.components import components
 from adtrail.llm.vocab import tokenizer_file
 
@@ -149,6 +150,20 @@ def test_fingerprints_of_edited_texts(docs, texts):
     assert rows[1].fingerprint == rows[401].fingerprint and rows[402].fingerprint == ""
 
 
+def _block(texts):
+    return next(textblocks.blocks(iter([pa.record_batch([pa.array(texts)], ["text"])])))
+
+
+def test_fingerprints_of_texts_without_common_words():
+    draw = random.Random(10)
+    texts = [" ".join("".join(draw.choice("bcdfgk") for _ in range(5)) for _ in range(80)) for _ in range(20)]
+    found = fingerprints.signatures(_block([t for text in texts for t in (text, "other start " + text, text[:360] + texts[0][:120])]))
+    assert min(map(len, found)) > 5
+    assert all(fingerprints.likeness(a, b) > 0.7 and fingerprints.likeness(a, c) > 0.3 for a, b, c in zip(found[::3], found[1::3], found[2::3]))
+    plain, marked = fingerprints.signatures(_block(["the big dog and the old cat", "the&&& big dog and (the, old cat"]))
+    assert plain.tolist() == marked.tolist()
+
+
 def _find(root, x):
     while root[x] != x:
         x = root[x]
