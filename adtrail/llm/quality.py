@@ -1,6 +1,7 @@
 """Quality scores from two views of a document, trained on each other.
 
-One classifier sees the text: how often each character occurs in it. The other sees what is
+One classifier sees the text: how often each character and word occurs in it, how long words are,
+and how much of it repeats. The other sees what is
 known about the page: its language, source and length. Few documents are labelled, so in every
 round each classifier labels the unlabelled documents that it is sure of for the other to learn
 from. In the end both are calibrated on labelled documents kept aside, and their evidence is
@@ -22,16 +23,52 @@ from adtrail.llm import samples, textblocks
 
 #: ASCII characters, and one place for all others.
 CHARACTERS = 129
+#: Hashed places for other characters and for words, and places for word lengths in bytes.
+OTHER_PLACES, WORD_PLACES, LENGTHS = 64, 256, 16
+#: Of words, pairs of words and lines: which share is distinct.
+CONTENT_PLACES = CHARACTERS + OTHER_PLACES + WORD_PLACES + LENGTHS + 3
 PAGE_PLACES = 256
 PAGE_COLUMNS = ("lang", "source")
 
 
+def _shares(owner: np.ndarray, place: np.ndarray, rows: int, places: int) -> np.ndarray:
+    """Square roots of the share that each place has of its document's items."""
+    count = np.bincount(owner * places + place, minlength=rows * places).reshape(rows, places)
+    return np.sqrt(count / np.maximum(count.sum(axis=1), 1)[:, None])
+
+
+def _distinct(owner: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Share of distinct ones among each document's items; 1 if it has none."""
+    keys = np.unique(owner.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
+    found, count = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=rows), np.bincount(owner, minlength=rows)
+    return np.where(count > 0, found / np.maximum(count, 1), 1.0)[:, None]
+
+
 def content_features(block: textblocks.Block) -> np.ndarray:
-    """Square roots of the share that each character has of a document's bytes."""
-    size = np.diff(block.starts)
-    at = np.repeat(np.arange(len(block)) * CHARACTERS, size) + np.minimum(block.bytes, CHARACTERS - 1)
-    count = np.bincount(at, minlength=len(block) * CHARACTERS).reshape(-1, CHARACTERS)
-    return np.sqrt(count / np.maximum(size, 1)[:, None])
+    """Shares of characters, words and word lengths, and of distinct words, word pairs and lines."""
+    n, size = len(block), np.diff(block.starts)
+    document = np.repeat(np.arange(n), size)
+    characters = _shares(document, np.minimum(block.bytes, CHARACTERS - 1).astype(np.int64), n, CHARACTERS)
+    lead = np.flatnonzero(block.bytes >= 0xC0)
+    code = sum(block.bytes[np.minimum(lead + i, len(block.bytes) - 1)].astype(np.uint64) << np.uint64(8 * i) for i in range(2))
+    third = np.where(block.bytes[lead] >= 0xE0, block.bytes[np.minimum(lead + 2, len(block.bytes) - 1)], 0).astype(np.uint64)
+    others = _shares(document[lead], (textblocks.mix(code | third << np.uint64(16)) % np.uint64(OTHER_PLACES)).astype(np.int64), n, OTHER_PLACES)
+
+    raw, begin, end, first = textblocks.words_of(block)
+    slices, owner = textblocks.SliceHashes(raw), np.repeat(np.arange(n), np.diff(first))
+    words = slices(begin, end)
+    follows = np.flatnonzero(owner[1:] == owner[:-1])
+    pairs = textblocks.mix(words[follows] * np.uint64(3) + words[follows + 1])
+    # In ``raw``, a space comes before each document.
+    feed = np.flatnonzero(block.bytes == 0x0A)
+    feed, starts = feed + document[feed] + 1, block.starts[:-1] + np.arange(n) + 1
+    top, bottom = np.sort(np.concatenate([starts, feed + 1])), np.sort(np.concatenate([starts + size, feed]))
+    line_owner = np.searchsorted(starts, top, "right") - 1
+    filled = bottom > top
+    return np.hstack([
+        characters, others, _shares(owner, (words % np.uint64(WORD_PLACES)).astype(np.int64), n, WORD_PLACES),
+        _shares(owner, np.minimum(end - begin, LENGTHS) - 1, n, LENGTHS), _distinct(owner, words, n), _distinct(owner[follows], pairs, n),
+        _distinct(line_owner[filled], slices(top[filled], bottom[filled]), n)])
 
 
 def page_features(block: textblocks.Block) -> np.ndarray:
@@ -90,7 +127,7 @@ def co_train(labelled: list[np.ndarray], quality: np.ndarray, pool: list[np.ndar
     to ``most`` pool documents of each class a round of which it is ``sure``."""
     prior = float(np.log(good_share / (1 - good_share)))
     if len(set(quality.tolist())) < 2:
-        return Model((np.append(np.zeros(CHARACTERS), prior), np.append(np.zeros(PAGE_PLACES), prior)), prior)
+        return Model((np.append(np.zeros(CONTENT_PLACES), prior), np.append(np.zeros(PAGE_PLACES), prior)), prior)
     kept = np.arange(len(quality)) % 4 == 0
     kept = kept if len(set(quality[kept].tolist())) == 2 else np.ones(len(quality), bool)
     learnt = ~kept if len(set(quality[~kept].tolist())) == 2 else kept
@@ -142,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each:
     good, count = labels.where(F.col("quality").isin(0, 1)).agg(F.sum(F.col("quality").cast("long")), F.count("quality")).first()
     share = ((good or 0) + 1) / (count + 2)
     view = lambda rows, name, width: np.array([r[name] for r in rows], np.float64).reshape(-1, width)
-    both = lambda rows: [view(rows, "content", CHARACTERS), view(rows, "page", PAGE_PLACES)]
+    both = lambda rows: [view(rows, "content", CONTENT_PLACES), view(rows, "page", PAGE_PLACES)]
     return co_train(both(rows), np.array([r.quality for r in rows], np.float64), both(unlabelled), share)
 
 

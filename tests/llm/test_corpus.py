@@ -164,6 +164,18 @@ def test_fingerprints_of_texts_without_common_words():
     assert plain.tolist() == marked.tolist()
 
 
+def test_quality_sees_repeated_words():
+    # Made-up texts of the same words; junk ones say a few of them again and again.
+    draw, rows = random.Random(11), []
+    words = ["".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
+    for i in range(600):
+        own = words if i % 2 else draw.sample(words, 12)
+        rows.append((" ".join(draw.choice(own) for _ in range(60)), i % 2))
+    features, good = quality.content_features(_block([t for t, _ in rows])), np.array([g for _, g in rows], float)
+    weights = quality._logistic(features[:400], good[:400])
+    assert np.mean((quality._with_bias(features[400:]) @ weights > 0) == good[400:]) > 0.95
+
+
 def _find(root, x):
     while root[x] != x:
         x = root[x]
