@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adtrail.llm import (
     bpe, fingerprints, id_files, lines, neighbours, ngram_join, packing, quality, textblocks, token_counts, toxicity, varbytes)
 from adtrail.llm.components import components
@@ -209,6 +210,14 @@ def test_ngram_groups(spark, monkeypatch, tile):
     assert found == {i: (len(s), _find(root, i)) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [("x", 1, "one text of five words"), ("x", 1, "one text of five words"), ("x", 1, "another text under this id"),
+            ("x", 2, "one text of five words"), ("x", 3, None), ("x", None, "no id"), ("x", None, "no id")]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, found)) == collections.Counter([rows[0], rows[2], *rows[4:]])
+
+
 def test_repeated_lines(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 8)))
