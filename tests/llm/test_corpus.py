@@ -210,6 +210,23 @@ def test_ngram_groups(spark, monkeypatch, tile):
     assert found == {i: (len(s), _find(root, i)) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_by_fingerprint(spark):
+    draw, made = random.Random(12), [None, ""]
+    for _ in range(15):
+        base = [draw.choice(["the", "of", *(f"w{i}" for i in range(200))]) if i % 4 else "the" for i in range(120)]
+        for edits in range(6):
+            made.append(" ".join([*base[edits * 4:], *(f"w{draw.randrange(200)}" for _ in range(edits))]))
+    sets, root = [set(found.tolist()) for found in fingerprints.signatures(_block(made))], list(range(len(made)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if y and 100 * len(x & y) >= 90 * len(x | y):
+                p, q = _find(root, a), _find(root, b)
+                root[max(p, q)] = min(p, q)
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in fingerprints.near_duplicates(docs, 90).collect()}
+    assert found == {i: _find(root, i) for i in range(len(made))} and 15 < len(set(found.values())) < len(made)
+
+
 def test_repeated_rows_are_kept_once(spark):
     rows = [("x", 1, "one text of five words"), ("x", 1, "one text of five words"), ("x", 1, "another text under this id"),
             ("x", 2, "one text of five words"), ("x", 3, None), ("x", None, "no id"), ("x", None, "no id")]
