@@ -1,5 +1,5 @@
 """Ready-to-run corpus jobs, each a function of a session and the folder holding ``documents``,
-``labels`` and ``embeddings`` as Parquet. Tokenizer files come from the folder that the
+``labels``, ``embeddings``, ``pages`` and ``benchmark`` as Parquet. Tokenizer files come from the folder that the
 environment variable TOKENIZER_DIR names."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm import (
-    bpe, fingerprints, id_files, lines, neighbours, ngram_join, packing, quality, token_counts, toxicity)
+    bpe, divergence, fingerprints, id_files, lexical_search, lines, neighbours, ngram_join, packing, quality, token_counts, toxicity, warc)
 from adtrail.llm.vocab import tokenizer_file
 from adtrail.session import work_dir
 
@@ -88,3 +88,20 @@ def ngram_groups(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without lines that nearly repeat an earlier one."""
     return lines.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives, equal pages once, and check them by reading all back."""
+    folder = f"{work_dir(spark, 'warc')}/pages"
+    warc.write(_table(spark, root, "pages"), folder)
+    return warc.read(warc.read_index(spark, folder), folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words, to find leaked items."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit(_table(spark, root, "documents"))

@@ -183,6 +183,30 @@ def per_document(bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, starts)
 
 
+@cache
+def _term_bytes(digits: bool) -> np.ndarray:
+    """What each byte is in a term: itself, a-z for A-Z, or 0 where it belongs to none."""
+    table = np.arange(256, dtype=np.uint8)
+    table[:0x80] = 0
+    for first, last, low in ((0x41, 0x5A, 0x61), (0x61, 0x7A, 0x61), *([(0x30, 0x39, 0x30)] if digits else [])):
+        table[first:last + 1] = np.arange(low, low + last - first + 1)
+    return table
+
+
+def terms_of(block: Block, digits: bool = True) -> tuple[np.ndarray, pa.BinaryArray, np.ndarray]:
+    """Terms of a block's documents: their codes in order of the text, the distinct terms that the
+    codes stand for, and the index of each document's first term. A term is a run of letters, of
+    characters beyond ASCII and, unless told otherwise, of digits; only A-Z are lower-cased."""
+    raw = _term_bytes(digits)[block.bytes]
+    inside = raw > 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edge = block.starts[block.starts < len(raw)]
+    begins[edge] = inside[edge]
+    codes, terms = distinct(raw[inside], np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside)))
+    return codes, terms, np.searchsorted(np.flatnonzero(begins), block.starts)
+
+
 def words_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a block's documents, split at ASCII white space: the text with plain spaces
     between words and documents, where each word begins and ends in it, and the index of each
@@ -200,16 +224,20 @@ def _hash_tables() -> tuple[np.ndarray, int]:
     return values, 0x9E3779B97F4A7C15 | 1
 
 
-@cache
-def _powers(steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, for buffers of up to ``steps`` times 2**18 bytes."""
-    base = _hash_tables()[1]
-    out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        step = np.full(steps << 18, b, np.uint64)
-        step[0] = 1
-        out.append(np.cumprod(step, dtype=np.uint64, out=step))
-    return out[0], out[1]
+_powers: list[np.ndarray] = []
+
+
+def powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the hash base, and of its inverse. A process keeps one table of
+    each, as long as its longest buffer so far, whatever sizes it meets."""
+    if not _powers or len(_powers[0]) < size:
+        _powers.clear()
+        base, room = _hash_tables()[1], (size | (1 << 20) - 1) + 1
+        for b in (base, pow(base, -1, 1 << 64)):
+            step = np.full(room, b, np.uint64)
+            step[0] = 1
+            _powers.append(np.cumprod(step, dtype=np.uint64, out=step))
+    return _powers
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -223,9 +251,9 @@ class SliceHashes:
     """Polynomial hashes of byte slices, A-Z as a-z, from one running sum over the buffer."""
 
     def __init__(self, raw: np.ndarray):
-        self.power, self.inverse = _powers((len(raw) >> 18) + 1)
+        power, self.inverse = powers(len(raw) + 1)
         self.total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_hash_tables()[0][raw] * self.power[:len(raw)], out=self.total[1:])
+        np.cumsum(_hash_tables()[0][raw] * power[:len(raw)], out=self.total[1:])
 
     def __call__(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.total[end] - self.total[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64))

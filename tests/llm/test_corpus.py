@@ -295,3 +295,12 @@ def test_empty_tables(spark):
     assert fingerprints.against_edits(docs).count() == 0
     assert toxicity.score(docs, toxicity.fit(docs, labels)).count() == 0
     assert quality.score(docs, quality.fit(docs, labels)).count() == 0
+
+
+def test_hash_tables_grow_and_are_kept_once():
+    raw = np.random.default_rng(1).integers(0, 256, 3_000_000, np.uint8)
+    whole = textblocks.SliceHashes(raw)(np.array([100]), np.array([900]))
+    for size in (1_000, 2_500_000, 40, 1_048_576):
+        assert textblocks.SliceHashes(raw[:size])(np.array([0]), np.array([1])) == textblocks.SliceHashes(raw[:1])(np.array([0]), np.array([1]))
+    assert textblocks.SliceHashes(raw[100:900])(np.array([0]), np.array([800])) == whole
+    assert len(textblocks._powers) == 2 and len(textblocks._powers[0]) < 4_500_000
