@@ -1,6 +1,7 @@
 """Ready-to-run jobs, each a function of a session and the folder holding the tables.
 
-``root`` holds ``page_archive``, ``crawl_runs``, ``articles`` and ``postal_areas`` as Parquet.
+``root`` holds ``page_archive``, ``crawl_runs``, ``articles``, ``postal_areas`` and ``listing_texts`` as
+Parquet.
 Jobs that write (sinks, streams, state merges) use a fresh folder from
 ``adtrail.session.work_dir`` and return what they wrote, read back.
 """
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
 from adtrail.functions.text import local_date
-from adtrail.operators import analytics, catalog, clean, dedup, models, quality, similarity, stats
+from adtrail.operators import analytics, catalog, clean, coverage, dedup, models, quality, similarity, stats, truncate
 from adtrail.plans.archive import ArchiveRun, with_storage_ids
 from adtrail.session import work_dir
-from adtrail.sources import daily, runlog, snapshot, state, tables
+from adtrail.sources import category_list, daily, late_days, runlog, snapshot, state, tables
 from adtrail.streaming import ingest
 from adtrail.streaming import listings as listing_streams
 
@@ -100,6 +101,11 @@ def truncate_lanes(spark: SparkSession, root: str) -> DataFrame:
         "fetch_id", "card_pos", "crawl_timestamp", "lane_url", "page_no", "abortion_reason")
 
 
+def replay_crawl_options(spark: SparkSession, root: str, option_sets: list | None = None) -> DataFrame:
+    """Pages visited and listings lost if each archived run had stopped by other limits."""
+    return truncate.replay_options(_archive(spark, root).lane_pages, option_sets)
+
+
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     """Whole-euro price and negotiable flag of each extracted card."""
     return clean.clean_prices(_archive(spark, root).cards)
@@ -172,6 +178,25 @@ def lane_stats_history(spark: SparkSession, root: str) -> DataFrame:
     return stats.lane_history(_archive(spark, root).lane_stats)
 
 
+def block_onset(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived run, when the site began to block the crawler and how fast it had fetched."""
+    return stats.block_onset(_archive(spark, root).page_index)
+
+
+def snapshot_last_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the latest archived crawl yielded, categories and listings, written as one JSON-lines
+    snapshot and read back."""
+    pages = tables.read_pages(spark, root)
+    last = pages.agg(F.max("crawl_timestamp")).first()[0]
+    crawl = ArchiveRun(pages.where(F.col("crawl_timestamp") == F.lit(last)), tables.read_runs(spark, root))
+    listings = with_storage_ids(crawl.listings).withColumn("landed_at", F.current_timestamp())
+    path = work_dir(spark, "crawl-snapshot")
+    snapshot.export_crawl(crawl.run_categories, listings, path)
+    return snapshot.read_snapshot(spark, path, tables.schemas.CRAWL_RECORDS).select(
+        "record", "fetch_id", F.coalesce("cat_pos", "card_pos").alias("pos"), "timestamp", "name", "n_articles", "parent",
+        "price", "link", "sub_category")
+
+
 def fetch_pacing(spark: SparkSession, root: str) -> DataFrame:
     """Per archived run and lane: pages fetched and the seconds between consecutive page
     fetches, the crawl's real pace."""
@@ -183,6 +208,14 @@ def new_categories(spark: SparkSession, root: str) -> DataFrame:
     return catalog.new_categories(_archive(spark, root).run_categories)
 
 
+def maintain_category_list(spark: SparkSession, root: str) -> DataFrame:
+    """A lasting list of categories merged from every archived catalogue, with the span in which each
+    was listed."""
+    folder = work_dir(spark, "category-list")
+    category_list.merge_catalogues(tables.read_pages(spark, root), folder)
+    return category_list.read_category_list(spark, folder)
+
+
 def category_count_trend(spark: SparkSession, root: str) -> DataFrame:
     """Change of each category's advertised count from the previous run's catalogue."""
     return catalog.category_count_trend(_archive(spark, root).run_categories)
@@ -240,23 +273,27 @@ def write_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_day(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """One crawl day (default: the latest) read back from a day-partitioned folder."""
+    """One crawl day (default: the latest) of the stored listings. Where they lie in a day-partitioned
+    folder, only that day's files are read."""
     listings = _articles(spark, root)
-    out = work_dir(spark, "daily")
-    daily.write_daily(listings, out, "articles")
-    return daily.read_day(spark, out, "articles", day or _latest_day(listings)).select(
-        "id", "crawl_date", "link", "sub_category")
+    return daily.on_day(listings, day or _latest_day(listings)).select("id", "crawl_date", "link", "sub_category")
 
 
 def nightly_dedup_compaction(spark: SparkSession, root: str, day=None) -> DataFrame:
     """One crawl day (default: the latest) rewritten without repeats into a separate compact table."""
-    listings = _articles(spark, root)
-    raw, compact = work_dir(spark, "raw"), work_dir(spark, "compact")
-    daily.write_daily(listings, raw, "articles")
-    return daily.compact_day(spark, raw, "articles", compact, "articles", day or _latest_day(listings)).select(
+    listings, compact = _articles(spark, root), work_dir(spark, "compact")
+    day = day or _latest_day(listings)
+    daily.replace_day(dedup.dedup_listings(daily.on_day(listings, day)), compact, "articles", day)
+    return daily.read_day(spark, compact, "articles", day).select(
         "id", "crawl_date", "link", "sub_category", "name", "price", "crawl_timestamp")
 
 
+def revise_late_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each night's count of every crawl day that had got rows since the night before; the days are
+    deduplicated again, the others left as they are."""
+    return late_days.revise_days(_articles(spark, root), work_dir(spark, "late-days"))
+
+
 def export_last_run(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row of the latest run, written as a JSON-lines snapshot and read back."""
     path = work_dir(spark, "snapshot")
@@ -317,6 +354,18 @@ def lane_yield(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lane_yield(_articles(spark, root), tables.read_runs(spark, root))
 
 
+def crawl_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane and run, whether it reached back to the lane's previous run, or the posting time left
+    unseen between them."""
+    return coverage.crawl_coverage_gaps(_articles(spark, root), tables.read_runs(spark, root))
+
+
+def category_split_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Sub-categories that fill their result list between two crawls, and how long a crawl could wait
+    if they were split by state."""
+    return coverage.category_split_plan(_articles(spark, root), tables.read_postal_areas(spark, root))
+
+
 def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Per listing link: first and last sighting, days and runs seen."""
     return analytics.listing_lifetime(_articles(spark, root))
@@ -370,11 +419,9 @@ def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows breaking a listing rule, written to a quarantine table with reasons."""
-    good, bad = quality.validate_listings(_articles(spark, root))
-    path = work_dir(spark, "listing-quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("id", "reasons")
+    """Stored rows breaking a listing rule, written to a quarantine table with reasons; all others are
+    written on unchanged."""
+    return quality.split_listings(_articles(spark, root), work_dir(spark, "validated")).select("id", "reasons")
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -454,12 +501,12 @@ def lane_revisit_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def price_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted price of each held-out listing from its text, category, tags and seller type."""
-    return models.price_prediction(_articles(spark, root))
+    return models.price_prediction(tables.read_listing_texts(spark, root))
 
 
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted sub-category of each held-out listing from its name and description."""
-    return models.category_classifier(_articles(spark, root))
+    return models.category_classifier(tables.read_listing_texts(spark, root))
 
 
 # Streams -----------------------------------------------------------------------------------
@@ -478,8 +525,8 @@ def stream_dedup_listings(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listings per crawl day maintained over a stream of stored rows."""
     out = work_dir(spark, "stream-daily")
-    return listing_streams.run_to_sink(
-        spark, listing_streams.stream_daily_counts(_listing_stream(spark, root)), out, ["crawl_date"])
+    listing_streams.stream_daily_counts(_listing_stream(spark, root), out)
+    return listing_streams.read_daily_counts(spark, out)
 
 
 def stream_lane_stats(spark: SparkSession, root: str) -> DataFrame:

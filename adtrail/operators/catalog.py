@@ -45,7 +45,10 @@ def select_categories(subcategories: DataFrame, names_col: str = "categories") -
 
 def new_categories(categories: DataFrame) -> DataFrame:
     """Per run except the earliest, each distinct (parent, name) of its catalogue that the
-    latest earlier run's catalogue lacked. NULL parents compare equal."""
+    latest earlier run's catalogue lacked. NULL parents compare equal.
+
+    A blank catalogue, as a blocked crawl leaves it, tells nothing about what the site offers: the run
+    after it is compared with the last run whose catalogue has categories."""
     cats = run_catalog(categories).select(F.col("timestamp").alias("crawl_timestamp"), "parent", "name").distinct()
     runs = cats.select("crawl_timestamp").distinct()
     prev = runs.withColumn(

@@ -8,8 +8,6 @@ against them are left to the planner, which broadcasts them while they stay unde
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,50 +131,9 @@ def chain_pages(page_index: DataFrame, lanes: DataFrame, runs: DataFrame) -> Dat
 
 
 def recover_page_lanes(page_index: DataFrame, lanes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Lane and page number of result pages whose archive row lacks them, from their
-    neighbours: a page whose URL is a lane's start URL is that lane's page 1, and a page that
-    the next link of a located page (recorded or recovered) points to is that page's number
-    plus one, within the run's page limit. One row per page and lane; the smallest number
-    wins.
-
-    This agrees with ``chain_pages`` wherever recorded values agree with the next links, but
-    needs only as many rounds as the longest run of consecutive unrecorded pages, instead of
-    one round per page of the longest lane. Each round is checkpointed.
-    """
-    from adtrail.session import materialize
-
-    limits = runs.select(F.col("start_timestamp").alias("crawl_timestamp"), "max_pages")
-    missing = materialize(page_index.where(F.col("lane_url").isNull()).select(
-        "fetch_id", "crawl_timestamp", "url", "next_url"))
-    if missing.isEmpty():
-        return missing.select("fetch_id", F.lit(None).cast("string").alias("lane_url"),
-                              F.lit(None).cast("int").alias("page_no")).limit(0)
-    starts = missing.join(
-        lanes.select("crawl_timestamp", F.col("lane_url").alias("url")).withColumn("lane_url", F.col("url")),
-        ["crawl_timestamp", "url"],
-    ).select("fetch_id", "crawl_timestamp", "next_url", "lane_url", F.lit(1).alias("page_no"))
-    recorded = page_index.where(F.col("lane_url").isNotNull()).select(
-        "fetch_id", "crawl_timestamp", "next_url", "lane_url", "page_no")
-    # Every piece of ``found`` is checkpointed, so their union stays a shallow plan; the first
-    # frontier is read once and needs no checkpoint of its own.
-    found_parts = [materialize(starts)]
-    frontier = recorded.unionByName(found_parts[0])
-    while True:
-        found = reduce(DataFrame.unionByName, found_parts)
-        step = (
-            frontier.where(F.col("next_url").isNotNull())
-            .join(limits, "crawl_timestamp", "left")
-            .where(F.col("max_pages").isNull() | (F.col("page_no") < F.col("max_pages")))
-            .select("crawl_timestamp", F.col("next_url").alias("url"), "lane_url",
-                    (F.col("page_no") + 1).alias("page_no"))
-            .join(missing, ["crawl_timestamp", "url"])
-            .groupBy("fetch_id", "crawl_timestamp", "next_url", "lane_url").agg(F.min("page_no").alias("page_no"))
-            .join(found.select("fetch_id", "lane_url"), ["fetch_id", "lane_url"], "left_anti")
-        )
-        new = materialize(step)
-        if new.isEmpty():
-            break
-        found_parts.append(new)
-        frontier = new
-    found = reduce(DataFrame.unionByName, found_parts)
-    return found.groupBy("fetch_id", "lane_url").agg(F.min("page_no").cast("int").alias("page_no"))
+    """Lane and page number of the pages archived without them, exactly as ``chain_pages`` places
+    them: a page behind a missing one is in no lane, whatever its neighbours recorded. Only runs with
+    such pages are chained."""
+    unplaced = page_index.where(F.col("lane_url").isNull())
+    affected = page_index.join(unplaced.select("crawl_timestamp").distinct(), "crawl_timestamp", "left_semi")
+    return chain_pages(affected, lanes, runs).join(unplaced.select("fetch_id"), "fetch_id", "left_semi")

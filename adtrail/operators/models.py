@@ -8,15 +8,13 @@ to a multiple of 5, a split that is stable across runs and independent of row or
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.operators.dedup import null_safe_join
-from adtrail.schemas import ARRIVAL_ORDER
 from adtrail.session import materialize
 
 
@@ -29,11 +27,11 @@ def is_held_out(link: F.Column) -> F.Column:
     return digit_sum(link) % 5 == 0
 
 
-def first_rows(listings: DataFrame, condition: F.Column, cols: list) -> DataFrame:
-    """Per link, the earliest row in arrival order that meets ``condition``."""
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+def first_rows(texts: DataFrame, condition: F.Column, cols: list) -> DataFrame:
+    """Per link, the earliest sighting that meets ``condition``."""
+    order = F.struct("seen_at", "sighting_id")
     return (
-        listings.where(F.col("link").isNotNull() & condition)
+        texts.where(F.col("link").isNotNull() & condition)
         .groupBy("link").agg(F.min_by(F.struct(*cols), order).alias("_e"))
         .select("link", *[F.col(f"_e.{c}").alias(c) for c in cols])
         .withColumn("held_out", is_held_out(F.col("link")))
@@ -44,15 +42,15 @@ def _text(name: str = "name", description: str = "description") -> F.Column:
     return F.concat_ws(" ", F.coalesce(F.col(name), F.lit("")), F.coalesce(F.col(description), F.lit("")))
 
 
-def price_prediction(listings: DataFrame, num_features: int = 1 << 11, num_tag_features: int = 1 << 6,
-                     reg_param: float = 2.0) -> DataFrame:
+def price_prediction(texts: DataFrame, num_features: int = 1 << 11, num_tag_features: int = 1 << 6,
+                     reg_param: float = 0.05) -> DataFrame:
     """Predicted price of each held-out link's first priced row, from its text, tags,
     sub-category and seller type. The model fits log price, so predictions are positive.
 
     The hashed feature space stays under 4,096 columns in total, so Spark solves the
     regularized normal equations in one pass over the examples (a Gram matrix of a few
     tens of megabytes per task) instead of running one pass per L-BFGS iteration."""
-    ex = first_rows(listings, F.col("price") > 0,
+    ex = first_rows(texts, F.col("price") > 0,
                     ["name", "description", "sub_category", "tags", "is_business_ad", "price"])
     ex = ex.select(
         "link", "held_out", "price", F.coalesce("sub_category", F.lit("")).alias("sub_category"),
@@ -72,9 +70,6 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 11, num_tag_f
         StringIndexer(inputCol="sub_category", outputCol="cat_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="cat_idx", outputCol="cat_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tf", "tag_tf", "cat_vec", "seller"], outputCol="features"),
-        # Strong shrinkage: listing prices vary far more within a category or a word than
-        # between them, so the fit stays close to the overall level unless a feature is
-        # consistently informative.
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
                          maxIter=50),
     ]
@@ -83,37 +78,19 @@ def price_prediction(listings: DataFrame, num_features: int = 1 << 11, num_tag_f
     return scored.select("link", F.exp("prediction").alias("predicted_price"))
 
 
-def category_classifier(listings: DataFrame, num_features: int = 1 << 16) -> DataFrame:
-    """Predicted sub-category of each held-out link's first row, from name and description
-    only.
-
-    Two parts: an item reposted under a new link keeps its text and its category, so a
-    held-out text seen verbatim in training takes the label most often seen with it (ties:
-    the smallest label); every other text gets the label of a multinomial naive Bayes model
-    over TF-IDF weighted words. The model holds one weight per label and hashed word, so
-    ``num_features`` bounds what is broadcast for scoring."""
-    ex = first_rows(listings, F.lit(True), ["name", "description", "sub_category"]).where(
-        F.col("sub_category").isNotNull())
-    ex = materialize(ex.select("link", "held_out", "sub_category", "name", "description",
-                               _text().alias("text")))
-    train = ex.where(~F.col("held_out"))
-    indexer = StringIndexer(inputCol="sub_category", outputCol="label", handleInvalid="skip")
-    stages = [
-        indexer,
+def category_classifier(texts: DataFrame, num_features: int = 1 << 12, reg_param: float = 1e-3) -> DataFrame:
+    """Predicted sub-category of each held-out link's first sighting, from name and description only.
+
+    A multinomial logistic regression over hashed words. It holds one weight per label and hashed
+    word, so ``num_features`` bounds what each pass sends to the driver and back."""
+    ex = first_rows(texts, F.lit(True), ["name", "description", "sub_category"])
+    ex = materialize(ex.select("link", "held_out", "sub_category", _text().alias("text")))
+    words = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="_model_label", labels=labels)
-    held = ex.where(F.col("held_out")).drop("sub_category").withColumn("sub_category", F.lit(labels[0]))
-    scored = to_name.transform(model.transform(held)).select("link", "name", "description", "_model_label")
-    text = ["name", "description"]
-    seen = (
-        train.groupBy(*text, "sub_category").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*text).agg(F.min_by("sub_category", F.struct(-F.col("_n"), F.col("sub_category"))).alias("_seen_label"))
-    )
-    return null_safe_join(scored, seen, text).select(
-        "link", F.coalesce("_seen_label", "_model_label").alias("predicted_sub_category"))
+    labels = StringIndexer(inputCol="sub_category", outputCol="label").fit(ex.where(~F.col("held_out") & F.col("sub_category").isNotNull()))
+    learn = Pipeline(stages=[*words, LogisticRegression(regParam=reg_param, maxIter=30, family="multinomial")])
+    model = learn.fit(labels.transform(ex.where(~F.col("held_out") & F.col("sub_category").isNotNull())))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels.labels)
+    return names.transform(model.transform(ex.where("held_out"))).select("link", "predicted_sub_category")

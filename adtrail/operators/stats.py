@@ -191,6 +191,26 @@ def lane_history(lane_stats: DataFrame) -> DataFrame:
     ).withColumn("page_limit_share", (F.col("n_page_limit") / F.col("n_runs")).cast("double"))
 
 
+def block_onset(page_index: DataFrame) -> DataFrame:
+    """Per run, when the site first answered with a page without listings, how many pages a second had
+    been fetched until then, and the share of blocked pages from then on; for tuning the delay
+    between requests.
+
+    A page stored twice counts once, by its smallest fetch id. ``rate_before`` and
+    ``blocked_share_after`` are NULL for runs that were never blocked."""
+    first_fetch = F.min_by(F.struct("fetched_at", (F.col("n_cards") == 0).alias("blocked")), "fetch_id")
+    pages = page_index.groupBy("crawl_timestamp", "url").agg(first_fetch.alias("page")).select("crawl_timestamp", "page.*")
+    onset = pages.where("blocked").groupBy("crawl_timestamp").agg(F.min("fetched_at").alias("first_blocked_at"))
+    before = F.col("first_blocked_at").isNull() | (F.col("fetched_at") < F.col("first_blocked_at"))
+    counts = pages.join(onset, "crawl_timestamp", "left").groupBy("crawl_timestamp").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.count_if("blocked").alias("n_blocked"),
+        F.first("first_blocked_at").alias("first_blocked_at"), F.count_if(before).alias("n_before"))
+    seconds = F.col("first_blocked_at") - F.col("crawl_timestamp")
+    return counts.withColumns({
+        "rate_before": F.when(seconds > 0, F.col("n_before") / seconds),
+        "blocked_share_after": F.when(F.col("n_blocked") > 0, F.col("n_blocked") / (F.col("n_pages") - F.col("n_before")))})
+
+
 def fetch_pacing(lane_pages: DataFrame) -> DataFrame:
     """Per run and lane: result pages fetched, first and last fetch time, and the mean and
     largest gap in seconds between consecutive pages of the lane. A page stored twice counts

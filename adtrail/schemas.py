@@ -54,6 +54,19 @@ LISTINGS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+LISTING_TEXTS = T.StructType([
+    T.StructField("sighting_id", T.LongType()),
+    T.StructField("link", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("price", T.LongType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("main_category", T.StringType()),
+    T.StructField("sub_category", T.StringType()),
+    T.StructField("is_business_ad", T.BooleanType()),
+    T.StructField("seen_at", T.LongType()),
+])
+
 CATEGORIES = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("cat_pos", T.IntegerType()),
@@ -66,6 +79,14 @@ CATEGORIES = T.StructType([
 ])
 """Stored category table: one row per category element of a run's catalogue."""
 
+CRAWL_RECORDS = T.StructType([
+    T.StructField("record", T.StringType()),
+    T.StructField("fetch_id", T.LongType()),
+    *[f for f in CATEGORIES.fields if f.name not in ("fetch_id", *LISTINGS.fieldNames())],
+    *LISTINGS.fields,
+])
+"""Everything that one crawl yields: categories and listings, told apart by ``record``."""
+
 LANE_STATS = T.StructType([
     T.StructField("crawl_timestamp", T.LongType()),
     T.StructField("lane_ord", T.IntegerType()),

@@ -43,7 +43,27 @@ def read_day(spark: SparkSession, root: str, table: str, day, schema=schemas.LIS
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return df.where(F.col(PARTITION) == F.lit(day).cast("date")).select(*schema.fieldNames())
+    return on_day(df, day).select(*schema.fieldNames())
+
+
+def on_day(listings: DataFrame, day) -> DataFrame:
+    """Rows of one crawl day. The filter reaches the scan: of a day-partitioned table only that day's
+    folder is read."""
+    return listings.where(F.col(PARTITION) == F.lit(day).cast("date"))
+
+
+def replace_day(rows: DataFrame, root: str, table: str, day, files_per_day: int | None = None) -> None:
+    """Put ``rows`` of one crawl day in place of that day's partition of a table (dynamic partition
+    overwrite); without rows the partition becomes empty. ``files_per_day`` bounds the output files;
+    by default AQE sizes them."""
+    rows = rows.repartition(files_per_day) if files_per_day else rows.hint("rebalance")
+    path = f"{root.rstrip('/')}/{table}"
+    if rows.isEmpty():
+        # A dynamic overwrite replaces only partitions that it has rows for.
+        rows.drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day}")
+    else:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
 
 
 def compact_day(spark: SparkSession, src_root: str, src_table: str, dst_root: str, dst_table: str,
@@ -52,16 +72,7 @@ def compact_day(spark: SparkSession, src_root: str, src_table: str, dst_root: st
     partition of ``dst`` (dynamic partition overwrite). ``src`` is never modified, so a
     failed run leaves both tables readable and a rerun gives the same result.
 
-    A day without rows replaces its partition by an empty one. ``files_per_day`` bounds the output files
-    through a rebalance; by default AQE sizes them."""
-    day_rows = read_day(spark, src_root, src_table, day)
-    kept = dedup_listings(day_rows, keys)
-    kept = kept.repartition(files_per_day) if files_per_day else kept.hint("rebalance")
-    path = f"{dst_root.rstrip('/')}/{dst_table}"
-    if kept.isEmpty():
-        # A dynamic overwrite replaces only partitions that it has rows for.
-        kept.drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day}")
-    else:
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
+    A day without rows replaces its partition by an empty one."""
+    kept = dedup_listings(read_day(spark, src_root, src_table, day), keys)
+    replace_day(kept, dst_root, dst_table, day, files_per_day)
     return read_day(spark, dst_root, dst_table, day)

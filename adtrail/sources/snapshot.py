@@ -1,4 +1,5 @@
-"""JSON-lines snapshot of the latest run's listings, overwritten on each export."""
+"""JSON-lines snapshots of the latest run, overwritten on each export: its stored listings, or
+everything that its archived pages yield."""
 
 from __future__ import annotations
 
@@ -19,18 +20,23 @@ def latest_run(listings: DataFrame) -> DataFrame:
     return listings.join(F.broadcast(last), "crawl_timestamp", "left_semi")
 
 
-def export_last_run(listings: DataFrame, path: str, categories: DataFrame | None = None) -> None:
-    """Overwrite ``path`` with every stored row of the latest run as JSON lines, NULL fields
-    written as ``null``. With ``categories``, the run's category rows are written alongside
-    (a ``record`` column tells the two kinds apart)."""
-    rows = latest_run(listings)
-    if categories is not None:
-        last = listings.agg(F.max("crawl_timestamp").alias("timestamp"))
-        cats = categories.join(F.broadcast(last), "timestamp", "left_semi")
-        rows = (rows.withColumn("record", F.lit("listing"))
-                .unionByName(cats.withColumn("record", F.lit("category")), allowMissingColumns=True))
+def _overwrite(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("ignoreNullFields", False).option("timestampFormat", TIMESTAMPS).json(path)
 
 
+def export_last_run(listings: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with every stored row of the latest run as JSON lines, NULL fields
+    written as ``null``."""
+    _overwrite(latest_run(listings), path)
+
+
+def export_crawl(categories: DataFrame, listings: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with one crawl's categories and listings as JSON lines. Every record has the
+    fields of both kinds, ``null`` where its kind has none; ``record`` tells them apart."""
+    kinds = [rows.withColumn("record", F.lit(kind)) for kind, rows in (("category", categories), ("listing", listings))]
+    rows = kinds[0].unionByName(kinds[1], allowMissingColumns=True)
+    _overwrite(rows.select(*schemas.CRAWL_RECORDS.fieldNames()), path)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=schemas.LISTINGS) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMPS).json(path)

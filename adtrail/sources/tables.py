@@ -3,6 +3,7 @@ filter pushdown reach the Parquet scan and no job depends on inference."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,18 @@ from adtrail import schemas
 
 
 def _read(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    # A partitioned folder gives its partition columns last; callers get the schema's order.
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet").select(*schema.fieldNames())
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that earlier runs may have written; no rows if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_pages(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -30,6 +42,11 @@ def read_listings(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "articles", schemas.LISTINGS)
 
 
+def read_listing_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings of listings with their texts and prices, for models."""
+    return _read(spark, root, "listing_texts", schemas.LISTING_TEXTS)
+
+
 def read_postal_areas(spark: SparkSession, root: str) -> DataFrame:
     """Fixed lookup from two-digit postal prefix to area and state (100 rows)."""
     return _read(spark, root, "postal_areas", schemas.POSTAL_AREAS)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail import schemas
+from adtrail.operators.dedup import DEDUP_KEYS, null_safe_join
+from adtrail.session import materialize
+from adtrail.sources.tables import read_if_present
 
 DEFAULT_LATENESS = "7 days"
 """Runs can land days late; rows older than the watermark would be dropped, so the delay
@@ -51,13 +54,37 @@ def latest_updates(spark: SparkSession, sink: str, key: list) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch", "batch")
 
 
-def stream_daily_counts(listing_stream: DataFrame, keys=("link", "sub_category")) -> DataFrame:
-    """Distinct (crawl day, key) pairs per day, updated per micro-batch. No watermark: a run that
-    lands late, however late, still counts, so the keys of all days stay in state."""
-    return (
-        listing_stream.dropDuplicates(["crawl_date", *keys])
-        .groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n_listings"))
-    )
+def stream_daily_counts(listing_stream: DataFrame, out_dir: str, keys=DEDUP_KEYS) -> None:
+    """Count distinct listings per crawl day over all available rows, however late they land.
+
+    The stream keeps no state. Each micro-batch stores the keys that no earlier one has stored for
+    their day under ``out_dir/keys``, and their number by day under ``out_dir/counts``. It reads the
+    stored keys of its own days only, so its cost doesn't grow with the days gone by. A batch done
+    again after a restart overwrites what it had written. ``read_daily_counts`` adds the counts up."""
+    key_schema = listing_stream.select("crawl_date", *keys).schema.add("batch", "long")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        found = materialize(batch.select("crawl_date", *keys).distinct())
+        # One value per crawl day in the batch.
+        days = [r.crawl_date for r in found.select("crawl_date").distinct().collect()]
+        stored = read_if_present(batch.sparkSession, f"{out_dir}/keys", key_schema)
+        known = stored.where((F.col("batch") < batch_id) & (F.col("crawl_date").isin(days) | F.col("crawl_date").isNull()))
+        new = null_safe_join(found, known.select("crawl_date", *keys), ["crawl_date", *keys], "left_anti")
+        place = f"{out_dir}/keys/batch={batch_id}"
+        new.hint("rebalance", "crawl_date").write.mode("overwrite").partitionBy("crawl_date").parquet(place)
+        counts = batch.sparkSession.read.schema(key_schema).parquet(f"{out_dir}/keys").where(F.col("batch") == batch_id)
+        (counts.groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n_new")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
+
+    q = (listing_stream.writeStream.foreachBatch(process)
+         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct listings per crawl day, as far as ``stream_daily_counts`` has come."""
+    counts = read_if_present(spark, f"{out_dir}/counts", "crawl_date date, n_new long")
+    return counts.groupBy("crawl_date").agg(F.sum("n_new").alias("n_listings"))
 
 
 def stream_lane_stats(listing_stream: DataFrame) -> DataFrame:

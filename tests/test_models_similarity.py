@@ -3,7 +3,7 @@
 import math
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtrail.operators import analytics, models, similarity
 from adtrail.operators.dedup import dedup_listings
 from adtrail.schemas import ARRIVAL_ORDER
-from adtrail.sources.tables import read_listings
+from adtrail.sources.tables import read_listing_texts, read_listings
 
 
 @pytest.fixture(scope="module")
@@ -34,69 +34,44 @@ def _held_out(link):
     return sum(int(c) for c in link if c.isdigit()) % 5 == 0
 
 
-def _price_errors(listings):
-    first = _earliest_rows(listings, F.col("price") > 0)
-    train = [r for link, r in first.items() if not _held_out(link)]
-    held = {link: r for link, r in first.items() if _held_out(link)}
+@pytest.fixture(scope="module")
+def texts(spark, sf001):
+    return read_listing_texts(spark, sf001)
+
+
+def _split(texts, condition=None):
+    """Earliest sighting per link, for training and held out."""
+    df = texts.where(F.col("link").isNotNull())
+    first = {}
+    for r in sorted((df if condition is None else df.where(condition)).collect(), key=lambda r: (r.seen_at, r.sighting_id)):
+        first.setdefault(r.link, r)
+    return [r for link, r in first.items() if not _held_out(link)], {link: r for link, r in first.items() if _held_out(link)}
+
+
+def test_price_prediction_beats_the_category_median(texts):
+    train, held = _split(texts, F.col("price") > 0)
     by_cat = defaultdict(list)
     for r in train:
         by_cat[r.sub_category].append(r.price)
     medians = {c: statistics.median(v) for c, v in by_cat.items()}
     overall = statistics.median(r.price for r in train)
-    pred = {r.link: r.predicted_price for r in models.price_prediction(listings).collect()}
+    pred = {r.link: r.predicted_price for r in models.price_prediction(texts).collect()}
     assert set(pred) == set(held)
     assert all(p > 0 for p in pred.values())
     err = statistics.median(abs(math.log(pred[k]) - math.log(r.price)) for k, r in held.items())
-    base = statistics.median(abs(math.log(medians.get(r.sub_category, overall)) - math.log(r.price))
-                             for r in held.values())
-    return err, base
-
-
-def test_price_prediction_scores_every_held_out_link(listings):
-    err, base = _price_errors(listings)
-    assert math.isfinite(err) and err < 2 * base
-
+    base = statistics.median(abs(math.log(medians.get(r.sub_category, overall)) - math.log(r.price)) for r in held.values())
+    assert err <= 0.7 * base, (err, base)
 
-@pytest.mark.xfail(reason="in these tables prices are nearly independent of text, category, tags and "
-                          "seller type: the best model found reaches 0.985 of the category-median "
-                          "error at sf0.1 and is worse at sf0.01", strict=False)
-def test_price_prediction_beats_category_median(listings):
-    err, base = _price_errors(listings)
-    assert err <= 0.95 * base, (err, base)
 
-
-def _classifier_split(listings):
-    first = _earliest_rows(listings)
-    train = [r for link, r in first.items() if not _held_out(link) and r.sub_category is not None]
-    held = {link: r for link, r in first.items() if _held_out(link) and r.sub_category is not None}
-    return train, held
-
-
-def test_category_classifier_labels_every_held_out_link(listings):
-    train, held = _classifier_split(listings)
-    pred = {r.link: r.predicted_sub_category for r in models.category_classifier(listings).collect()}
-    assert set(held) <= set(pred)
-    assert all(_held_out(link) for link in pred)
+def test_category_classifier_beats_the_most_frequent_category(texts):
+    train, held = _split(texts)
+    majority = Counter(r.sub_category for r in train).most_common(1)[0][0]
+    pred = {r.link: r.predicted_sub_category for r in models.category_classifier(texts).collect()}
+    assert set(pred) == set(held)
     assert set(pred.values()) <= {r.sub_category for r in train}
-
-
-@pytest.mark.xfail(reason="in these tables names and descriptions carry no sub-category signal: every "
-                          "name word occurs in all sub-categories, and identical texts reposted under "
-                          "another link cover about 2% of held-out links", strict=False)
-def test_category_classifier_beats_majority(listings):
-    first = _earliest_rows(listings)
-    train = [r for link, r in first.items() if not _held_out(link) and r.sub_category is not None]
-    held = {link: r for link, r in first.items() if _held_out(link) and r.sub_category is not None}
-    counts = defaultdict(int)
-    for r in train:
-        counts[r.sub_category] += 1
-    majority = max(counts, key=counts.get)
-    pred = {r.link: r.predicted_sub_category for r in models.category_classifier(listings).collect()}
-    assert set(held) <= set(pred)
-    assert set(pred.values()) <= set(counts)
-    acc = sum(pred[k] == r.sub_category for k, r in held.items()) / len(held)
+    right = sum(pred[k] == r.sub_category for k, r in held.items()) / len(held)
     base = sum(majority == r.sub_category for r in held.values()) / len(held)
-    assert acc >= 1.5 * base, (acc, base)
+    assert right >= 2 * base, (right, base)
 
 
 def _shingles(text):

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from adtrail import jobs
+from adtrail.operators import quality
 from adtrail.operators.stats import run_summary
 from adtrail.sources import daily, runlog, snapshot, state
 from adtrail.sources.tables import read_listings, read_runs
@@ -133,3 +134,22 @@ def test_streams_read_folder_tables_whole(spark, sf001, scratch):
     for job in (jobs.stream_daily_counts, jobs.stream_lane_stats):
         expected = sorted(map(str, job(spark, sf001).collect()))
         assert expected and sorted(map(str, job(spark, scratch).collect())) == expected
+
+
+def test_jobs_read_one_day_of_a_partitioned_folder(spark, sf001, scratch):
+    listings = read_listings(spark, sf001)
+    daily.write_daily(listings, scratch, "articles.parquet")
+    for job in (jobs.read_day, jobs.nightly_dedup_compaction):
+        for day in (None, listings.agg(F.min("crawl_date")).first()[0], dt.date(1999, 1, 1)):
+            assert _sorted(job(spark, scratch, day).collect()) == _sorted(job(spark, sf001, day).collect())
+    plan = jobs.read_day(spark, scratch, "2026-10-26")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(crawl_date" in plan
+
+
+def test_validation_passes_good_rows_on(spark, sf001, scratch):
+    listings = read_listings(spark, sf001)
+    bad = quality.split_listings(listings, f"{scratch}/checked")
+    good = spark.read.parquet(f"{scratch}/checked/listings")
+    reasons = {r.id for r in bad.collect()}
+    assert reasons and good.columns == listings.columns
+    assert _sorted(good.collect()) == _sorted(r for r in listings.collect() if r.id not in reasons)

@@ -61,11 +61,10 @@ def _sorted(rows):
 def test_daily_counts_survive_restart(spark, sf001, scratch, landed):
     folder, moved = landed
     out = os.path.join(scratch, "out")
-    stream = streams.read_listing_stream(spark, folder, max_files_per_trigger=1)
-    streams.run_to_sink(spark, streams.stream_daily_counts(stream), out, ["crawl_date"])
+    streams.stream_daily_counts(streams.read_listing_stream(spark, folder, max_files_per_trigger=1), out)
     _release(moved)
-    stream = streams.read_listing_stream(spark, folder, max_files_per_trigger=1)
-    final = streams.run_to_sink(spark, streams.stream_daily_counts(stream), out, ["crawl_date"])
+    streams.stream_daily_counts(streams.read_listing_stream(spark, folder, max_files_per_trigger=1), out)
+    final = streams.read_daily_counts(spark, out)
     assert _sorted(final.collect()) == _sorted(daily_listing_count(read_listings(spark, sf001)).collect())
 
 
