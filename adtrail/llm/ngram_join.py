@@ -9,8 +9,10 @@ ordered from rare to frequent, few documents meet by chance. The join works in t
 2. Each node posts the prefix of its ordered set, by class of length. All nodes that share an
    n-gram there gather under the smallest of them, so a pair that shares fifty n-grams still meets once or twice, and a group
    of a thousand copies costs a thousand rows, not half a million pairs.
-3. Gathered nodes are compared: length, positional and suffix filters first, then the sets. Large
-   gatherings are cut into tiles, each pair of tiles a task of its own.
+3. Gathered nodes are compared, first by a few bytes each: their sizes and how many n-grams fall into
+   each of some bins. Two sets that differ more there than the threshold allows can't link. Texts are
+   fetched only for nodes that still have a partner, and compared by positional and suffix filters,
+   then by their sets. Large gatherings are cut into tiles, each pair of tiles a task of its own.
 4. Links become components.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +87,18 @@ def _node_keys(sets: list[np.ndarray]) -> np.ndarray:
     return textblocks.mix(total[ends[1:]] - total[ends[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
+def _bins(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams of each set fall into each bin, up to 65,535; that bound never makes two sets
+    differ more than they do."""
+    owner, flat = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    counts = np.bincount(owner * BINS + (flat % np.uint64(BINS)).astype(np.int64), minlength=len(sets) * BINS)
+    return np.minimum(counts, 0xFFFF).astype("<u2").reshape(-1, BINS)
+
+
 def _summarise(rule: Rule):
+    """One row per document with its set's ``size``, ``node`` key and ``counts`` by bin; at the end of a
+    task, rows with ``part`` and the ``counts`` of n-grams in that part of the common order's table."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["doc_id", "size", "node", "part", "counts"], np.zeros(SLOTS, np.int64)
         for block in textblocks.blocks(batches):
@@ -92,7 +106,8 @@ def _summarise(rule: Rule):
             counts += np.bincount((np.concatenate(sets) >> _SHIFT).astype(np.int64), minlength=SLOTS)
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_node_keys(sets)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+                [block.rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_node_keys(sets)), pa.nulls(n, pa.int32()),
+                 pa.array([b.tobytes() for b in _bins(sets)], pa.binary())], names)
         parts = [np.minimum(c, 0xFFFFFFFF).astype("<u4").tobytes() for c in np.split(counts, SLOT_PARTS)]
         none = pa.nulls(SLOT_PARTS, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(SLOT_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
@@ -176,7 +191,7 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, rule: R
         rule.prefix(size)[a], rule.prefix(size)[b]) >= needed)
     a, b, needed, both = a[fits], b[fits], needed[fits], both[fits]
     # Suffix: sets that differ more within hashed bins than the threshold allows can't link.
-    bins = np.bincount(owner * BINS + (flat % np.uint64(BINS)).astype(np.int64), minlength=n * BINS).reshape(n, BINS)
+    bins = _bins(sets).astype(np.int32)
     fits = np.concatenate([np.abs(bins[a[i:i + 50_000]] - bins[b[i:i + 50_000]]).sum(axis=1) for i in range(0, len(a), 50_000)] or [both]) <= both - 2 * needed
     a, b, needed = a[fits], b[fits], needed[fits]
     if not len(a):
@@ -204,6 +219,48 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> list[tuple[int, int]]:
     return kept
 
 
+def may_link(size: np.ndarray, bins: np.ndarray, side: np.ndarray, crossed: bool, rule: Rule) -> np.ndarray:
+    """Which sets of a tile could link with another one, or in a ``crossed`` tile with one of the other
+    side, by their sizes and bins alone."""
+    hopeful = np.zeros(len(size), bool)
+    for i in range(0, len(size), 64):
+        rows = slice(i, i + 64)
+        both = size[rows, None] + size
+        needed = -(-rule.percent * both // (100 + rule.percent))
+        fits = np.minimum(size[rows, None], size) >= needed
+        fits &= side[rows, None] != side if crossed else np.arange(len(size))[rows, None] != np.arange(len(size))
+        a, b = np.nonzero(fits)
+        near = np.abs(bins[a + i] - bins[b]).sum(axis=1) <= (both - 2 * needed)[a, b]
+        hopeful[a[near] + i] = True
+    return hopeful
+
+
+def _hopeful(rule: Rule):
+    """Rows of each tile that could link with another one; rows come sorted by tile."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in chain(batches, (None,)):
+            parts = [t for t in (rest, None if batch is None else pa.table(batch)) if t is not None]
+            if not parts:
+                return
+            rows = pa.concat_tables(parts).combine_chunks()
+            tiles = rows["tile"].combine_chunks().dictionary_encode()
+            code = tiles.indices.to_numpy()
+            cuts = np.flatnonzero(np.diff(code, prepend=-1, append=-1))
+            # The last tile may go on in the next batch.
+            done = cuts if batch is None else cuts[:-1]
+            size, side = rows["size"].to_numpy(), rows["side"].to_numpy()
+            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
+            kept = [np.flatnonzero(may_link(size[a:b], bins[a:b], side[a:b], tiles.dictionary[code[a]].as_py()[-1] == "x", rule)) + a
+                    for a, b in zip(done.tolist(), done[1:].tolist())]
+            found = rows.select(["tile", "node", "side"]).take(pa.array(np.concatenate(kept) if kept else np.empty(0, np.int64)))
+            yield from found.to_batches()
+            rest = rows.slice(int(done[-1])) if len(done) else rows
+
+    return run
+
+
 def _verify(rule: Rule, counts: np.ndarray):
     """Links within tiles; rows come sorted by tile."""
 
@@ -258,12 +315,15 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     summary = materialize(docs.mapInArrow(_summarise(rule), "doc_id long, size long, node long, part int, counts binary"))
     counted = summary.where("part IS NOT NULL").select("part", "counts").repartition(min(parts, SLOT_PARTS), "part").mapInArrow(_add_up, "part int, counts binary")
     counts = np.concatenate([np.frombuffer(r.counts, "<f4") for r in sorted(counted.collect())])
-    sizes = summary.where("part IS NULL").select("doc_id", "size", "node")
+    sizes = summary.where("part IS NULL").select("doc_id", "size", "node", F.col("counts").alias("bins"))
 
     filled = docs.where("doc_id IS NOT NULL")
     tiles = _tiles(filled.mapInArrow(_post(rule, counts), "gram long, node long, size int"))
-    nodes = sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
-    texts = tiles.join(nodes, "node").withColumnRenamed("first", "doc_id").join(filled, "doc_id")
+    nodes = sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bins").alias("bins"))
+    near = tiles.join(nodes, "node").select("tile", "node", "side", "size", "bins").repartition(parts, "tile").sortWithinPartitions("tile")
+    near = materialize(near.mapInArrow(_hopeful(rule), "tile string, node long, side int"))
+    nodes = nodes.select("node", "first")
+    texts = near.join(nodes, "node").withColumnRenamed("first", "doc_id").join(filled, "doc_id")
     links = texts.select("tile", "node", "side", "text").repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_verify(rule, counts), "a long, b long")
     named = components(links).join(nodes, "node")
     least = named.groupBy("component").agg(F.min("first").alias("least"))

@@ -304,3 +304,30 @@ def test_hash_tables_grow_and_are_kept_once():
         assert textblocks.SliceHashes(raw[:size])(np.array([0]), np.array([1])) == textblocks.SliceHashes(raw[:1])(np.array([0]), np.array([1]))
     assert textblocks.SliceHashes(raw[100:900])(np.array([0]), np.array([800])) == whole
     assert len(textblocks._powers) == 2 and len(textblocks._powers[0]) < 4_500_000
+
+
+def test_large_group_of_near_copies_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_NODES", 40)
+    draw = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = {}
+    for i in range(300):
+        # Each copy has one word of its own; two of them share 113 of 123 three-word shingles or more.
+        own = base.copy()
+        own[draw.randrange(120)] = f"own{i}"
+        texts[i] = " ".join(own)
+    texts |= {i: " ".join(draw.choices(base, k=120)) for i in range(300, 600)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs, ngram_join.Rule(3, 90)).collect()}
+    assert {found[i] for i in range(300)} == {0}
+    assert all(found[i] == i for i in range(300, 600))
+
+
+def test_bins_keep_every_linked_pair():
+    draw = np.random.default_rng(4)
+    base = np.unique(draw.integers(0, 1 << 63, 400, np.uint64))
+    sets = [np.unique(np.concatenate([base[n:], draw.integers(0, 1 << 63, n, np.uint64)])) for n in range(0, 60, 3)] + [base[:5], base[:5]]
+    rule, size, side = ngram_join.Rule(3, 90), np.array([len(s) for s in sets]), np.zeros(len(sets), int)
+    linked = {i for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 10 * len(np.intersect1d(a, b)) >= 9 * len(np.union1d(a, b))}
+    hopeful = ngram_join.may_link(size, ngram_join._bins(sets).astype(np.int32), side, False, rule)
+    assert linked <= set(np.flatnonzero(hopeful).tolist())
