@@ -29,15 +29,18 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import textblocks
 from adtrail.llm.components import components
-from adtrail.session import materialize
+from adtrail.session import materialize, work_dir
 
 #: Counters of the n-gram order: 4 MB for each task and for the driver, at any size of corpus.
 SLOTS, SLOT_PARTS = 1 << 20, 64
 _SHIFT = np.uint64(64 - 20)
 #: Most n-grams and nodes of one side of a tile.
 TILE_GRAMS, TILE_NODES = 400_000, 1500
-#: Bins of the suffix filter.
-BINS = 32
+#: Bins that n-grams are counted in to tell sets apart.
+BINS = 64
+
+
+_NEAR = "tile string, node long, side int, doc_id long"
 
 
 @dataclass(frozen=True)
@@ -254,7 +257,7 @@ def _hopeful(rule: Rule):
             bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
             kept = [np.flatnonzero(may_link(size[a:b], bins[a:b], side[a:b], tiles.dictionary[code[a]].as_py()[-1] == "x", rule)) + a
                     for a, b in zip(done.tolist(), done[1:].tolist())]
-            found = rows.select(["tile", "node", "side"]).take(pa.array(np.concatenate(kept) if kept else np.empty(0, np.int64)))
+            found = rows.select(["tile", "node", "side", "doc_id"]).take(pa.array(np.concatenate(kept) if kept else np.empty(0, np.int64)))
             yield from found.to_batches()
             rest = rows.slice(int(done[-1])) if len(done) else rows
 
@@ -320,10 +323,13 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     filled = docs.where("doc_id IS NOT NULL")
     tiles = _tiles(filled.mapInArrow(_post(rule, counts), "gram long, node long, size int"))
     nodes = sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bins").alias("bins"))
-    near = tiles.join(nodes, "node").select("tile", "node", "side", "size", "bins").repartition(parts, "tile").sortWithinPartitions("tile")
-    near = materialize(near.mapInArrow(_hopeful(rule), "tile string, node long, side int"))
+    near = tiles.join(nodes, "node").select("tile", "node", "side", "size", "bins", F.col("first").alias("doc_id"))
+    near = near.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_hopeful(rule), _NEAR)
+    # Stored as a table, so that the join knows its size: texts are shuffled by id only if it is large.
+    folder = work_dir(docs.sparkSession, "near") + "/rows"
+    near.write.parquet(folder)
+    texts = docs.sparkSession.read.schema(_NEAR).parquet(folder).join(filled, "doc_id")
     nodes = nodes.select("node", "first")
-    texts = near.join(nodes, "node").withColumnRenamed("first", "doc_id").join(filled, "doc_id")
     links = texts.select("tile", "node", "side", "text").repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_verify(rule, counts), "a long, b long")
     named = components(links).join(nodes, "node")
     least = named.groupBy("component").agg(F.min("first").alias("least"))
