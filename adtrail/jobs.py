@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from adtrail import LOCAL_TZ
 from adtrail.functions.text import local_date
-from adtrail.operators import analytics, catalog, clean, coverage, dedup, models, quality, similarity, stats, truncate
-from adtrail.plans.archive import ArchiveRun, with_storage_ids
+from adtrail.operators import analytics, catalog, clean, coverage, dedup, matching, models, quality, similarity, stats, truncate
+from adtrail.plans.archive import ArchiveRun, complete_listings, with_storage_ids
 from adtrail.session import work_dir
 from adtrail.sources import category_list, daily, late_days, runlog, snapshot, state, tables
 from adtrail.streaming import ingest
@@ -229,6 +229,20 @@ def validate_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("fetch_id", "reasons")
 
 
+def markup_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived run, how often each card field came out empty, beside the runs before."""
+    return quality.markup_drift(_archive(spark, root).parsed)
+
+
+def complete_daily_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Archived and stored crawls together as one table by crawl day, without repeats."""
+    rows = complete_listings(tables.read_pages(spark, root), tables.read_runs(spark, root), _articles(spark, root))
+    out = work_dir(spark, "complete")
+    daily.write_daily(rows, out, "listings")
+    return daily.read_daily(spark, out, "listings", rows.schema).select(
+        "source", "source_id", "card_pos", "crawl_date", "crawl_timestamp", "link", "sub_category", "price")
+
+
 def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archived pages streamed into stored listings and lane statistics, restart-safe."""
     out = work_dir(spark, "ingest")
@@ -366,6 +380,16 @@ def category_split_plan(spark: SparkSession, root: str) -> DataFrame:
     return coverage.category_split_plan(_articles(spark, root), tables.read_postal_areas(spark, root))
 
 
+def adaptive_crawl_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, pages and lost listings per lane if it were revisited by need, or every hour."""
+    return coverage.adaptive_crawl_schedule(_articles(spark, root))
+
+
+def wanted_ad_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Per wanted ad, the offers that satisfy it and the cheapest of them."""
+    return matching.wanted_ad_matches(_articles(spark, root))
+
+
 def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Per listing link: first and last sighting, days and runs seen."""
     return analytics.listing_lifetime(_articles(spark, root))
@@ -499,6 +523,11 @@ def lane_revisit_interval(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lane_revisit_interval(_articles(spark, root))
 
 
+def bargain_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that cost half of what listings with similar titles cost, or less."""
+    return matching.bargain_listings(tables.read_listing_texts(spark, root))
+
+
 def price_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted price of each held-out listing from its text, category, tags and seller type."""
     return models.price_prediction(tables.read_listing_texts(spark, root))

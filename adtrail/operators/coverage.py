@@ -6,6 +6,10 @@ seen only if it fits in there, so a list that fills sooner than it is crawled ag
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,3 +94,51 @@ def crawl_coverage_gaps(listings: DataFrame, runs: DataFrame) -> DataFrame:
                 F.greatest(gap, gap * 0).alias("gap_seconds"),
                 F.coalesce(F.col("_pages") >= F.col("max_pages"), F.lit(False)).alias("hit_page_limit"))
     )
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How a lane is revisited: the first interval, its bounds while it adapts, and what a visit can
+    see."""
+
+    first_interval: int = 3600
+    shortest: int = 600
+    longest: int = 86_400
+    page_size: int = 25
+    max_pages: int = 50
+
+    def replay(self, posted: np.ndarray, so_far: np.ndarray, adaptive: bool) -> tuple[int, int, int]:
+        """Visits, pages opened and listings lost, given ascending posting times with the number of
+        listings up to each."""
+        visits = pages = lost = seen = 0
+        interval, now = self.first_interval, int(posted[0]) + self.first_interval
+        while True:
+            place = np.searchsorted(posted, now, "right")
+            found, seen = int(so_far[place - 1]) - seen, int(so_far[place - 1])
+            opened = min(max(-(-found // self.page_size), 1), self.max_pages)
+            visits, pages, lost = visits + 1, pages + opened, lost + max(found - self.max_pages * self.page_size, 0)
+            if now >= posted[-1]:
+                return visits, pages, lost
+            if adaptive:
+                interval = min(max(interval * 2 if opened == 1 else interval // 2, self.shortest), self.longest)
+            now += interval
+
+
+def adaptive_crawl_schedule(listings: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
+    """What an adaptive revisit schedule and a steady one would have cost and missed in each lane.
+
+    The adaptive one doubles its interval after a visit that opened a single page and halves it after
+    any other. Lanes are replayed from their counts by posting time, which are as many as there were
+    moments of posting, however busy the lane."""
+    seen = listings.where(F.col("link").isNotNull() & (F.col("timestamp") > 0))
+    posted = seen.groupBy("lane_url", "link").agg(F.min("timestamp").alias("posted"))
+    moments = posted.groupBy("lane_url", "posted").agg(F.count(F.lit(1)).alias("n"))
+    names = ["n_links", *[f"{kind}_{what}" for kind in ("adaptive", "hourly") for what in ("visits", "pages", "lost")]]
+
+    def replay(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by("posted")
+        times, so_far = lane["posted"].to_numpy(), np.cumsum(lane["n"].to_numpy())
+        row = [int(so_far[-1]), *schedule.replay(times, so_far, True), *schedule.replay(times, so_far, False)]
+        return pa.table({"lane_url": lane["lane_url"][:1], **{name: [value] for name, value in zip(names, row)}})
+
+    return moments.groupBy("lane_url").applyInArrow(replay, ", ".join(["lane_url string", *(f"{name} long" for name in names)]))

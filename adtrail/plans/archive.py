@@ -16,10 +16,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail import LOCAL_TZ, SITE_ORIGIN
+from adtrail import LOCAL_TZ, SITE_ORIGIN, schemas
 from adtrail.operators import extract
 from adtrail.operators.catalog import first_subcategories
 from adtrail.operators.clean import normalize_listings
+from adtrail.operators.dedup import dedup_listings
 from adtrail.operators.lanes import attach_lane_context, build_lanes, chain_pages, recover_page_lanes
 from adtrail.operators.stats import run_summary_from_lanes
 from adtrail.operators.truncate import truncate_lanes
@@ -176,3 +177,19 @@ def with_storage_ids(listings: DataFrame) -> DataFrame:
     """A storage id that is unique and stable across replays: the page's fetch id times
     a million plus the card's position."""
     return listings.withColumn("id", F.col("fetch_id") * 1_000_000 + F.col("card_pos"))
+
+
+def complete_listings(pages: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """All listings of all runs, the first of each crawl day, link and sub-category.
+
+    A run left either stored listings or archived pages. Pages are worked through only for runs that
+    stored nothing. Rows have every column of a stored listing, ``source`` (``store`` or ``archive``) and
+    ``source_id``, the row's storage id or its page's fetch id; archived ones have no landing time."""
+    # Eight bytes per run, so that pages are never shuffled with their HTML.
+    stored_runs = F.broadcast(stored.select("crawl_timestamp").distinct())
+    crawls = ArchiveRun(pages.join(stored_runs, "crawl_timestamp", "left_anti"), runs)
+    archived = with_storage_ids(crawls.listings).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    names = schemas.LISTINGS.fieldNames()
+    return dedup_listings(
+        stored.select(*names, F.lit("store").alias("source"), F.col("id").alias("source_id"))
+        .unionByName(archived.select(*names, F.lit("archive").alias("source"), F.col("fetch_id").alias("source_id"))))

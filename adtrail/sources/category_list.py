@@ -32,13 +32,6 @@ def _version(log: DataFrame) -> str | None:
     return log.agg(F.max_by("version", "merged_at")).first()[0]
 
 
-def first_catalogues(pages: DataFrame) -> DataFrame:
-    """Each run's catalogue page with the smallest fetch id, found without reading HTML."""
-    catalogues = catalog_pages(pages)
-    first = catalogues.groupBy("crawl_timestamp").agg(F.min("fetch_id").alias("fetch_id"))
-    return catalogues.join(first.select("fetch_id"), "fetch_id", "left_semi")
-
-
 def merge_catalogues(pages: DataFrame, folder: str) -> int:
     """Merge the catalogues among the archived ``pages`` that were not merged before, and return how
     many there were. Only those are parsed; with none, nothing is written.
@@ -48,7 +41,11 @@ def merge_catalogues(pages: DataFrame, folder: str) -> int:
     twice in a catalogue counts once, by its first place."""
     spark = pages.sparkSession
     log = _log(spark, folder)
-    new = materialize(extract.parse_pages(first_catalogues(pages.join(log, "crawl_timestamp", "left_anti"))))
+    # Eight bytes per run, so that pages are never shuffled with their HTML.
+    merged_runs = F.broadcast(log.select("crawl_timestamp"))
+    parsed = materialize(extract.parse_pages(catalog_pages(pages).join(merged_runs, "crawl_timestamp", "left_anti")))
+    first = parsed.groupBy("crawl_timestamp").agg(F.min("fetch_id").alias("fetch_id"))
+    new = parsed.join(first.select("fetch_id"), "fetch_id", "left_semi")
     n_new = new.count()
     if not n_new:
         return 0

@@ -1,13 +1,15 @@
 """Coverage gaps, busy categories, stop limits and blocking, on made-up crawls with known answers."""
 
+import datetime as dt
 import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.operators import coverage, extract, stats, truncate
-from adtrail.plans.archive import ArchiveRun
+from adtrail.operators import coverage, extract, quality, stats, truncate
+from adtrail.operators.dedup import dedup_listings
+from adtrail.plans.archive import ArchiveRun, complete_listings
 from adtrail.sources import tables
 from tests.archives import SITE, T, catalogue, listings_table, pages_table, result_page, runs_table
 
@@ -124,3 +126,61 @@ def test_slots_do_not_change_the_shortest_fill(spark, monkeypatch):
         monkeypatch.setattr(coverage, "SLOT_SECONDS", slot)
         results.append((size, *coverage.shortest_fill(times, ["g"], size).first()[1:]))
     assert set(results) == {(1, 6, 1), (3, 6, 3592), (6, 6, None)}
+
+
+def _visits(posted, adaptive, page_size=2, max_pages=3):
+    """Second by second: what each schedule sees of the given posting times."""
+    visits = pages = lost = 0
+    interval, now, new = 10, min(posted), 0
+    due = now + interval
+    while True:
+        new += posted.count(now)
+        if now == due:
+            opened = next((p for p in range(1, max_pages) if p * page_size >= new), max_pages)
+            visits, pages, lost, new = visits + 1, pages + opened, lost + max(0, new - page_size * max_pages), 0
+            if now >= max(posted):
+                return visits, pages, lost
+            if adaptive:
+                interval = min(interval * 2, 40) if opened == 1 else max(interval // 2, 3)
+            due += interval
+        now += 1
+
+
+def test_schedules_match_a_walk_through_time(spark):
+    draw = random.Random(8)
+    lanes = {lane: [T + int(draw.betavariate(2, 5) * 500) for _ in range(n)] for lane, n in {"A": 150, "B": 20, "C": 1}.items()}
+    rows = [{"lane_url": lane, "link": f"{lane}{i}", "timestamp": t} for lane, times in lanes.items() for i, t in enumerate(times)]
+    later = [row | {"timestamp": row["timestamp"] + 50} for row in rows[::3]]
+    odd = [{"lane_url": "A", "link": None, "timestamp": T}, {"lane_url": "A", "link": "x", "timestamp": 0}, {"lane_url": "D", "link": "x"}]
+    schedule = coverage.Schedule(first_interval=10, shortest=3, longest=40, page_size=2, max_pages=3)
+    found = {r.lane_url: tuple(r)[1:] for r in coverage.adaptive_crawl_schedule(listings_table(spark, rows + later + odd), schedule).collect()}
+    assert found == {lane: (len(times), *_visits(times, True), *_visits(times, False)) for lane, times in lanes.items()}
+    assert found["A"][3] or found["A"][6]
+
+
+def test_markup_drift(spark):
+    page = lambda fetch, run, url, html: (fetch, url, "results", run, run, None, None, html)
+    whole = result_page([1, 2])
+    rows = [page(1, T, "a", whole), page(2, T, "b", result_page([])), page(3, T, "a", result_page([])),
+            page(4, T + 1, "a", whole.replace(">Ad 1<", "> \xa0<")), page(5, T + 2, "a", result_page([])), page(6, T + 3, "a", whole)]
+    parsed = extract.parse_pages(pages_table(spark, rows))
+    found = {(r.crawl_timestamp - T, r.field): tuple(r)[2:] for r in quality.markup_drift(parsed, n_runs=2).collect()}
+    assert len(found) == 4 * 8
+    assert [found[run, "card"] for run in range(4)] == [(2, 1, 0.5, None), (1, 0, 0.0, 0.5), (1, 1, 1.0, 1 / 3), (1, 0, 0.0, 0.5)]
+    assert [found[run, "name"] for run in range(4)] == [(2, 0, 0.0, None), (2, 1, 0.5, 0.0), (0, 0, None, 0.25), (2, 0, 0.0, 0.5)]
+    assert found[1, "price_text"] == (2, 2, 1.0, 1.0)
+
+
+def test_complete_listings_join_both_kinds_of_runs(spark):
+    pages = [*_one_lane(spark, [[1, 2], [2, 3]])]
+    # The same pages again for a run that stored its listings: they must not count.
+    pages += [(r[0] + 100, r[1], r[2], T + 50, T + 50, *r[5:]) for r in pages]
+    day = dt.date(2021, 12, 29)
+    stored = [{"id": i, "crawl_timestamp": T + 50, "crawl_date": day, "link": link, "sub_category": sub, "fetched_at": T + 60}
+              for i, (link, sub) in enumerate([(f"{SITE}/ad/2", "Tische"), (f"{SITE}/ad/2", "Stühle"), (f"{SITE}/ad/9", "Tische"), (f"{SITE}/ad/9", "Tische"), (None, "Tische")])]
+    table = listings_table(spark, stored)
+    found = complete_listings(pages_table(spark, pages), runs_table(spark, T, T + 50), table)
+    assert sorted((r.source, r.source_id, r.card_pos or 0) for r in found.collect()) == [
+        ("archive", 2, 1), ("archive", 2, 2), ("archive", 3, 2), ("store", 1, 0), ("store", 2, 0), ("store", 4, 0)]
+    alone = complete_listings(pages_table(spark, pages).limit(0), runs_table(spark, T), table)
+    assert {r.id for r in alone.collect()} == {r.id for r in dedup_listings(table).collect()}
