@@ -12,7 +12,8 @@ All steps are DataFrame expressions:
    fail are compared with all lines of the band, gathered into small arrays.
 3. Links become components, of which the first line of the first document stays.
 
-Lines are told apart by 63-bit hashes; equal lines are one row from the first aggregation on.
+Lines are told apart by 63-bit hashes, the shingles of two compared lines by 32-bit ones, which keeps
+what is shuffled small. Equal lines are one row from the first aggregation on.
 """
 
 from __future__ import annotations
@@ -55,9 +56,9 @@ def _shingles() -> Column:
 
 def _minima(lines: DataFrame) -> DataFrame:
     """MinHash signature of each distinct reading: ``line`` (its hash), ``m0`` and so on."""
-    hashed = lines.select("line", F.explode(_shingles()).alias("shingle")).select("line", F.xxhash64("shingle").alias("h"))
+    hashed = lines.select("line", F.explode(_shingles()).alias("shingle")).select("line", F.hash("shingle").alias("h"))
     # Exclusive or with a constant reorders the hashes; each constant gives another minimum.
-    masks = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
+    masks = [F.hash(F.lit(i)) for i in range(BANDS * ROWS)]
     return hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(m)).alias(f"m{i}") for i, m in enumerate(masks)))
 
 
@@ -109,7 +110,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     nodes = materialize(shared.select("line").distinct())
     wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_LINES else nodes
     texts = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
-    sets = materialize(texts.select("line", F.array_distinct(F.transform(_shingles(), lambda s: F.xxhash64(s))).alias("set")))
+    sets = materialize(texts.select("line", F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s))).alias("set")))
     pairs = shared.where("line <> centre").select("centre", "line").distinct().join(sets, "line")
     pairs = pairs.join(sets.select(F.col("line").alias("centre"), F.col("set").alias("other")), "centre")
     judged = materialize(pairs.select("centre", "line", _alike(F.col("set"), F.col("other"), similarity).alias("alike")))
