@@ -15,6 +15,7 @@ from adtrail import LOCAL_TZ
 from adtrail.functions.text import local_date, local_hour
 from adtrail.operators.dedup import DEDUP_KEYS, dedup_listings, null_safe_join
 from adtrail.schemas import ARRIVAL_ORDER
+from adtrail.session import materialize
 
 
 def _arrival() -> F.Column:
@@ -201,27 +202,21 @@ def run_gap_report(runs: DataFrame, threshold: int = 21600) -> DataFrame:
 
 def lane_overlap(listings: DataFrame) -> DataFrame:
     """Per lane and run after the lane's first: distinct links, those also seen in the
-    lane's previous run, and their share."""
-    runs = listings.select("lane_url", "crawl_timestamp").distinct()
-    w = Window.partitionBy("lane_url").orderBy("crawl_timestamp")
-    runs = runs.withColumn("prev_crawl_timestamp", F.lag("crawl_timestamp").over(w)).where(
-        F.col("prev_crawl_timestamp").isNotNull())
-    links = listings.where(F.col("link").isNotNull()).select("lane_url", "crawl_timestamp", "link").distinct()
-    counts = links.groupBy("lane_url", "crawl_timestamp").agg(F.count(F.lit(1)).alias("n_links"))
-    current = links.join(runs, ["lane_url", "crawl_timestamp"])
-    previous = links.select("lane_url", F.col("crawl_timestamp").alias("prev_crawl_timestamp"), "link")
-    seen = (
-        current.join(previous, ["lane_url", "prev_crawl_timestamp", "link"], "left_semi")
-        .groupBy("lane_url", "crawl_timestamp").agg(F.count(F.lit(1)).alias("n_seen"))
-    )
+    lane's previous run, and their share.
+
+    The listings are read once. Each link knows in which run its lane showed it last, and only the
+    counts by lane, run and that last run are compared with the lane's previous run."""
+    shown = listings.select("lane_url", "crawl_timestamp", "link").distinct()
+    by_link = Window.partitionBy("lane_url", "link").orderBy("crawl_timestamp")
+    counts = shown.withColumn("_last", F.lag("crawl_timestamp").over(by_link)).groupBy("lane_url", "crawl_timestamp", "_last").agg(
+        F.count("link").alias("_n"))
+    earlier = Window.partitionBy("lane_url").orderBy("crawl_timestamp").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        runs.join(counts, ["lane_url", "crawl_timestamp"], "left")
-        .join(seen, ["lane_url", "crawl_timestamp"], "left")
-        .select(
-            "lane_url", "crawl_timestamp", "prev_crawl_timestamp",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
-        )
+        counts.withColumn("prev_crawl_timestamp", F.max("crawl_timestamp").over(earlier))
+        .where(F.col("prev_crawl_timestamp").isNotNull())
+        .groupBy("lane_url", "crawl_timestamp", "prev_crawl_timestamp")
+        .agg(F.sum("_n").alias("n_links"),
+             F.sum(F.when(F.col("_last") == F.col("prev_crawl_timestamp"), F.col("_n")).otherwise(0)).alias("n_seen"))
         .withColumn("overlap", F.try_divide(F.col("n_seen"), F.nullif(F.col("n_links"), F.lit(0))).cast("double"))
     )
 
@@ -313,15 +308,18 @@ def top_priced_listings(listings: DataFrame, k: int = 10) -> DataFrame:
 
 def price_outliers(listings: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Daily distinct priced listings whose robust score ``|price - median| / MAD`` within
-    their sub-category exceeds ``threshold``. Medians are exact (the aggregate keeps one
-    counter per distinct price, not every row)."""
-    d = dedup_listings(listings).where(F.col("price").isNotNull()).select("id", "sub_category", "price")
-    med = d.groupBy("sub_category").agg(F.percentile("price", 0.5).alias("m"))
-    dev = d.join(med, "sub_category").withColumn("_dev", F.abs(F.col("price") - F.col("m")))
-    mad = dev.groupBy("sub_category").agg(F.percentile("_dev", 0.5).alias("d"))
+    their sub-category exceeds ``threshold``.
+
+    Medians are exact and come from the number of listings at each price, so no task ever holds a
+    sub-category's listings."""
+    d = materialize(dedup_listings(listings).where(F.col("price").isNotNull()).select("id", "sub_category", "price"))
+    counts = materialize(d.groupBy("sub_category", "price").agg(F.count(F.lit(1)).alias("n")))
+    med = counts.groupBy("sub_category").agg(F.percentile("price", 0.5, F.col("n")).alias("m"))
+    deviation = F.abs(F.col("price") - F.col("m"))
+    spread = counts.join(med, "sub_category").groupBy("sub_category", "m").agg(F.percentile(deviation, 0.5, F.col("n")).alias("d"))
     return (
-        dev.join(mad, "sub_category")
-        .withColumn("score", F.try_divide(F.col("_dev"), F.nullif(F.col("d"), F.lit(0.0))))
+        d.join(spread, "sub_category")
+        .withColumn("score", F.try_divide(deviation, F.nullif(F.col("d"), F.lit(0.0))))
         .where(F.col("score") > threshold)
         .select("id", "sub_category", "price", "score")
     )

@@ -134,10 +134,9 @@ def repost_clusters(listings: DataFrame) -> DataFrame:
             labels.select(F.col("link").alias("l2"), F.col("label").alias("lab2")).alias("j"),
             F.col("u.new") == F.col("j.l2"), "left",
         ).select("link", F.least("new", F.coalesce("lab2", "new")).alias("new"), "label")
-        step = materialize(jumped)
-        changed = step.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = materialize(step.select("link", F.col("new").alias("label")))
-        if changed == 0:
+        step = materialize(jumped.select("link", F.col("new").alias("label"), (F.col("new") != F.col("label")).alias("moved")))
+        labels = step.drop("moved")
+        if step.where("moved").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("link", F.col("label").alias("cluster_id"), "cluster_size")
