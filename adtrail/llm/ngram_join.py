@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import textblocks
 from adtrail.llm.components import components
-from adtrail.session import materialize, work_dir
+from adtrail.session import materialize
 
 #: Counters of the n-gram order: 4 MB for each task and for the driver, at any size of corpus.
 SLOTS, SLOT_PARTS = 1 << 20, 64
@@ -40,9 +40,6 @@ TILE_GRAMS, TILE_NODES = 400_000, 1500
 BINS = 64
 
 
-_NEAR = "tile string, node long, side int, doc_id long"
-
-
 @dataclass(frozen=True)
 class Rule:
     """Word n-grams of ``words`` words; link at a similarity of ``percent`` per cent or more."""
@@ -324,11 +321,13 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     tiles = _tiles(filled.mapInArrow(_post(rule, counts), "gram long, node long, size int"))
     nodes = sizes.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bins").alias("bins"))
     near = tiles.join(nodes, "node").select("tile", "node", "side", "size", "bins", F.col("first").alias("doc_id"))
-    near = near.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_hopeful(rule), _NEAR)
-    # Stored as a table, so that the join knows its size: texts are shuffled by id only if it is large.
-    folder = work_dir(docs.sparkSession, "near") + "/rows"
-    near.write.parquet(folder)
-    texts = docs.sparkSession.read.schema(_NEAR).parquet(folder).join(filled, "doc_id")
+    near = near.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_hopeful(rule), "tile string, node long, side int, doc_id long")
+    near = materialize(near)
+    # Most documents are near to none. They are told by a hash of their id, of SLOTS values at most, so
+    # the broadcast is bounded; a document kept by chance drops out in the join.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    wanted = filled.select("*", slot).join(F.broadcast(near.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    texts = near.join(wanted, "doc_id")
     nodes = nodes.select("node", "first")
     links = texts.select("tile", "node", "side", "text").repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_verify(rule, counts), "a long, b long")
     named = components(links).join(nodes, "node")
