@@ -170,13 +170,15 @@ def _features(docs: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each: int = 1500, pool: int = 3000, most_bytes: int = 50_000) -> Model:
     """Learn from ``labels.quality`` (1: good) on bounded samples: ``each`` labelled documents per
-    class and a ``pool`` of unlabelled ones, of at most ``most_bytes`` bytes each."""
+    class and a ``pool`` of unlabelled ones, of at most ``most_bytes`` bytes each. ``usable`` restricts
+    the labelled ids for everything that is learnt, the share of good documents included."""
     docs = docs.select("doc_id", "text", *(c for c in PAGE_COLUMNS if c in docs.columns))
     rows = sorted(_features(samples.labelled(docs, labels, "quality", each, most_bytes, usable)).collect(), key=lambda r: r.doc_id)
     free = docs.where(F.octet_length("text") <= most_bytes).select(F.col("doc_id").cast("long")).join(labels.select(F.col("doc_id").cast("long")), "doc_id", "left_anti")
     chosen = F.broadcast(samples.sample_ids(free, pool).distinct())
     unlabelled = sorted(_features(docs.join(chosen, "doc_id")).collect(), key=lambda r: r.doc_id)
-    good, count = labels.where(F.col("quality").isin(0, 1)).agg(F.sum(F.col("quality").cast("long")), F.count("quality")).first()
+    known = labels if usable is None else labels.where(usable)
+    good, count = known.where(F.col("quality").isin(0, 1)).agg(F.sum(F.col("quality").cast("long")), F.count("quality")).first()
     share = ((good or 0) + 1) / (count + 2)
     view = lambda rows, name, width: np.array([r[name] for r in rows], np.float64).reshape(-1, width)
     both = lambda rows: [view(rows, "content", CONTENT_PLACES), view(rows, "page", PAGE_PLACES)]
