@@ -2,64 +2,70 @@
 
 All steps are DataFrame expressions:
 
-1. A line's shingles are the characters from the start of each word on, in long words and scripts
-   without spaces those from each character on. A short line has few words, so it is also read from
-   each character on, and two short lines are alike if either reading says so. The hashes give ten
-   minima per distinct line, two for each of five bands, so lines as similar as the threshold
-   share a band in 99 of 100 cases.
+1. A line's shingles are its runs of twelve characters, from every character on and by the same rule
+   for lines of all lengths. Texts are read in UTF-32, where a run is a slice of bytes found without
+   walking the line. Their hashes give ten minima per distinct line, two for each of five bands, so
+   lines as similar as the threshold share a band in 99 of 100 cases.
 2. Lines that share a band are compared with the band's first line by the exact Jaccard similarity
-   of their shingles, so a band of many alike lines costs its lines, not its pairs. Those that
-   fail are compared with all lines of the band, gathered into small arrays.
-3. Links become components, of which the first line of the first document stays.
-
-Lines are told apart by 63-bit hashes, the shingles of two compared lines by 32-bit ones, which keeps
-what is shuffled small. Equal lines are one row from the first aggregation on.
+   of their shingles, so a band of many alike lines costs its lines, not its pairs.
+3. Links become components. Where lines of several components still share a band, they are gathered
+   into small arrays, and lines of different components are compared: first within each array,
+   then, by the components found so far, between the arrays of a band.
+4. The first line of the first document of each component stays.
+
+Lines are told apart by 64-bit hashes, their shingles by 32-bit ones, which are made where lines are
+compared; only texts are shuffled. Equal lines are one row from the first aggregation on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.components import components
 from adtrail.session import materialize
 
 SHINGLE = 12
-#: Characters of scripts that put spaces between words. Thai, Lao, Tibetan, Burmese, Khmer, East Asian
-#: and some other scripts don't.
-SPACED = r"[!-\u0DFF\u10A0-\u16FF\u1800-\u194F\u1C00-\u2E7F]"
-#: Captures a shingle and goes on to the next word. Where more than a shingle of a word is left, or
-#: the script has no spaces, it goes on by one character, so that an insertion changes few shingles.
-BY_WORD = rf"(?=(\S.{{0,{SHINGLE - 1}}}))(?:{SPACED}{{1,{SHINGLE}}}+(?!{SPACED})|\S)"
-BY_CHARACTER = rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S"
-#: Most characters of a short line.
-SHORT = 150
 BANDS, ROWS = 5, 2
+#: Bytes of a character in UTF-32.
+WIDTH = 4
 #: Lines of a band that are gathered into one array.
 CHUNK = 64
 #: Most lines whose ids or places are broadcast (8 bytes each); more are shuffled.
 BROADCAST_LINES = 1_000_000
 
 
-def _readings(lines: DataFrame) -> DataFrame:
-    """Rows of ``line`` and ``content``: each line under its even id, to be read by words, and short
-    ones also under the odd id after it, to be read by characters."""
-    ids = F.when(F.length("content") <= SHORT, F.array("line", F.col("line") + 1)).otherwise(F.array("line"))
-    return lines.select(F.explode(ids).alias("line"), "content")
+def _starts(code: Column) -> Column:
+    """Where the shingles of a line in UTF-32 start. A line of fewer characters is one shingle."""
+    last = F.greatest(F.octet_length(code) - SHINGLE * WIDTH, F.lit(0)) + 1
+    return F.sequence(F.lit(1), last, F.lit(WIDTH))
+
+
+def _shingle(code: Column, start: Column) -> Column:
+    return F.hash(F.substring(code, start, F.lit(SHINGLE * WIDTH)))
 
 
-def _shingles() -> Column:
-    """The shingles of a reading, as an array."""
-    found = lambda pattern: F.regexp_extract_all("content", F.lit(pattern), F.lit(1))
-    return F.when(F.col("line") % 2 == 0, found(BY_WORD)).otherwise(found(BY_CHARACTER))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _minima(lines: DataFrame) -> DataFrame:
-    """MinHash signature of each distinct reading: ``line`` (its hash), ``m0`` and so on."""
-    hashed = lines.select("line", F.explode(_shingles()).alias("shingle")).select("line", F.hash("shingle").alias("h"))
+def _shingles(content: Column) -> Column:
+    """The set of a line's shingles, as an array of hashes."""
+    return _once(F.encode(content, "UTF-32"), lambda code: F.array_distinct(F.transform(_starts(code), lambda i: _shingle(code, i))))
+
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """Each distinct line's MinHash bands: ``line`` (its hash), ``b0`` and so on."""
+    coded = lines.select("line", F.encode("content", "UTF-32").alias("code"))
+    starts = coded.select("line", "code", F.explode(_starts(F.col("code"))).alias("start"))
+    hashed = starts.select("line", _shingle(F.col("code"), F.col("start")).alias("h"))
     # Exclusive or with a constant reorders the hashes; each constant gives another minimum.
     masks = [F.hash(F.lit(i)) for i in range(BANDS * ROWS)]
-    return hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(m)).alias(f"m{i}") for i, m in enumerate(masks)))
+    minima = hashed.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(m)).alias(f"m{i}") for i, m in enumerate(masks)))
+    return minima.select("line", *(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))).alias(f"b{b}") for b in range(BANDS)))
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
@@ -80,44 +86,75 @@ def _merged(sets: Column) -> Column:
     return F.aggregate(sets, F.array().cast("array<array<bigint>>"), add)
 
 
-def _within_bands(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links that connect every ``open`` line with all alike lines that share a band. Lines are
-    gathered into small arrays, and two arrays of a band give fewer links than they have lines."""
-    counted = rows.groupBy("band").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.max("open").alias("some")).where("some")
-    counted = counted.join(rows, "band").join(sets, "line")
+def _few(table: DataFrame) -> DataFrame:
+    """A materialized table of ids, broadcast in joins if it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_LINES else table
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component of each line by ``links`` (``label``; the line itself if it has none)."""
+    found = components(links).select(F.col("node").alias("line"), "component")
+    return members.join(found, "line", "left").select("band", "line", F.coalesce("component", "line").alias("label"))
+
+
+def _met(own: Column, other: Column, asked: Callable[[Column, Column], Column], similarity: float) -> Column:
+    """Groups of labels whose lines are alike, of lines in two arrays; ``asked`` tells by two labels
+    whether their lines are compared."""
+    read = lambda lines: F.transform(lines, lambda x: F.struct(x["label"].alias("label"), _shingles(x["content"]).alias("set")))
+
+    def groups(both: Column) -> Column:
+        alike = lambda y: F.filter(both["own"], lambda x: asked(x["label"], y["label"]) & _alike(x["set"], y["set"], similarity))
+        stars = F.transform(both["other"], lambda y: F.concat(F.array(y["label"]), F.transform(alike(y), lambda x: x["label"])))
+        return _merged(F.filter(stars, lambda star: F.size(star) > 1))
+
+    return _once(F.struct(read(own).alias("own"), read(other).alias("other")), groups)
+
+
+def _crossing(members: DataFrame, texts: DataFrame, similarity: float, across: bool) -> DataFrame:
+    """Links between the labels of alike lines that share a band and have different labels, of rows
+    with ``band``, ``line`` and ``label``. Lines are compared within small arrays, or ``across`` the
+    arrays of a band; two arrays give fewer links than they have labels."""
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    mixed = mixed.where(F.col("low") < F.col("high")).where(F.col("chunks") > (1 if across else 0)).select("band", "chunks")
+    rows = members.join(mixed, "band").join(texts, "line")
     chunk = F.pmod(F.xxhash64("line"), "chunks").alias("chunk")
-    chunks = materialize(counted.groupBy("band", chunk).agg(F.collect_list(F.struct("line", "set", "open")).alias("own")))
-    asking = chunks.select("band", F.filter("own", lambda x: x["open"]).alias("asking")).where(F.size("asking") > 0)
-    pairs = asking.join(chunks, "band")
-    # Two open lines ask for each other in turn; the larger one's question is enough.
-    asked = lambda x, y: (x["line"] < y["line"]) | ((x["line"] != y["line"]) & ~x["open"])
-    met = lambda y: F.transform(F.filter("own", lambda x: asked(x, y) & _alike(x["set"], y["set"], similarity)), lambda x: x["line"])
-    stars = pairs.select(F.filter(F.transform("asking", lambda y: F.concat(F.array(y["line"]), met(y))), lambda star: F.size(star) > 1).alias("stars"))
-    groups = stars.where(F.size("stars") > 0).select(F.explode(_merged(F.col("stars"))).alias("group"))
-    # All links lead to the smallest line, so that those of many arrays are often the same.
-    return groups.select(F.array_min("group").alias("a"), F.explode("group").alias("b")).where("a <> b").distinct()
+    chunks = rows.groupBy("band", chunk).agg(F.collect_list(F.struct("label", "content")).alias("own"))
+    if across:
+        chunks = materialize(chunks)
+        others = chunks.select("band", F.col("chunk").alias("later"), F.col("own").alias("other"))
+        pairs = chunks.join(others, "band").where("chunk < later")
+        groups = pairs.select(_met(F.col("own"), F.col("other"), lambda x, y: x != y, similarity).alias("groups"))
+    else:
+        groups = chunks.select(_met(F.col("own"), F.col("own"), lambda x, y: x < y, similarity).alias("groups"))
+    groups = groups.select(F.explode("groups").alias("group"))
+    # All links lead to the smallest label, so that those of many arrays are often the same.
+    return materialize(groups.select(F.array_min("group").alias("a"), F.explode("group").alias("b")).where("a <> b").distinct())
+
+
+def _within_bands(members: DataFrame, texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """``links`` and those that they lack to connect all alike lines that share a band, of rows with
+    ``band`` and ``line`` and of each line's ``content``."""
+    for across in (False, True):
+        links = links.union(_crossing(_labelled(members, links), texts, similarity, across))
+    return links
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links between distinct similar lines, as ``a`` and ``b``, of rows with ``line`` (an even
-    hash) and ``content``."""
-    lines = _readings(lines)
-    bands = F.array(*(F.xxhash64(F.lit(b), F.col("line") % 2 == 0, *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    band = Window.partitionBy("band")
-    shared = _minima(lines).select("line", F.explode(bands).alias("band"))
-    shared = shared.select("band", "line", F.min("line").over(band).alias("centre"), F.max("line").over(band).alias("last"))
-    shared = materialize(shared.where("centre <> last").drop("last"))
-    nodes = materialize(shared.select("line").distinct())
-    wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_LINES else nodes
-    texts = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
-    sets = materialize(texts.select("line", F.array_distinct(F.transform(_shingles(), lambda s: F.hash(s))).alias("set")))
-    pairs = shared.where("line <> centre").select("centre", "line").distinct().join(sets, "line")
-    pairs = pairs.join(sets.select(F.col("line").alias("centre"), F.col("set").alias("other")), "centre")
-    judged = materialize(pairs.select("centre", "line", _alike(F.col("set"), F.col("other"), similarity).alias("alike")))
-    failed = judged.where("NOT alike").select("centre", "line", F.lit(True).alias("failed"))
-    rest = shared.join(failed, ["centre", "line"], "left").select("band", "line", F.col("failed").isNotNull().alias("open"))
-    links = judged.where("alike").select(F.col("centre").alias("a"), F.col("line").alias("b")).union(_within_bands(rest, sets, similarity))
-    return links.select(F.col("a").bitwiseAND(-2).alias("a"), F.col("b").bitwiseAND(-2).alias("b"))
+    """Links that connect all similar lines, as ``a`` and ``b``, of rows with ``line`` (a hash) and
+    ``content``."""
+    bands = materialize(_bands(lines))
+    members = bands.select("line", F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("band"))
+    # The first line of a band, by partial aggregates: no task has to hold a band of many lines.
+    shared = members.groupBy("band").agg(F.min("line").alias("centre"), F.max("line").alias("last")).where("centre <> last").drop("last")
+    members = materialize(members.join(_few(materialize(shared)), "band"))
+    wanted = _few(materialize(members.select("line").distinct()))
+    texts = materialize(lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content")))
+    pairs = members.where("line <> centre").select("centre", "line").distinct().join(texts, "line")
+    pairs = pairs.join(texts.select(F.col("line").alias("centre"), F.col("content").alias("other")), "centre")
+    sets = F.struct(_shingles(F.col("content")).alias("own"), _shingles(F.col("other")).alias("other"))
+    alike = pairs.where(_once(sets, lambda both: _alike(both["own"], both["other"], similarity)))
+    links = materialize(alike.select(F.col("centre").alias("a"), F.col("line").alias("b")))
+    return _within_bands(members.select("band", "line"), texts, links, similarity)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -130,10 +167,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_dropped").withColumn("doc_id", F.col("doc_id").cast("long"))
     split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "content"))
-    lines = split.where(F.trim("content") != "").select("doc_id", "place", "content", F.shiftleft(F.xxhash64("content"), 1).alias("line"))
+    lines = split.where(F.trim("content") != "").select("doc_id", "place", "content", F.xxhash64("content").alias("line"))
     grouped = components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
-    small = F.broadcast(grouped) if grouped.count() <= BROADCAST_LINES else grouped
-    placed = lines.drop("content").join(small, "line", "left").select("doc_id", "place", F.coalesce("component", "line").alias("group"))
+    placed = lines.drop("content").join(_few(grouped), "line", "left").select("doc_id", "place", F.coalesce("component", "line").alias("group"))
     placed = materialize(placed)
     # The first line of a group, by partial aggregates: its document, then its place there. Most
     # lines are alone in their group and go no further.
@@ -147,10 +183,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     stay = F.array_except(F.sequence(F.lit(0), n_lines - 1), "gone")
-    # An array of one value splits a text once for all its lines.
-    split_once = F.array(F.split("text", "\n"))
-    joined = F.transform(split_once, lambda parts: F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(joined, F.lit(0)))
+    joined = _once(F.split("text", "\n"), lambda parts: F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(joined)
     # Other columns travel as one, so that no name of theirs clashes.
     rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row")).join(dropped, "doc_id", "left")
     cleaned = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]

@@ -251,14 +251,15 @@ def test_repeated_lines(spark):
 @pytest.mark.parametrize("chunk", [64, 4])
 def test_chains_of_lines_in_a_band_stay_whole(spark, monkeypatch, chunk):
     monkeypatch.setattr(lines, "CHUNK", chunk)
-    # In each band, neighbours in a shuffled order are alike and no others are.
+    # In each band, neighbours in a shuffled order share 9 of their 10 shingles and no others are alike.
     draw, rows, chains = random.Random(8), [], []
     for band in range(12):
         chain = draw.sample(range(100 * band, 100 * band + 100), 4 + band)
         chains.append(set(chain))
-        rows += [(band, line, list(range(10_000 * band + i, 10_000 * band + i + 10)), i % 5 > 0) for i, line in enumerate(chain)]
-    table = spark.createDataFrame(rows, "band long, line long, set array<long>, open boolean")
-    links = lines._within_bands(table.select("band", "line", "open"), table.select("line", "set"), 0.8)
+        rows += [(band, line, "".join(chr(0x4E00 + 200 * band + i + j) for j in range(21))) for i, line in enumerate(chain)]
+    table = spark.createDataFrame(rows, "band long, line long, content string")
+    none = spark.createDataFrame([], "a long, b long")
+    links = lines._within_bands(table.select("band", "line"), table.select("line", "content"), none, 0.8)
     found = collections.defaultdict(set)
     for r in components(links).collect():
         found[r.component].add(r.node)
@@ -286,6 +287,40 @@ def test_lines_alike_but_for_a_few_characters(spark):
     assert [r.n_dropped for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0, 1, 0, 1, 0]
 
 
+def _runs(text):
+    """The runs of twelve characters of a line."""
+    return {text[i:i + 12] for i in range(max(len(text) - 11, 1))}
+
+
+def test_repeated_lines_against_all_pairs(spark):
+    """Lines of 20 to 500 characters with up to a few edits each, compared in all pairs."""
+    draw = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz" + " " * 5 + "éßж漢"
+    made = []
+    for _ in range(150):
+        line = "".join(draw.choice(letters) for _ in range(draw.randint(20, 500))).strip()
+        for _ in range(draw.randint(1, 5)):
+            made.append(line)
+            for _ in range(draw.randint(1, 3)):
+                at = draw.randrange(len(line))
+                line = line[:at] + draw.choice("xyz") * draw.randint(0, 2) + line[at + draw.randint(0, 2):]
+    draw.shuffle(made)
+    sets, parent = [_runs(line) for line in made], list(range(len(made)))
+    pairs = [(i, j) for j in range(len(made)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    for i, j in pairs:
+        a, b = sorted((_find(parent, i), _find(parent, j)))
+        parent[b] = a
+    table = spark.createDataFrame(list(enumerate(made)), "place long, content string").withColumn("line", F.xxhash64("content"))
+    ids = {r.place: r.line for r in table.collect()}
+    group = {r.node: r.component for r in components(lines.similar_lines(table)).collect()}
+    joined = [group.get(ids[i], ids[i]) == group.get(ids[j], ids[j]) for i, j in pairs]
+    assert len(pairs) > 100 and sum(joined) >= 0.97 * len(pairs)
+    whole = collections.defaultdict(set)
+    for i in range(len(made)):
+        whole[group.get(ids[i], ids[i])].add(_find(parent, i))
+    assert all(len(roots) == 1 for roots in whole.values())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
