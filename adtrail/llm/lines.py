@@ -3,7 +3,7 @@
 All steps are DataFrame expressions:
 
 1. A line's shingles are its runs of twelve characters, from every character on and by the same rule
-   for lines of all lengths. Texts are read in UTF-32, where a run is a slice of bytes found without
+   for lines of all lengths. Texts are read in UTF-16, where a run is a slice of bytes found without
    walking the line. Their hashes give ten minima per distinct line, two for each of five bands, so
    lines as similar as the threshold share a band in 99 of 100 cases.
 2. Lines that share a band are compared with the band's first line by the exact Jaccard similarity
@@ -29,8 +29,8 @@ from adtrail.session import materialize
 
 SHINGLE = 12
 BANDS, ROWS = 5, 2
-#: Bytes of a character in UTF-32.
-WIDTH = 4
+#: Bytes of a character in UTF-16; the few that take two such units count as two.
+WIDTH = 2
 #: Lines of a band that are gathered into one array.
 CHUNK = 64
 #: Most lines whose ids or places are broadcast (8 bytes each); more are shuffled.
@@ -38,7 +38,7 @@ BROADCAST_LINES = 1_000_000
 
 
 def _starts(code: Column) -> Column:
-    """Where the shingles of a line in UTF-32 start. A line of fewer characters is one shingle."""
+    """Where the shingles of a line in UTF-16 start. A line of fewer characters is one shingle."""
     last = F.greatest(F.octet_length(code) - SHINGLE * WIDTH, F.lit(0)) + 1
     return F.sequence(F.lit(1), last, F.lit(WIDTH))
 
@@ -54,12 +54,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _shingles(content: Column) -> Column:
     """The set of a line's shingles, as an array of hashes."""
-    return _once(F.encode(content, "UTF-32"), lambda code: F.array_distinct(F.transform(_starts(code), lambda i: _shingle(code, i))))
+    return F.array_distinct(_once(F.encode(content, "UTF-16BE"), lambda code: F.transform(_starts(code), lambda i: _shingle(code, i))))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
     """Each distinct line's MinHash bands: ``line`` (its hash), ``b0`` and so on."""
-    coded = lines.select("line", F.encode("content", "UTF-32").alias("code"))
+    coded = lines.select("line", F.encode("content", "UTF-16BE").alias("code"))
     starts = coded.select("line", "code", F.explode(_starts(F.col("code"))).alias("start"))
     hashed = starts.select("line", _shingle(F.col("code"), F.col("start")).alias("h"))
     # Exclusive or with a constant reorders the hashes; each constant gives another minimum.
@@ -76,16 +76,6 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return sizes & (F.size(F.array_intersect(a, b)) * (whole + part) >= (F.size(a) + F.size(b)) * part)
 
 
-def _merged(sets: Column) -> Column:
-    """Arrays of ids, with those that share an id made one, also by way of others."""
-
-    def add(groups: Column, ids: Column) -> Column:
-        met = F.flatten(F.filter(groups, lambda g: F.arrays_overlap(g, ids)))
-        return F.concat(F.filter(groups, lambda g: ~F.arrays_overlap(g, ids)), F.array(F.array_distinct(F.concat(ids, met))))
-
-    return F.aggregate(sets, F.array().cast("array<array<bigint>>"), add)
-
-
 def _few(table: DataFrame) -> DataFrame:
     """A materialized table of ids, broadcast in joins if it is small."""
     return F.broadcast(table) if table.count() <= BROADCAST_LINES else table
@@ -97,38 +87,31 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(found, "line", "left").select("band", "line", F.coalesce("component", "line").alias("label"))
 
 
-def _met(own: Column, other: Column, asked: Callable[[Column, Column], Column], similarity: float) -> Column:
-    """Groups of labels whose lines are alike, of lines in two arrays; ``asked`` tells by two labels
-    whether their lines are compared."""
-    read = lambda lines: F.transform(lines, lambda x: F.struct(x["label"].alias("label"), _shingles(x["content"]).alias("set")))
-
-    def groups(both: Column) -> Column:
-        alike = lambda y: F.filter(both["own"], lambda x: asked(x["label"], y["label"]) & _alike(x["set"], y["set"], similarity))
-        stars = F.transform(both["other"], lambda y: F.concat(F.array(y["label"]), F.transform(alike(y), lambda x: x["label"])))
-        return _merged(F.filter(stars, lambda star: F.size(star) > 1))
-
-    return _once(F.struct(read(own).alias("own"), read(other).alias("other")), groups)
-
-
 def _crossing(members: DataFrame, texts: DataFrame, similarity: float, across: bool) -> DataFrame:
     """Links between the labels of alike lines that share a band and have different labels, of rows
     with ``band``, ``line`` and ``label``. Lines are compared within small arrays, or ``across`` the
-    arrays of a band; two arrays give fewer links than they have labels."""
-    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    mixed = mixed.where(F.col("low") < F.col("high")).where(F.col("chunks") > (1 if across else 0)).select("band", "chunks")
+    arrays of a band."""
+    count, ids = F.ceil(F.count("*") / CHUNK).alias("chunks"), F.struct(F.count("*"), F.bit_xor("line"), F.bit_xor(F.xxhash64("line"))).alias("ids")
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), count, ids)
+    mixed = mixed.where(F.col("low") < F.col("high")).where(F.col("chunks") > (1 if across else 0))
+    # Alike lines often share several bands; of bands with the same lines, one is compared.
+    mixed = mixed.groupBy("ids", "chunks").agg(F.min("band").alias("band")).select("band", "chunks")
     rows = members.join(mixed, "band").join(texts, "line")
     chunk = F.pmod(F.xxhash64("line"), "chunks").alias("chunk")
     chunks = rows.groupBy("band", chunk).agg(F.collect_list(F.struct("label", "content")).alias("own"))
+    read = lambda lines: F.transform(lines, lambda x: F.struct(x["label"].alias("label"), _shingles(x["content"]).alias("set")))
     if across:
         chunks = materialize(chunks)
-        others = chunks.select("band", F.col("chunk").alias("later"), F.col("own").alias("other"))
-        pairs = chunks.join(others, "band").where("chunk < later")
-        groups = pairs.select(_met(F.col("own"), F.col("other"), lambda x, y: x != y, similarity).alias("groups"))
+        later = chunks.select("band", F.col("chunk").alias("later"), F.col("own").alias("other"))
+        pairs = chunks.join(later, "band").where("chunk < later").select(read(F.col("own")).alias("own"), read(F.col("other")).alias("other"))
+        asked = F.col("x.label") != F.col("y.label")
     else:
-        groups = chunks.select(_met(F.col("own"), F.col("own"), lambda x, y: x < y, similarity).alias("groups"))
-    groups = groups.select(F.explode("groups").alias("group"))
-    # All links lead to the smallest label, so that those of many arrays are often the same.
-    return materialize(groups.select(F.array_min("group").alias("a"), F.explode("group").alias("b")).where("a <> b").distinct())
+        pairs = chunks.select(read(F.col("own")).alias("own")).select("own", F.col("own").alias("other"))
+        asked = F.col("x.label") < F.col("y.label")
+    # Both arrays unfold within the task; only links leave it.
+    unfolded = pairs.select(F.explode("own").alias("x"), "other").select("x", F.explode("other").alias("y"))
+    alike = unfolded.where(asked).where(_alike(F.col("x.set"), F.col("y.set"), similarity))
+    return materialize(alike.select(F.least("x.label", "y.label").alias("a"), F.greatest("x.label", "y.label").alias("b")).distinct())
 
 
 def _within_bands(members: DataFrame, texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
@@ -151,10 +134,13 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = materialize(lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content")))
     pairs = members.where("line <> centre").select("centre", "line").distinct().join(texts, "line")
     pairs = pairs.join(texts.select(F.col("line").alias("centre"), F.col("content").alias("other")), "centre")
-    sets = F.struct(_shingles(F.col("content")).alias("own"), _shingles(F.col("other")).alias("other"))
-    alike = pairs.where(_once(sets, lambda both: _alike(both["own"], both["other"], similarity)))
+    sets = F.struct(_shingles(F.col("content")).alias("own"), _shingles(F.col("other")).alias("other")).alias("sets")
+    # Unfolding an array of one value keeps the filter from making the sets again for each use.
+    unfolded = pairs.select("centre", "line", sets).select("centre", "line", F.explode(F.array("sets")).alias("sets"))
+    alike = unfolded.where(_alike(F.col("sets.own"), F.col("sets.other"), similarity))
     links = materialize(alike.select(F.col("centre").alias("a"), F.col("line").alias("b")))
-    return _within_bands(members.select("band", "line"), texts, links, similarity)
+    # The first lines have met all others of their bands, so most bands are done.
+    return _within_bands(members.where("line <> centre").select("band", "line"), texts, links, similarity)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
