@@ -68,12 +68,17 @@ def _bands(lines: DataFrame) -> DataFrame:
     return minima.select("line", *(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))).alias(f"b{b}") for b in range(BANDS)))
 
 
+def _near_sizes(a: Column, b: Column, similarity: float) -> Column:
+    """Whether the sizes of two sets allow a Jaccard similarity of ``similarity``."""
+    part, whole = round(similarity * 10_000), 10_000
+    return (F.size(a) * whole >= F.size(b) * part) & (F.size(b) * whole >= F.size(a) * part)
+
+
 def _alike(a: Column, b: Column, similarity: float) -> Column:
     """Whether the Jaccard similarity of two sets reaches ``similarity`` (to four decimals). Sets of
     too different sizes are told apart without comparing them."""
     part, whole = round(similarity * 10_000), 10_000
-    sizes = (F.size(a) * whole >= F.size(b) * part) & (F.size(b) * whole >= F.size(a) * part)
-    return sizes & (F.size(F.array_intersect(a, b)) * (whole + part) >= (F.size(a) + F.size(b)) * part)
+    return _near_sizes(a, b, similarity) & (F.size(F.array_intersect(a, b)) * (whole + part) >= (F.size(a) + F.size(b)) * part)
 
 
 def _few(table: DataFrame) -> DataFrame:
@@ -97,20 +102,25 @@ def _crossing(members: DataFrame, texts: DataFrame, similarity: float, across: b
     # Alike lines often share several bands; of bands with the same lines, one is compared.
     mixed = mixed.groupBy("ids", "chunks").agg(F.min("band").alias("band")).select("band", "chunks")
     rows = members.join(mixed, "band").join(texts, "line")
-    chunk = F.pmod(F.xxhash64("line"), "chunks").alias("chunk")
-    chunks = rows.groupBy("band", chunk).agg(F.collect_list(F.struct("label", "content")).alias("own"))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks"))
+    # Few bytes take long to compare, so tasks are counted by cores and not by size.
+    tasks = 8 * members.sparkSession.sparkContext.defaultParallelism
+    chunks = rows.repartition(tasks, "band", "chunk").groupBy("band", "chunk").agg(F.collect_list(F.struct("label", "content")).alias("own"))
     read = lambda lines: F.transform(lines, lambda x: F.struct(x["label"].alias("label"), _shingles(x["content"]).alias("set")))
     if across:
         chunks = materialize(chunks)
         later = chunks.select("band", F.col("chunk").alias("later"), F.col("own").alias("other"))
-        pairs = chunks.join(later, "band").where("chunk < later").select(read(F.col("own")).alias("own"), read(F.col("other")).alias("other"))
-        asked = F.col("x.label") != F.col("y.label")
+        pairs = chunks.join(later, "band").where("chunk < later").repartition(tasks, "band", "chunk", "later")
+        pairs = pairs.select(read(F.col("own")).alias("own"), read(F.col("other")).alias("other"))
+        asked = lambda x, y: x["label"] != y["label"]
     else:
         pairs = chunks.select(read(F.col("own")).alias("own")).select("own", F.col("own").alias("other"))
-        asked = F.col("x.label") < F.col("y.label")
-    # Both arrays unfold within the task; only links leave it.
-    unfolded = pairs.select(F.explode("own").alias("x"), "other").select("x", F.explode("other").alias("y"))
-    alike = unfolded.where(asked).where(_alike(F.col("x.set"), F.col("y.set"), similarity))
+        asked = lambda x, y: x["label"] < y["label"]
+    # Both arrays unfold within the task, each line with those of other labels and a size that allows
+    # the similarity; only links leave the task.
+    partners = F.filter("other", lambda y: asked(F.col("x"), y) & _near_sizes(F.col("x.set"), y["set"], similarity))
+    unfolded = pairs.select(F.explode("own").alias("x"), "other").select("x", F.explode(partners).alias("y"))
+    alike = unfolded.where(_alike(F.col("x.set"), F.col("y.set"), similarity))
     return materialize(alike.select(F.least("x.label", "y.label").alias("a"), F.greatest("x.label", "y.label").alias("b")).distinct())
 
 
