@@ -1,5 +1,7 @@
 """Extraction of cards, next links and categories from hand-written pages."""
 
+import random
+
 from adtrail.functions import html
 from adtrail.functions.html import parse_page
 
@@ -164,3 +166,30 @@ def test_card_markup_in_text_elements_and_templates_is_no_card():
 def test_deep_and_malformed_pages_are_read():
     page = "<div>" * 5000 + '<![1 x]><div class="aditem"><div class="aditem-main--top--left">12345 Ort</div></div>'
     assert html.parse_page("results", page)["cards"][0]["location_text"] == "12345 Ort"
+
+
+def test_plain_markup_is_read_as_the_parser_reads_it():
+    """Random markup, made up for the test, gives the same tree whether plain tags are read at once or all
+    goes through the parser's own loop."""
+    parts = ["<p>", "</p>", '<p class="x y">', "<div class='a'>", "</div>", "<li>", "</li>", "<br/>", "</br>", "<!-- c -->", "<!-->", "<!-- a--b -->",
+             "<script>", "</script>", "if(a<b)", "<title>", "</title>", "T &amp; x", "&amp", "text", "<", "<a href=foo/>", "<a href='x>y'>", '<a b=c"d>',
+             "</a>", "<h1>", "<h2>", "<table>", "<td>", "</table>", "<![CDATA[x]]>", "<!DOCTYPE html>", "</p x>", "<a x=1 x=2>", '<A HREF="&lt;x">', "<b"]
+
+    def tree(node):
+        return node.tag, node.attrs, node.classes, [c if isinstance(c, str) else tree(c) for c in node.children]
+
+    draw = random.Random(5)
+    for _ in range(3000):
+        page = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        builder = html._TreeBuilder()
+        builder.feed(page)
+        builder.close()
+        assert tree(html.parse(page)) == tree(builder.root), page
+
+
+def test_plain_tags_need_no_parser(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a plain tag went through the parser's own loop")
+
+    monkeypatch.setattr(html.HTMLParser, "parse_starttag", refuse)
+    assert parse_page("results", CARD)["cards"][0]["name"] == "Tisch & Stuhl"
