@@ -3,8 +3,10 @@ not depend on how the archive is split into partitions."""
 
 from pyspark.sql import functions as F
 
+from adtrail.operators import extract
 from adtrail.plans.archive import ArchiveRun
 from adtrail.sources.tables import read_pages, read_runs
+from tests.archives import T, pages_table, result_page
 
 
 def _sorted(rows):
@@ -67,3 +69,10 @@ def test_cards_repeated_on_the_next_page_count_once_per_day(spark):
     assert sorted(r.link for r in listings.collect()) == [
         "https://ads.example/ad/1", "https://ads.example/ad/2", "https://ads.example/ad/2", "https://ads.example/ad/3"]
     assert [r.n_listings for r in daily_listing_count(listings).collect()] == [3]
+
+
+def test_pages_of_one_split_are_parsed_in_several_tasks(spark):
+    rows = [(i, f"/{i}", "results", T, T + i, None, None, result_page([i])) for i in range(64)]
+    pages = pages_table(spark, rows).coalesce(1).union(pages_table(spark, []).repartition(20))
+    parsed = extract.parse_pages(pages).select("fetch_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.fetch_id for r in parsed) == list(range(64)) and len({r.task for r in parsed}) > 3
