@@ -4,7 +4,7 @@ not depend on how the archive is split into partitions."""
 from pyspark.sql import functions as F
 
 from adtrail.operators import extract
-from adtrail.plans.archive import ArchiveRun
+from adtrail.plans.archive import ArchiveRun, with_storage_ids
 from adtrail.sources.tables import read_pages, read_runs
 from tests.archives import T, pages_table, result_page
 
@@ -76,3 +76,11 @@ def test_pages_of_one_split_are_parsed_in_several_tasks(spark):
     pages = pages_table(spark, rows).coalesce(1).union(pages_table(spark, []).repartition(20))
     parsed = extract.parse_pages(pages).select("fetch_id", F.spark_partition_id().alias("task")).collect()
     assert sorted(r.fetch_id for r in parsed) == list(range(64)) and len({r.task for r in parsed}) > 3
+
+
+def test_storage_ids_of_large_fetch_ids(spark):
+    fetches = [7, 9_223_372_036_854, 9_223_372_036_855, 1_795_626_019_000_000_000]
+    cards = spark.createDataFrame([(f, c) for f in fetches for c in (1, 2)], "fetch_id long, card_pos int")
+    ids = {(r.fetch_id, r.card_pos): r.id for r in with_storage_ids(cards).collect()}
+    assert ids[7, 2] == 7_000_002 and len(set(ids.values())) == 8
+    assert all(ids[f, c] < 0 for f in fetches[2:] for c in (1, 2))
