@@ -38,7 +38,8 @@ def stream_ingest(page_stream: DataFrame, runs: DataFrame, out_dir: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = extract.parse_pages(batch)
         place = f"{out_dir}/pages/batch={batch_id}"
-        parsed.write.mode("overwrite").partitionBy("crawl_timestamp").parquet(place)
+        # Gathered by run first: otherwise every task would write a file for each run.
+        parsed.hint("rebalance", "crawl_timestamp").write.mode("overwrite").partitionBy("crawl_timestamp").parquet(place)
         schema = parsed.schema.add("batch", "long")
         pages = batch.sparkSession.read.schema(schema).parquet(f"{out_dir}/pages").where(F.col("batch") <= batch_id)
         touched = pages.where(F.col("batch") == batch_id).select("crawl_timestamp").distinct()

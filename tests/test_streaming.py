@@ -114,3 +114,19 @@ def test_page_ingest_of_runs_in_several_files_survives_restart(spark, data_dir,
     assert _sorted(streamed.collect()) == _sorted(with_storage_ids(batch.listings).select("id", "link", "crawl_timestamp").collect())
     lanes = ingest.read_ingested(spark, out, "lane_stats").select(*batch.lane_stats.columns)
     assert _sorted(lanes.collect()) == _sorted(batch.lane_stats.collect())
+
+
+def test_pages_of_a_run_are_stored_together(spark, data_dir, scratch):
+    sf = os.path.join(data_dir, "sf0.1")
+    folder, out = os.path.join(scratch, "pages"), os.path.join(scratch, "out")
+    data = pq.read_table(os.path.join(sf, "page_archive.parquet"))
+    runs = sorted(set(data.column("crawl_timestamp").to_pylist()))[:2]
+    own = [data.filter(pc.equal(data.column("crawl_timestamp"), ts)) for ts in runs]
+    os.makedirs(folder)
+    for i in range(4):
+        with pq.ParquetWriter(os.path.join(folder, f"{i}.parquet"), data.schema) as file:
+            for pages in own:
+                file.write_table(pages.slice(2 * i, 2))
+    ingest.stream_ingest(ingest.read_page_stream(spark, folder), read_runs(spark, sf).where(F.col("start_timestamp").isin(runs)), out)
+    stored = [os.path.dirname(f) for f in spark.read.parquet(f"{out}/pages").inputFiles()]
+    assert len(stored) == len(set(stored)) == len(runs)
