@@ -58,14 +58,19 @@ def wanted_ad_matches(listings: DataFrame) -> DataFrame:
 
 def _comparable_titles(titles: DataFrame) -> DataFrame:
     """Pairs of titles of a sub-category (each with itself too) that share at least half of the words in
-    either. Such titles share one of their rarest words: of ``n`` words, half of them and one more."""
-    ranked = titles.withColumn("word", F.explode("words")).join(_word_counts(titles), ["sub_category", "word"])
-    ranked = ranked.groupBy("sub_category", "words").agg(F.array_sort(F.collect_list(F.struct("n_titles", "word"))).alias("ranked"))
-    rarest = F.slice("ranked", F.lit(1), F.floor(F.size("words") / 2).cast("int") + 1)
-    posted = ranked.select("sub_category", "words", F.explode(rarest["word"]).alias("word"))
-    pairs = posted.join(posted.select("sub_category", "word", F.col("words").alias("others")), ["sub_category", "word"])
-    shared = F.size(F.array_intersect("words", "others"))
-    return pairs.where(shared * 3 >= F.size("words") + F.size("others")).select("sub_category", "words", "others").distinct()
+    either, as ``title`` and ``other``. Such titles share one of their rarest words: of ``n`` words, half
+    of them and one more. A pair is taken where it shares the first of these, so it is found once."""
+    ranked = titles.select("title", "sub_category", F.explode("words").alias("word")).join(_word_counts(titles), ["sub_category", "word"])
+    ranked = ranked.groupBy("title", "sub_category").agg(F.array_sort(F.collect_list(F.struct("n_titles", "word")))["word"].alias("words"))
+
+    def rarest(words: str) -> Column:
+        return F.slice(words, F.lit(1), F.floor(F.size(words) / 2).cast("int") + 1)
+
+    posted = ranked.select("title", "sub_category", "words", F.explode(rarest("words")).alias("word"))
+    pairs = posted.join(posted.select(F.col("title").alias("other"), "sub_category", F.col("words").alias("others"), "word"), ["sub_category", "word"])
+    alike = F.size(F.array_intersect("words", "others")) * 3 >= F.size("words") + F.size("others")
+    first = F.get(F.array_intersect(rarest("words"), rarest("others")), F.lit(0))
+    return pairs.where(alike & (F.col("word") == first)).select("title", "other")
 
 
 def bargain_listings(texts: DataFrame, min_comparables: int = 5, price_share: float = 0.5) -> DataFrame:
@@ -77,24 +82,28 @@ def bargain_listings(texts: DataFrame, min_comparables: int = 5, price_share: fl
     latest = F.max_by(F.struct("sub_category", "name", "price", "tags"), F.struct("seen_at", "sighting_id"))
     offers = texts.where(F.col("link").isNotNull()).groupBy("link").agg(latest.alias("_last")).select("link", "_last.*")
     offers = offers.where((F.col("price") > 0) & ~F.coalesce(F.array_contains("tags", "gesuch"), F.lit(False)))
-    offers = materialize(offers.select("link", "sub_category", "price", title_words(F.col("name")).alias("words")).where(F.size("words") > 0))
-    title = ["sub_category", "words"]
-    priced = offers.groupBy(*title, "price").agg(F.count(F.lit(1)).alias("n"))
-    pairs = _comparable_titles(priced.select(*title).distinct())
-    prices = pairs.join(priced.withColumnRenamed("words", "others"), ["sub_category", "others"]).groupBy(*title, "price").agg(F.sum("n").alias("n"))
+    offers = offers.select("link", "sub_category", "price", title_words(F.col("name")).alias("words")).where(F.size("words") > 0)
+    # From here on a title of a sub-category is known by its hash, so that few rows carry its words.
+    offers = materialize(offers.withColumn("title", F.xxhash64("sub_category", "words")))
+    priced = offers.groupBy("title", "price").agg(F.count(F.lit(1)).alias("n"))
+    pairs = _comparable_titles(offers.select("title", "sub_category", "words").distinct())
+    # Shuffled once by title, which serves the sums, their order and the curves.
+    prices = pairs.join(priced.withColumnRenamed("title", "other"), "other").select("title", "price", "n").repartition("title")
+    prices = prices.groupBy("title", "price").agg(F.sum("n").alias("n"))
     # Per title, the comparable prices in order, each with the number of listings up to it.
-    up_to = F.sum("n").over(Window.partitionBy(*title).orderBy("price"))
-    steps = materialize(prices.select(*title, "price", "n", up_to.alias("up_to")))
-    curves = steps.groupBy(*title).agg(
-        F.array_sort(F.collect_list(F.struct("up_to", "price"))).alias("steps"), (F.max("up_to") - 1).alias("n_comparables"))
-    own = priced.select(*title, "price").join(steps, [*title, "price"]).join(curves.where(F.col("n_comparables") >= min_comparables), title)
+    up_to = F.sum("n").over(Window.partitionBy("title").orderBy("price"))
+    curves = prices.select("title", "price", "n", up_to.alias("up_to")).groupBy("title").agg(
+        F.array_sort(F.collect_list(F.struct("up_to", "price", "n"))).alias("steps"), (F.max("up_to") - 1).alias("n_comparables"))
+    own = priced.select("title", "price").join(curves.where(F.col("n_comparables") >= min_comparables), "title")
+    # Each price is one of the title's steps. Unfolding it finds that step once, not for every use.
+    own = own.select("*", F.explode(F.filter("steps", lambda s: s["price"] == F.col("price"))).alias("own"))
 
     def at(rank: Column) -> Column:
         # Leaving out the listing itself moves all places from its own on by one.
-        moved = rank + (rank > F.col("up_to") - F.col("n")).cast("long")
+        moved = rank + (rank > F.col("own.up_to") - F.col("own.n")).cast("long")
         return F.get(F.filter("steps", lambda s: s["up_to"] >= moved), F.lit(0))["price"]
 
     usual = (at(F.floor((F.col("n_comparables") + 1) / 2)) + at(F.floor(F.col("n_comparables") / 2) + 1)) / 2
-    judged = own.select(*title, "price", "n_comparables", usual.alias("usual_price"))
+    judged = own.select("title", "price", "n_comparables", usual.alias("usual_price"))
     cheap = judged.where(F.col("price") <= price_share * F.col("usual_price"))
-    return offers.join(cheap, [*title, "price"]).select("link", "sub_category", "price", "n_comparables", "usual_price")
+    return offers.join(cheap, ["title", "price"]).select("link", "sub_category", "price", "n_comparables", "usual_price")

@@ -58,3 +58,10 @@ def test_bargains_cost_half_of_comparable_listings(spark):
     found = [tuple(r) for r in matching.bargain_listings(texts).collect()]
     assert sorted(found) == sorted(expected)
     assert len(expected) > 10
+
+
+def test_comparable_titles_are_found_once(spark):
+    # Made-up titles: the first two share two of four words, the third shares one of five with each.
+    titles = [(1, "Bikes", ["blue", "bike", "old"]), (2, "Bikes", ["bike", "new", "blue"]), (3, "Bikes", ["red", "old", "new"]), (4, "Cars", ["blue", "bike", "old"])]
+    pairs = matching._comparable_titles(spark.createDataFrame(titles, "title long, sub_category string, words array<string>"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 3), (4, 4)]
