@@ -3,10 +3,11 @@ not depend on how the archive is split into partitions."""
 
 from pyspark.sql import functions as F
 
+from adtrail import jobs
 from adtrail.operators import extract
 from adtrail.plans.archive import ArchiveRun, with_storage_ids
 from adtrail.sources.tables import read_pages, read_runs
-from tests.archives import T, pages_table, result_page
+from tests.archives import SITE, T, catalogue, pages_table, result_page, runs_table
 
 
 def _sorted(rows):
@@ -84,3 +85,13 @@ def test_storage_ids_of_large_fetch_ids(spark):
     ids = {(r.fetch_id, r.card_pos): r.id for r in with_storage_ids(cards).collect()}
     assert ids[7, 2] == 7_000_002 and len(set(ids.values())) == 8
     assert all(ids[f, c] < 0 for f in fetches[2:] for c in (1, 2))
+
+
+def test_crawl_job_over_large_fetch_ids(spark, tmp_path):
+    lane, first = f"{SITE}/tische/c1", 10_000_000_000_000
+    rows = [(first, f"{SITE}/kategorien", "catalog", T, T, None, None, catalogue({"Haus": [("Tische", 3)]})),
+            (first + 1, lane, "results", T, T + 1, lane, 1, result_page([1, 2, 3]))]
+    pages_table(spark, rows).write.parquet(f"{tmp_path}/page_archive.parquet")
+    runs_table(spark, T).write.parquet(f"{tmp_path}/crawl_runs.parquet")
+    found = jobs.crawl_archive_to_listings(spark, str(tmp_path)).collect()
+    assert sorted(r.link for r in found) == [f"{SITE}/ad/{i}" for i in (1, 2, 3)] and len({r.id for r in found}) == 3
