@@ -90,6 +90,12 @@ def test_replay_counts_pages_and_lost_links(spark):
     assert found == [(1, T, 4, 4, 4, 0.0), (2, T, 2, 3, 4, 0.25), (3, T, 1, 1, 4, 0.75), (4, T, 2, 3, 4, 0.25)]
 
 
+def test_replay_sorts_lanes_once(spark, capsys):
+    job = ArchiveRun(pages_table(spark, _one_lane(spark, [[1, 2], [3]])), runs_table(spark, T))
+    truncate.replay_options(job.lane_pages).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_replay_of_a_run_without_listings(spark):
     job = ArchiveRun(pages_table(spark, _one_lane(spark, [[]])), runs_table(spark, T))
     assert [tuple(r) for r in truncate.replay_options(job.lane_pages, [(1, None, None, None)]).collect()] == [(1, T, 1, 0, 0, None)]
