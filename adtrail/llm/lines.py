@@ -6,8 +6,9 @@ All steps are DataFrame expressions:
    for lines of all lengths. Texts are read in UTF-16, where a run is a slice of bytes found without
    walking the line. Their hashes give ten minima per distinct line, two for each of five bands, so
    lines as similar as the threshold share a band in 99 of 100 cases.
-2. Lines that share a band are compared with the band's first line by the exact Jaccard similarity
-   of their shingles, so a band of many alike lines costs its lines, not its pairs.
+2. Lines that share a band are compared with the band's centre by the exact Jaccard similarity of
+   their shingles, so a band of many alike lines costs its lines, not its pairs. The centre is the line
+   that meets most others in all its bands: of copies with edits, one with few of them.
 3. Links become components. Where lines of several components still share a band, they are gathered
    into small arrays, and lines of different components are compared: first within each array,
    then, by the components found so far, between the arrays of a band.
@@ -137,9 +138,12 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``content``."""
     bands = materialize(_bands(lines))
     members = bands.select("line", F.explode(F.array(*(f"b{b}" for b in range(BANDS)))).alias("band"))
-    # The first line of a band, by partial aggregates: no task has to hold a band of many lines.
-    shared = members.groupBy("band").agg(F.min("line").alias("centre"), F.max("line").alias("last")).where("centre <> last").drop("last")
-    members = materialize(members.join(_few(materialize(shared)), "band"))
+    # All by partial aggregates: no task has to hold a band of many lines.
+    shared = materialize(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = materialize(members.join(_few(shared), "band"))
+    weights = members.groupBy("line").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "line").groupBy("band").agg(F.max(F.struct("weight", "line")).alias("top"))
+    members = materialize(members.drop("n").join(centres.select("band", F.col("top.line").alias("centre")), "band"))
     wanted = _few(materialize(members.select("line").distinct()))
     texts = materialize(lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content")))
     pairs = members.where("line <> centre").select("centre", "line").distinct().join(texts, "line")
@@ -149,7 +153,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     unfolded = pairs.select("centre", "line", sets).select("centre", "line", F.explode(F.array("sets")).alias("sets"))
     alike = unfolded.where(_alike(F.col("sets.own"), F.col("sets.other"), similarity))
     links = materialize(alike.select(F.col("centre").alias("a"), F.col("line").alias("b")))
-    # The first lines have met all others of their bands, so most bands are done.
+    # The centres have met all others of their bands, so most bands are done.
     return _within_bands(members.where("line <> centre").select("band", "line"), texts, links, similarity)
 
 

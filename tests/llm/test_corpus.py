@@ -266,6 +266,19 @@ def test_chains_of_lines_in_a_band_stay_whole(spark, monkeypatch, chunk):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, chains))
 
 
+def test_edited_copies_are_compared_with_their_origin(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_within_bands", lambda members, texts, links, similarity: links)
+    draw = random.Random(3)
+    base = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(300))
+    # Each copy is alike to the base, but no two copies are alike.
+    made = [base]
+    for i in range(12):
+        a, b = 12 + 11 * i, 156 + 11 * i
+        made.append(base[:a] + "#" + base[a + 1:b] + "#" + base[b + 1:])
+    table = spark.createDataFrame([(line,) for line in made], "content string").withColumn("line", F.xxhash64("content"))
+    assert lines.similar_lines(table).select("a", "b").distinct().count() >= 11
+
+
 def test_lines_without_spaces(spark):
     draw = random.Random(6)
     start, rest = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(20)), lambda: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
