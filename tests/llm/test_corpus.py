@@ -334,6 +334,33 @@ def test_repeated_lines_against_all_pairs(spark):
     assert all(len(roots) == 1 for roots in whole.values())
 
 
+def test_edited_copies_meet_few_of_their_group(spark, monkeypatch):
+    """Copies of one line, each with five changes of its own, are compared with few others."""
+    compared, alike = [], lines._alike
+    monkeypatch.setattr(lines, "_alike", lambda pairs, *rest: compared.append(pairs.count()) or alike(pairs, *rest))
+    draw = random.Random(5)
+    base = [draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(400)]
+    made = [base]
+    for _ in range(200):
+        copy = base.copy()
+        for at in draw.sample(range(20, 380, 15), 5):
+            copy[at] = chr(draw.randrange(0x4E00, 0x9000))
+        made.append(copy)
+    rows = [(0, i, "".join(copy)) for i, copy in enumerate(made)]
+    table = spark.createDataFrame(rows, "band long, line long, content string")
+    # The first line is the centre, as it has a link.
+    links = spark.createDataFrame([(0, 0)], "a long, b long")
+    found = lines._within_bands(table.select("band", "line"), table.select("line", "content"), links, 0.8)
+    sets = [_runs(content) for _, _, content in rows]
+    pairs = {(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    group, parent = {r.node: r.component for r in components(found).collect()}, list(range(len(sets)))
+    for i, j in pairs:
+        a, b = sorted((_find(parent, i), _find(parent, j)))
+        parent[b] = a
+    assert all(group.get(i, i) == _find(parent, i) for i in range(len(sets)))
+    assert sum(compared) < 5 * len(made)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
