@@ -16,7 +16,8 @@ All steps are DataFrame expressions:
    copies with edits of their own do not meet all of their group.
 4. The first line of the first document of each component stays.
 
-Lines are told apart by 64-bit hashes, their shingles by 32-bit ones. Equal lines are one row from the first aggregation on.
+Lines are told apart by 64-bit hashes, their shingles by 32-bit ones. Equal lines are one row from the
+first aggregation on.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ SHINGLE = 12
 BANDS, ROWS = 5, 2
 #: Bytes of a character in UTF-16; the few that take two such units count as two.
 WIDTH = 2
-#: Lines of a centre from which on each is first compared with one likely partner.
+#: Lines of a centre from which on each is first compared with one likely partner, and shingles are
+#: counted in several parts.
 CHUNK = 64
 #: Most lines whose ids or places are broadcast (8 bytes each); more are shuffled.
 BROADCAST_LINES = 1_000_000
@@ -127,16 +129,21 @@ def _held(lines: DataFrame, similarity: float) -> DataFrame:
 
     A line has few shingles that a line alike to it lacks. Of its shingles beyond the centre's, in any
     order, one of the first few is therefore shared; those that fewest lines hold come first."""
-    each = lines.select("centre", "line", "label", F.posexplode("more").alias("at", "shingle"))
-    each = each.select("centre", "line", "label", "at", F.xxhash64("centre", "shingle").alias("key"))
-    mixed = each.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    held = each.join(mixed.select("key", "n"), "key").groupBy("centre", "line").agg(F.array_sort(F.collect_list(F.struct("n", "key", "at"))).alias("held"))
+    # Shingles travel in arrays, those of a large group in several parts, and unfold where they are counted.
+    parts = F.least(F.ceil(F.col("n") / CHUNK), F.lit(CHUNK)).cast("int")
+    split = lines.select("centre", "line", "label", "more", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    split = split.select("centre", "part", "line", "label", F.filter("more", lambda x: F.pmod(x, F.col("parts")) == F.col("part")).alias("more"))
+    each = split.repartition("centre", "part").select("centre", "part", "line", "label", F.explode("more").alias("shingle"))
+    holders = Window.partitionBy("centre", "part", "shingle")
+    each = each.select("*", F.count("*").over(holders).alias("n"), F.min("label").over(holders).alias("low"), F.max("label").over(holders).alias("high"))
+    one = F.struct("n", F.xxhash64("centre", "shingle").alias("key"), "shingle")
+    held = each.where("low < high").groupBy("centre", "line").agg(F.array_sort(F.collect_list(one)).alias("held"))
     held = lines.join(held, ["centre", "line"])
     # Shingles that no line of another label holds come before all others.
     alone = F.size("more") - F.size("held")
     few = F.greatest(F.col("size") - F.ceil(F.col("size") * F.lit(round(similarity * 10_000)) / 10_000) + 1 - alone, F.lit(0)).cast("int")
-    keys = held.select("centre", "line", "label", "size", "inside", alone.alias("alone"), F.posexplode(F.slice("held", F.lit(1), few)).alias("place", "one"))
-    keys = keys.select("centre", "line", "label", "size", "inside", "one.key", "one.at", (F.col("alone") + F.col("place")).alias("before"))
+    keys = held.select("centre", "line", "label", "size", "inside", "more", alone.alias("alone"), F.posexplode(F.slice("held", F.lit(1), few)).alias("place", "one"))
+    keys = keys.select("centre", "line", "label", "size", "inside", "one.key", F.array_position("more", F.col("one.shingle")).alias("at"), (F.col("alone") + F.col("place")).alias("before"))
     # The shingle before it in the line, if that is one of the first few as well.
     last = F.lag(F.struct("at", "key", "before")).over(Window.partitionBy("centre", "line").orderBy("at"))
     last = F.when(last["at"] == F.col("at") - 1, last)
